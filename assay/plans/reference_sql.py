@@ -1,18 +1,12 @@
-"""Reference SQL for queries whose result plain SQL can state.
-
-Each ``sql/<query>.sql`` file is DuckDB SQL over the stored tables, read
-as views under their names.  Tests compare the Spark jobs with them.
-"""
+"""All reference SQL by query name (DuckDB over the stored tables as views)."""
 
 from __future__ import annotations
 
-from importlib import resources
-
 
 def reference_sql() -> dict[str, str]:
-    folder = resources.files(__package__).joinpath("sql")
-    out = {}
-    for item in sorted(folder.iterdir(), key=lambda p: p.name):
-        if item.name.endswith(".sql"):
-            out[item.name[: -len(".sql")]] = item.read_text()
+    from . import housing_sql, mall_sql, profiles_sql, tax_model_sql
+
+    out: dict[str, str] = {}
+    for module in (housing_sql, profiles_sql, mall_sql, tax_model_sql):
+        out.update(module.REFERENCE_SQL)
     return out
