@@ -35,8 +35,9 @@ def _pair_moments(x: str, y: str, tag: str) -> list[Column]:
 
 def _r_from(tag: str) -> Column:
     denom = F.col(f"{tag}_sx") * F.col(f"{tag}_sy")
-    r = F.when(denom > 0, F.col(f"{tag}_cov") / denom)
-    return F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r))
+    r = F.col(f"{tag}_cov") / denom
+    # greatest and least skip nulls, so clamp only where r is defined
+    return F.when(denom > 0, F.greatest(F.lit(-1.0), F.least(F.lit(1.0), r)))
 
 
 def correlation_p(r: Column, m: Column) -> Column:
