@@ -9,6 +9,7 @@ centroids travel between the driver and executors; rows are never collected.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -76,16 +77,26 @@ def _lloyd_pass(data: DataFrame, features: Sequence[str], centers: list[list[flo
 
 
 def kmeans_fit(
-    df: DataFrame, features: Sequence[str], k: int, seed: int = 42, max_iter: int = 300, init_iter: int = 50
+    df: DataFrame,
+    features: Sequence[str],
+    k: int,
+    seed: int = 42,
+    max_iter: int = 300,
+    init_iter: int = 50,
+    persist: bool = True,
 ) -> KMeansFit:
     """Fit k-means on the rows of ``df`` with every feature present.
 
     Returns centroids numbered in ascending order of their features, with each
     cluster's size and within-cluster sum of squares.  An emptied cluster is
-    restarted at the row farthest from its centre.
+    restarted at the row farthest from its centre.  With ``persist`` the
+    feature rows are kept in executor memory (spilling to disk) for the
+    iterations; pass False when the caller has persisted ``df`` already.
     """
     features = list(features)
-    data = _complete(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _complete(df, features)
+    if persist:
+        data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         if k == 1:
             stats = data.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
@@ -128,7 +139,24 @@ def kmeans_fit(
         wcss = [float(stats[j]["w"]) if j in stats else 0.0 for j in range(len(centers))]
         return KMeansFit(features, centers, sizes, wcss, iterations)
     finally:
-        data.unpersist()
+        if persist:
+            data.unpersist()
+
+
+def kmeans_fits(df: DataFrame, jobs: Sequence[tuple[Sequence[str], int]], seed: int = 42) -> list[KMeansFit]:
+    """Several independent fits (feature list, k) over one persisted table.
+
+    The fits are submitted together as concurrent Spark jobs, so the short
+    iterations of one fit overlap with those of the others.
+    """
+    cols = sorted({f for feats, _k in jobs for f in feats})
+    shared = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
+            futures = [pool.submit(kmeans_fit, shared, feats, k, seed, persist=False) for feats, k in jobs]
+            return [f.result() for f in futures]
+    finally:
+        shared.unpersist()
 
 
 def kmeans_table(spark, fit: KMeansFit) -> DataFrame:
@@ -141,7 +169,9 @@ def kmeans_table(spark, fit: KMeansFit) -> DataFrame:
 def kmeans_elbow(df: DataFrame, features: Sequence[str], k_min: int = 1, k_max: int = 10, seed: int = 42) -> DataFrame:
     """WCSS for each k in k_min..k_max, with the drop to the next k (0 places) and the
     percent drop (1 place); one row per k below k_max."""
-    wcss = {k: kmeans_fit(df, features, k, seed).total_wcss for k in range(k_min, k_max + 1)}
+    ks = list(range(k_min, k_max + 1))
+    fits = kmeans_fits(df, [(features, k) for k in ks], seed)
+    wcss = {k: fit.total_wcss for k, fit in zip(ks, fits)}
     rows = []
     for k in range(k_min, k_max):
         drop = wcss[k] - wcss[k + 1]

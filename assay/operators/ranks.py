@@ -34,22 +34,40 @@ def value_ranks(
     df: DataFrame, column: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET
 ) -> DataFrame:
     """One row per (group, distinct non-null value): ``value``, ``cnt`` rows holding it,
-    and ``before`` rows of its group with a smaller value."""
+    ``before`` rows of its group with a smaller value, and ``n`` rows in its group."""
     by = list(by)
-    counts = _values(df, column, by).groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("cnt"))
-    widest = counts.groupBy(*by).count().agg(F.max("count")).first()[0] or 0
+    vals = _values(df, column, by)
+    counts = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("cnt"))
+    # Rows per group bound its distinct values from above; counting them is a
+    # partial aggregate with no shuffle of values.
+    widest = (vals.groupBy(*by).count().agg(F.max("count")) if by else vals.agg(F.count(F.lit(1)))).first()[0] or 0
     n_edges = max(0, math.ceil(widest / rows_per_bucket) - 1)
     if n_edges == 0:
-        bucketed = counts.withColumn("__b", F.lit(0))
-    else:
-        levels = [(i + 1) / (n_edges + 1) for i in range(n_edges)]
-        accuracy = max(10000, 20 * (n_edges + 1))
-        edges = counts.groupBy(*by).agg(F.percentile_approx("__v", levels, accuracy).alias("__edges"))
-        bucketed = counts.join(edges, by, "inner") if by else counts.join(F.broadcast(edges), how="inner")
-        bucketed = bucketed.withColumn("__b", F.size(F.filter("__edges", lambda e: e <= F.col("__v")))).drop("__edges")
+        # Each group's distinct values fit one window partition.
+        group = Window.partitionBy(*by)
+        prior = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+        ranked = counts.select(
+            *by,
+            F.col("__v").alias("value"),
+            "cnt",
+            F.coalesce(F.sum("cnt").over(prior), F.lit(0)).cast("bigint").alias("before"),
+            F.sum("cnt").over(group).cast("bigint").alias("n"),
+        )
+        return ranked
+    levels = [(i + 1) / (n_edges + 1) for i in range(n_edges)]
+    accuracy = max(10000, 20 * (n_edges + 1))
+    edges = counts.groupBy(*by).agg(F.percentile_approx("__v", levels, accuracy).alias("__edges"))
+    bucketed = counts.join(edges, by, "inner") if by else counts.join(F.broadcast(edges), how="inner")
+    bucketed = bucketed.withColumn("__b", F.size(F.filter("__edges", lambda e: e <= F.col("__v")))).drop("__edges")
+    # Bucket totals form a small table (groups x buckets); prefix sums run over it.
     totals = bucketed.groupBy(*by, "__b").agg(F.sum("cnt").alias("__bt"))
-    prior = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
-    totals = totals.withColumn("__bbefore", F.coalesce(F.sum("__bt").over(prior), F.lit(0))).drop("__bt")
+    prior_b = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    totals = totals.select(
+        *by,
+        "__b",
+        F.coalesce(F.sum("__bt").over(prior_b), F.lit(0)).alias("__bbefore"),
+        F.sum("__bt").over(Window.partitionBy(*by)).alias("__n"),
+    )
     inside = Window.partitionBy(*by, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
     ranked = bucketed.withColumn("__inb", F.coalesce(F.sum("cnt").over(inside), F.lit(0)))
     ranked = ranked.join(totals, [*by, "__b"], "inner")
@@ -58,6 +76,7 @@ def value_ranks(
         F.col("__v").alias("value"),
         F.col("cnt"),
         (F.col("__bbefore") + F.col("__inb")).cast("bigint").alias("before"),
+        F.col("__n").cast("bigint").alias("n"),
     )
 
 
@@ -77,41 +96,26 @@ def exact_quantiles(
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of non-null, non-NaN ``column``.
 
-    One row per (group, q): ``q`` and ``value``.  Groups with no values are absent.
+    One row per (group, q): ``q`` and ``value``.  Groups with no values are
+    absent.  Each distinct value knows the ranks it covers, so the two order
+    statistics around every level are picked by one grouped aggregate.
     """
     by = list(by)
     ranked = value_ranks(df, column, by, rows_per_bucket)
-    sizes = ranked.groupBy(*by).agg(F.sum("cnt").alias("__n"))
-    levels = F.array(*[F.lit(float(q)) for q in probs])
-    targets = sizes.select(*by, "__n", F.explode(levels).alias("q"))
-    targets = targets.withColumn("__h", (F.col("__n") - 1).cast("double") * F.col("q"))
-    targets = targets.withColumns(
-        {"__lo": F.floor("__h").cast("bigint"), "__hi": F.ceil("__h").cast("bigint")}
-    ).withColumn("__frac", F.col("__h") - F.col("__lo").cast("double"))
-    lo_hi = targets.select(*by, "q", "__frac", F.col("__lo"), F.col("__hi"))
-    sides = F.array(
-        F.struct(F.lit(0).alias("__side"), F.col("__lo").alias("__k")),
-        F.struct(F.lit(1).alias("__side"), F.col("__hi").alias("__k")),
-    )
-    pick = lo_hi.select(*by, "q", "__frac", F.inline(sides))
-    cond = (F.col("__k") >= F.col("before")) & (F.col("__k") < F.col("before") + F.col("cnt"))
-    r = ranked.alias("__r")
-    p = pick.alias("__p")
-    if by:
-        keys = [F.col(f"__r.{b}").eqNullSafe(F.col(f"__p.{b}")) for b in by]
-        join_cond = keys[0]
-        for k in keys[1:]:
-            join_cond = join_cond & k
-        matched = r.join(p, join_cond & cond, "inner")
-    else:
-        matched = r.join(F.broadcast(p), cond, "inner")
-    matched = matched.select(*[F.col(f"__p.{b}").alias(b) for b in by], "q", "__frac", "__side", F.col("value"))
-    out = matched.groupBy(*by, "q").agg(
-        F.max(F.when(F.col("__side") == 0, F.col("value"))).alias("__x0"),
-        F.max(F.when(F.col("__side") == 1, F.col("value"))).alias("__x1"),
-        F.first("__frac").alias("__frac"),
-    )
-    return out.select(*by, "q", (F.col("__x0") + F.col("__frac") * (F.col("__x1") - F.col("__x0"))).alias("value"))
+    picks = [F.first("n").alias("__n")]
+    for i, q in enumerate(probs):
+        h = (F.col("n") - 1).cast("double") * F.lit(float(q))
+        for side, k in (("lo", F.floor(h)), ("hi", F.ceil(h))):
+            covers = (F.col("before") <= k) & (k < F.col("before") + F.col("cnt"))
+            picks.append(F.max(F.when(covers, F.col("value"))).alias(f"__{side}{i}"))
+    agg = ranked.groupBy(*by).agg(*picks)
+    entries = []
+    for i, q in enumerate(probs):
+        h = (F.col("__n") - 1).cast("double") * F.lit(float(q))
+        frac = h - F.floor(h)
+        lo, hi = F.col(f"__lo{i}"), F.col(f"__hi{i}")
+        entries.append(F.struct(F.lit(float(q)).alias("q"), (lo + frac * (hi - lo)).alias("value")))
+    return agg.select(*by, F.inline(F.array(*entries)))
 
 
 def quantile_row(df: DataFrame, column: str, probs: Sequence[float], rows_per_bucket: int = ROWS_PER_BUCKET) -> dict:

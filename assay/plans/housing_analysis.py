@@ -136,11 +136,18 @@ def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
     return km.kmeans_elbow(tr, h.SELF_SCALED, 1, 10, h.SEED)
 
 
+def both_fits(split_scaled: DataFrame) -> tuple[km.KMeansFit, km.KMeansFit, DataFrame]:
+    """The location and size fits on train rows, run as concurrent jobs."""
+    scaled = size_scaled(split_scaled, F.col("split") == "train")
+    train = scaled.where(F.col("split") == "train")
+    loc, size = km.kmeans_fits(train, [(LOCATION, LOCATION_K), (SIZE, SIZE_K)], h.SEED)
+    return loc, size, scaled
+
+
 def labelled_splits(spark: SparkSession, folder: str) -> DataFrame:
     """All split rows with their location and size cluster numbers."""
     ss = h.split_scaled(h.load_clean(spark, folder))
-    loc = location_fit(ss)
-    size, scaled = size_fit(ss)
+    loc, size, scaled = both_fits(ss)
     out = km.assign_clusters(scaled, LOCATION, loc.centers, "location_cluster", None)
     out = km.assign_clusters(out, SIZE, size.centers, "size_cluster", None)
     return out.select("parcelid", "logerror", "split", "location_cluster", "size_cluster")

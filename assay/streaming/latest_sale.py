@@ -49,29 +49,27 @@ def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator
         day, version, current = None, 0, {}
     changed = False
     for pdf in batches:
-        if pdf.empty:
+        days = pdf["day"].to_numpy()
+        if len(days) == 0:
+            continue
+        top = int(days.max())
+        if day is not None and top < day:
             continue
-        top = int(pdf["day"].max())
         if day is None or top > day:
-            day, current, changed = top, {}, True
-        if top == day:
-            rows = pdf[pdf["day"] == day]
-            for err, n in rows.groupby("logerror", sort=False)["n"].sum().items():
-                current[float(err)] = current.get(float(err), 0) + int(n)
-            changed = True
+            day, current = top, {}
+        keep = days == day
+        for err, n in zip(pdf["logerror"].to_numpy()[keep].tolist(), pdf["n"].to_numpy()[keep].tolist()):
+            current[err] = current.get(err, 0) + n
+        changed = True
     if not changed:
         return
     version += 1
     errors = list(current)
-    state.update((day, version, errors, [current[e] for e in errors]))
+    counts = [current[e] for e in errors]
+    state.update((day, version, errors, counts))
+    size = len(errors)
     yield pd.DataFrame(
-        {
-            "parcelid": [int(key[0])] * len(errors),
-            "day": [day] * len(errors),
-            "logerror": errors,
-            "n": [current[e] for e in errors],
-            "version": [version] * len(errors),
-        }
+        {"parcelid": [key[0]] * size, "day": [day] * size, "logerror": errors, "n": counts, "version": [version] * size}
     )
 
 
