@@ -55,3 +55,9 @@ def exact_split(
     last = F.lit(sizes[-1][0])
     out = ranked.withColumn(alias, last if expr is None else expr.otherwise(last))
     return out.drop("__u", "before")
+
+
+def split_features_target(df: DataFrame, key: str, target: str, split: str = "split") -> tuple[DataFrame, DataFrame]:
+    """Features and target of split rows as two tables sharing ``key`` and ``split``."""
+    features = df.drop(target)
+    return features, df.select(key, split, target)

@@ -349,6 +349,16 @@ def fill_nulls(spark: SparkSession, folder: str) -> DataFrame:
     return cl.merge_flag(df, "poolcnt", "pooltypeid10", drop=[RAW_NAME[c] for c in POOL_FLAGS])
 
 
+def inner_join(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded sale matched to its parcel; sales of unknown parcels drop."""
+    return rel.inner_join(read_table(spark, folder, "parcels"), read_table(spark, folder, "valuations"), "parcelid")
+
+
+def rename_columns(spark: SparkSession, folder: str) -> DataFrame:
+    """Acquired rows under the modelling names (22 renames; other names unchanged)."""
+    return rel.rename_columns(load_acquired(spark, folder), RENAMES)
+
+
 def lookup_join(spark: SparkSession, folder: str) -> DataFrame:
     """Every parcel with its seven code descriptions."""
     return describe_codes(read_table(spark, folder, "parcels"), read_code_tables(spark, folder))

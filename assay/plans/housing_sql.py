@@ -303,7 +303,12 @@ FROM (SELECT id, fips, regionidcity,
              WHEN fips = 6059 THEN 'Orange' WHEN fips = 6111 THEN 'Ventura' END AS county_name FROM parcels)
 """
 
+INNER_JOIN = """
+SELECT p.*, v.logerror, v.transactiondate FROM parcels p JOIN valuations v ON p.parcelid = v.parcelid
+"""
+
 REFERENCE_SQL = {
+    "inner_join": INNER_JOIN,
     "latest_per_key": LATEST_PER_KEY,
     "group_max": GROUP_MAX,
     "distinct_rows": DISTINCT_ROWS,

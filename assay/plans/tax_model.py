@@ -175,6 +175,11 @@ def finite_rows(spark: SparkSession, folder: str) -> DataFrame:
     return cl.finite_rows(read_table(spark, folder, "assessments"), MODEL_COLUMNS)
 
 
+def drop_incomplete_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Assessments holding a value (not null, not NaN) in every column."""
+    return cl.drop_incomplete_rows(read_table(spark, folder, "assessments"))
+
+
 def segment_split(spark: SparkSession, folder: str) -> DataFrame:
     """Modelling rows of the three counties with the simple-model columns."""
     rows = modelling_rows(spark, folder)

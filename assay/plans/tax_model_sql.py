@@ -69,8 +69,14 @@ FROM (SELECT DISTINCT fips FROM rows) g, range(1, {b + 1}) s(b),
 
 GROUPED_HISTOGRAM = _grouped_hist()
 
+DROP_INCOMPLETE_ROWS = "SELECT * FROM assessments WHERE " + " AND ".join(
+    f"{c} IS NOT NULL" + (f" AND NOT isnan({c})" if c not in ("parcelid", "fips") else "")
+    for c in ["parcelid", "fips", *_COLS]
+)
+
 REFERENCE_SQL = {
     "finite_rows": FINITE_ROWS,
+    "drop_incomplete_rows": DROP_INCOMPLETE_ROWS,
     "segment_split": SEGMENT_SPLIT,
     "baseline_predictions": BASELINE_PREDICTIONS,
     "target_correlations": TARGET_CORRELATIONS,

@@ -8,6 +8,8 @@ from assay.plans.reference_sql import reference_sql
 from .compare import assert_same_rows, duck_result
 
 JOBS = {
+    "inner_join": housing.inner_join,
+    "drop_incomplete_rows": tax_model.drop_incomplete_rows,
     "latest_per_key": housing.latest_per_key,
     "group_max": housing.group_max,
     "distinct_rows": housing.distinct_rows,
@@ -70,3 +72,13 @@ def test_every_reference_has_a_job():
 def test_matches_reference(spark, data_dir, name):
     folder = f"{data_dir}/sf0.01"
     assert_same_rows(JOBS[name](spark, folder), duck_result(folder, SQL[name]))
+
+
+def test_rename_columns_keeps_values(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    renamed = housing.rename_columns(spark, folder)
+    acquired = housing.housing_acquire(spark, folder)
+    assert len(renamed.columns) == len(acquired.columns)
+    assert {"sqft", "bath", "zip", "tax_amount"} <= set(renamed.columns)
+    back = renamed.withColumnsRenamed({v: k for k, v in housing.RENAMES.items()})
+    assert back.exceptAll(acquired).count() == 0 and acquired.exceptAll(back).count() == 0
