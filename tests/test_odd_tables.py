@@ -11,10 +11,6 @@ from .compare import assert_same_rows, duck_result
 from .test_reference_sql import JOBS, SQL
 
 OTHER_JOBS = {
-    "county_error_anova": housing_analysis.county_error_anova,
-    "group_ttest": housing_analysis.group_ttest,
-    "feature_ranking": housing_analysis.feature_ranking,
-    "pearson_test": housing_analysis.pearson_test,
     "trend_line": housing_analysis.trend_line,
     "grouped_density": housing_analysis.grouped_density,
     "kmeans_location": housing_analysis.kmeans_location,
@@ -23,9 +19,6 @@ OTHER_JOBS = {
     "cluster_error_ttests": housing_analysis.cluster_error_ttests,
     "cluster_error_means": housing_analysis.cluster_error_means,
     "cluster_analysis": housing_analysis.cluster_analysis,
-    "drop_all_null_columns": housing.drop_all_null_columns,
-    "drop_sparse_columns": housing.drop_sparse_columns,
-    "drop_sparse_rows": housing.drop_sparse_rows,
     "approx_quantiles": sales.approx_quantiles,
     "ols_pooled": tax_model.ols_pooled,
     "ols_by_segment": tax_model.ols_by_segment,
@@ -37,7 +30,6 @@ OTHER_JOBS = {
     "model_ladder_simple": tax_model.model_ladder_simple,
     "model_ladder_complex": tax_model.model_ladder_complex,
     "model_holdout": tax_model.model_holdout,
-    "spearman_test": tax_model.spearman_test,
     "latest_sale_stream": latest_sale.latest_sale_stream,
 }
 
