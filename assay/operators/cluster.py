@@ -82,7 +82,7 @@ def kmeans_fit(
     k: int,
     seed: int = 42,
     max_iter: int = 300,
-    init_iter: int = 50,
+    init_iter: int = 1000,
     persist: bool = True,
 ) -> KMeansFit:
     """Fit k-means on the rows of ``df`` with every feature present.
@@ -106,7 +106,9 @@ def kmeans_fit(
             w = float(n * sum(stats[f"v{i}"] or 0.0 for i in range(len(features)))) if n else 0.0
             return KMeansFit(features, [center], [n], [w], 0)
         vec = VectorAssembler(inputCols=features, outputCol="__f").transform(data)
-        model = KMeans(k=k, seed=seed, maxIter=init_iter, tol=1e-9, featuresCol="__f", initMode="k-means||").fit(vec)
+        # tol 0: MLlib stops only when no centre moves, i.e. at its own fixed point;
+        # the exact passes below then confirm it (or finish it) with exact distances.
+        model = KMeans(k=k, seed=seed, maxIter=init_iter, tol=0.0, featuresCol="__f", initMode="k-means||").fit(vec)
         centers = sorted([float(v) for v in c] for c in model.clusterCenters())
         iterations = 0
         while True:
