@@ -29,6 +29,11 @@ def derive_age(df: DataFrame, year_col: str, as_of: int, alias: str = "age") ->
     return df.withColumn(alias, F.lit(as_of) - F.col(year_col))
 
 
+def derive_abs(df: DataFrame, column: str, alias: str | None = None) -> DataFrame:
+    """Absolute value of ``column`` (as ``alias``, default abs_<column>)."""
+    return df.withColumn(alias or f"abs_{column}", F.abs(F.col(column)))
+
+
 def ratio_half_even(numerator: Column, denominator: Column, places: int = 2) -> Column:
     """numerator / denominator rounded half-even to ``places``; null when the denominator is 0."""
     scale = float(10**places)

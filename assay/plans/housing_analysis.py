@@ -44,19 +44,19 @@ def group_ttest(spark: SparkSession, folder: str) -> DataFrame:
 
 def feature_ranking(spark: SparkSession, folder: str) -> DataFrame:
     """Fifteen features screened by Pearson correlation with |logerror| on train rows."""
-    tr = _train(spark, folder).withColumn("abs_logerror", F.abs("logerror"))
+    tr = fe.derive_abs(_train(spark, folder), "logerror")
     return st.pearson_screen(tr, "abs_logerror", SCREENED)
 
 
 def pearson_test(spark: SparkSession, folder: str) -> DataFrame:
     """Pearson r and p between |logerror| and garage area on train rows."""
-    tr = _train(spark, folder).withColumn("abs_logerror", F.abs("logerror"))
+    tr = fe.derive_abs(_train(spark, folder), "logerror")
     return st.pearson_test(tr, "garage_sqft", "abs_logerror")
 
 
 def trend_line(spark: SparkSession, folder: str) -> DataFrame:
     """Fitted lines of |logerror| on living and garage area with 95% slope intervals."""
-    tr = _train(spark, folder).withColumn("abs_logerror", F.abs("logerror"))
+    tr = fe.derive_abs(_train(spark, folder), "logerror")
     return st.trend_line(tr, "abs_logerror", ["sqft", "garage_sqft"])
 
 
