@@ -51,16 +51,18 @@ def county_model_name(kind: str):
 def _ladder_long(train: DataFrame, county_kinds: list[tuple[str, rg.OLSFit, int]]) -> DataFrame:
     mean_b, median_b = baselines(train)
     pooled = rg.fit_ols(train, TARGET, SIMPLE)
-    scored = rg.predict_ols(train, pooled, "__simple")
+    scored = rg.predict_ols(train, pooled, "__pooled")
     entries = [
         F.struct(F.lit("target").alias("Model"), F.col(TARGET).alias("yhat"), F.lit(0).alias("p")),
         F.struct(F.lit("baseline_mean").alias("Model"), F.lit(mean_b).alias("yhat"), F.lit(0).alias("p")),
         F.struct(F.lit("baseline_median").alias("Model"), F.lit(median_b).alias("yhat"), F.lit(0).alias("p")),
-        F.struct(F.lit("simple_model").alias("Model"), F.col("__simple").alias("yhat"), F.lit(len(SIMPLE)).alias("p")),
+        F.struct(F.lit("simple_model").alias("Model"), F.col("__pooled").alias("yhat"), F.lit(len(SIMPLE)).alias("p")),
     ]
     for kind, fit, p in county_kinds:
-        scored = rg.predict_ols(scored, fit, f"__{kind}")
-        entries.append(F.struct(county_model_name(kind).alias("Model"), F.col(f"__{kind}").alias("yhat"), F.lit(p).alias("p")))
+        scored = rg.predict_ols(scored, fit, f"__county_{kind}")
+        entries.append(
+            F.struct(county_model_name(kind).alias("Model"), F.col(f"__county_{kind}").alias("yhat"), F.lit(p).alias("p"))
+        )
     return scored.select(F.col(TARGET).alias("y"), F.inline(F.array(*entries))).where(F.col("Model").isNotNull())
 
 

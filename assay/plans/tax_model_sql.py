@@ -83,3 +83,90 @@ REFERENCE_SQL = {
     "box_stats": BOX_STATS,
     "grouped_histogram": GROUPED_HISTOGRAM,
 }
+
+
+def _ols3(source: str, by: str | None) -> str:
+    """Least squares of tax_value on bedrooms, baths, sq_feet from centred moments, solved
+    in closed form (3 x 3 cofactors); one row per ``by`` value."""
+    g = f"{by}, " if by else ""
+    group = f" GROUP BY {by}" if by else ""
+    x = ["bedrooms", "baths", "sq_feet"]
+    cov = ", ".join(f"covar_pop({x[i]}, {x[j]}) AS c{i + 1}{j + 1}" for i in range(3) for j in range(i, 3))
+    cy = ", ".join(f"covar_pop({x[i]}, tax_value) AS y{i + 1}" for i in range(3))
+    means = ", ".join(f"avg({x[i]}) AS m{i + 1}" for i in range(3))
+    return f"""
+mom AS (SELECT {g}count(*)::BIGINT AS n, avg(tax_value) AS my, {means}, {cov}, {cy} FROM {source}{group}),
+inv AS (SELECT *, c22 * c33 - c23 * c23 AS i11, c13 * c23 - c12 * c33 AS i12, c12 * c23 - c13 * c22 AS i13,
+               c11 * c33 - c13 * c13 AS i22, c12 * c13 - c11 * c23 AS i23, c11 * c22 - c12 * c12 AS i33 FROM mom),
+det AS (SELECT *, c11 * i11 + c12 * i12 + c13 * i13 AS d FROM inv),
+coef AS (SELECT {g}n, (i11 * y1 + i12 * y2 + i13 * y3) / d AS b1, (i12 * y1 + i22 * y2 + i23 * y3) / d AS b2,
+                (i13 * y1 + i23 * y2 + i33 * y3) / d AS b3, my, m1, m2, m3 FROM det),
+fit AS (SELECT {g}n, my - b1 * m1 - b2 * m2 - b3 * m3 AS b0, b1, b2, b3 FROM coef)"""
+
+
+def _metrics(long: str) -> str:
+    """Metrics per Model over a (Model, y, yhat, p) relation."""
+    return f"""
+mean_y AS (SELECT Model, avg(y) AS my FROM {long} GROUP BY Model),
+metrics AS (
+  SELECT l.Model, count(*)::BIGINT AS n, sum((l.yhat - m.my) * (l.yhat - m.my)) AS ESS,
+    sum((l.y - l.yhat) * (l.y - l.yhat)) AS SSE, sum((l.y - m.my) * (l.y - m.my)) AS SST, any_value(l.p) AS p
+  FROM {long} l JOIN mean_y m ON l.Model = m.Model GROUP BY l.Model)
+SELECT Model, n, ESS, SSE, ESS + SSE AS TSS, SSE / n AS MSE, sqrt(SSE / n) AS RMSE,
+  CASE WHEN SST > 0 THEN 1 - SSE / SST END AS R2,
+  CASE WHEN n - p - 1 > 0 AND SST > 0 THEN 1 - (SSE / SST) * (n - 1) / (n - p - 1) END AS AdjR2
+FROM metrics"""
+
+
+_POOLED = MODELLING_CTE + "," + _ols3("train", None)
+
+OLS_POOLED = _POOLED + """
+SELECT term, coefficient, n FROM fit,
+  LATERAL (VALUES ('intercept', b0), ('bedrooms', b1), ('baths', b2), ('sq_feet', b3)) t(term, coefficient)
+"""
+
+_SCORED = _POOLED + """,
+scored AS (SELECT t.*, f.b0 + f.b1 * t.bedrooms + f.b2 * t.baths + f.b3 * t.sq_feet AS yhat FROM train t, fit f)"""
+
+REGRESSION_METRICS = _SCORED + """,
+long AS (SELECT 'simple_model' AS Model, tax_value AS y, yhat, 3 AS p FROM scored),""" + _metrics("long")
+
+BEATS_BASELINE = _SCORED + """
+SELECT sum((tax_value - yhat) * (tax_value - yhat)) AS sse_model,
+  (SELECT sum((tax_value - m) * (tax_value - m)) FROM train, (SELECT avg(tax_value) AS m FROM train)) AS sse_baseline,
+  sum((tax_value - yhat) * (tax_value - yhat)) < (SELECT sum((tax_value - m) * (tax_value - m))
+    FROM train, (SELECT avg(tax_value) AS m FROM train)) AS better
+FROM scored
+"""
+
+_BASE = """
+base AS (SELECT trunc(avg(tax_value))::DOUBLE AS bm, trunc(quantile_cont(tax_value, 0.5))::DOUBLE AS bmd FROM train)"""
+
+COMPARE_MODELS = _SCORED + "," + _BASE + """,
+long AS (
+  SELECT 'target' AS Model, tax_value AS y, tax_value AS yhat, 0 AS p FROM scored
+  UNION ALL SELECT 'baseline_mean', tax_value, bm, 0 FROM scored, base
+  UNION ALL SELECT 'baseline_median', tax_value, bmd, 0 FROM scored, base
+  UNION ALL SELECT 'simple_model', tax_value, yhat, 3 FROM scored),""" + _metrics("long")
+
+MODEL_LADDER_SIMPLE = _SCORED + "," + _BASE + "," + _ols3("train", "fips").replace("mom AS", "cmom AS").replace(
+    "FROM mom", "FROM cmom").replace("inv AS", "cinv AS").replace("FROM inv", "FROM cinv").replace(
+    "det AS", "cdet AS").replace("FROM det", "FROM cdet").replace("coef AS", "ccoef AS").replace(
+    "FROM coef", "FROM ccoef").replace("fit AS", "cfit AS") + """,
+long AS (
+  SELECT 'target' AS Model, tax_value AS y, tax_value AS yhat, 0 AS p FROM scored
+  UNION ALL SELECT 'baseline_mean', tax_value, bm, 0 FROM scored, base
+  UNION ALL SELECT 'baseline_median', tax_value, bmd, 0 FROM scored, base
+  UNION ALL SELECT 'simple_model', tax_value, yhat, 3 FROM scored
+  UNION ALL SELECT CASE t.fips WHEN 6037 THEN 'la_simple_model' WHEN 6059 THEN 'or_simple_model'
+                               ELSE 'vent_simple_model' END,
+    t.tax_value, c.b0 + c.b1 * t.bedrooms + c.b2 * t.baths + c.b3 * t.sq_feet, 3
+  FROM train t JOIN cfit c ON t.fips = c.fips),""" + _metrics("long")
+
+REFERENCE_SQL.update({
+    "ols_pooled": OLS_POOLED,
+    "regression_metrics": REGRESSION_METRICS,
+    "beats_baseline": BEATS_BASELINE,
+    "compare_models": COMPARE_MODELS,
+    "model_ladder_simple": MODEL_LADDER_SIMPLE,
+})

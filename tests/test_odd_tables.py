@@ -20,14 +20,9 @@ OTHER_JOBS = {
     "cluster_error_means": housing_analysis.cluster_error_means,
     "cluster_analysis": housing_analysis.cluster_analysis,
     "approx_quantiles": sales.approx_quantiles,
-    "ols_pooled": tax_model.ols_pooled,
     "ols_by_segment": tax_model.ols_by_segment,
     "residuals": tax_model.residuals,
-    "regression_metrics": tax_model.regression_metrics,
-    "compare_models": tax_model.compare_models,
-    "beats_baseline": tax_model.beats_baseline,
     "explained_share": tax_model.explained_share,
-    "model_ladder_simple": tax_model.model_ladder_simple,
     "model_ladder_complex": tax_model.model_ladder_complex,
     "model_holdout": tax_model.model_holdout,
     "latest_sale_stream": latest_sale.latest_sale_stream,
@@ -84,3 +79,16 @@ def test_cluster_laws(spark, odd):
     for j in range(len(c)):
         assert (lab == j).sum() == fit.sizes[j] > 0
         assert np.allclose(pts[lab == j].mean(0), c[j], rtol=1e-9)
+
+
+def test_ladders_agree(spark, data_dir):
+    folder = f"{data_dir}/sf0.01"
+    simple = {r.Model: r for r in tax_model.model_ladder_simple(spark, folder).collect()}
+    complex_ = {r.Model: r for r in tax_model.model_ladder_complex(spark, folder).collect()}
+    pooled = tax_model.regression_metrics(spark, folder).first()
+    assert simple["simple_model"].SSE == pytest.approx(pooled.SSE, rel=1e-12)
+    for name, row in simple.items():
+        assert complex_[name].SSE == pytest.approx(row.SSE, rel=1e-12) and complex_[name].n == row.n
+    holdout = {r.Model: r for r in tax_model.model_holdout(spark, folder).collect()}
+    assert holdout["simple_model"].SSE == pytest.approx(pooled.SSE, rel=1e-12)
+    assert len(holdout) == 7
