@@ -20,7 +20,7 @@ from ..operators import features as fe
 from ..operators import relational as rel
 from ..operators.scale import apply_standard, fit_standard
 from ..operators.split import HOUSING_SPLIT, split_three_way
-from ..session import keyed_path, shared_dir
+from ..session import fresh_path, keyed_path, shared_dir
 from ..sources import CODE_TABLE_STEMS, cached_source, csv_scan, csv_sink, read_code_tables, read_table
 
 # Acquisition presets: the land use kept and the last sale date considered.
@@ -306,8 +306,12 @@ def housing_acquire_cached(spark: SparkSession, folder: str, copy_path: str | No
 
 
 def housing_clean(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """The 23-column modelling table, written as CSV (replacing earlier output) and read back."""
-    path = out_path or keyed_path(spark, "housing_clean_csv", os.path.abspath(folder))
+    """The 23-column modelling table, written as CSV to a new folder and read back.
+
+    Each run writes its own folder below the shared folder (or ``out_path``,
+    which must not exist yet), so no earlier output is deleted.
+    """
+    path = out_path or fresh_path(spark, "housing_clean_csv")
     csv_sink(load_clean(spark, folder), path)
     return csv_scan(spark, path, CLEAN_SCHEMA)
 

@@ -1,6 +1,6 @@
 """Sources and sinks: stored tables, CSV, Parquet, JDBC and cached copies."""
 
-from .cache import cached_source, has_complete_copy
+from .cache import cached_source, complete_copies, has_complete_copy
 from .files import csv_scan, csv_sink, parquet_sink
 from .jdbc import jdbc_query_scan, jdbc_table_scan
 from .schemas import CODE_TABLE_STEMS, schema_of
@@ -9,6 +9,7 @@ from .tables import read_code_tables, read_table, table_path
 __all__ = [
     "CODE_TABLE_STEMS",
     "cached_source",
+    "complete_copies",
     "csv_scan",
     "csv_sink",
     "has_complete_copy",

@@ -21,14 +21,14 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
 
 
 def csv_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as CSV with a header and no index column, replacing earlier output.
+    """Write ``df`` as CSV with a header and no index column to the new folder ``path``.
 
-    The output is a folder of part files committed together; readers see
-    either the old or the new complete output.
+    The output is a folder of part files committed together (with a commit
+    marker).  An existing path is an error: nothing already on disk is removed.
     """
-    df.write.mode("overwrite").option("header", True).csv(path)
+    df.write.mode("errorifexists").option("header", True).csv(path)
 
 
 def parquet_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet, replacing earlier output."""
-    df.write.mode("overwrite").parquet(path)
+    """Write ``df`` as Parquet to the new folder ``path`` (an existing path is an error)."""
+    df.write.mode("errorifexists").parquet(path)

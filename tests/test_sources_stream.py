@@ -15,7 +15,10 @@ def test_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, 2.5, "a,b", None), (2, None, None, 7)], "k long, x double, s string, n long")
     path = str(tmp_path / "out")
     csv_sink(df, path)
-    csv_sink(df, path)  # replaces the earlier output
+    import pytest
+
+    with pytest.raises(Exception):
+        csv_sink(df, path)  # an existing output is never removed
     back = csv_scan(spark, path, "k long, x double, s string, n long")
     assert sorted(map(tuple, back.collect()), key=lambda r: r[0]) == sorted(map(tuple, df.collect()), key=lambda r: r[0])
     inferred = csv_scan(spark, path)
@@ -32,13 +35,14 @@ def test_cached_source_reuses_a_complete_copy(spark, tmp_path):
         return rows
 
     # A save stopped part-way leaves part files but no commit marker.
-    os.makedirs(path)
-    open(os.path.join(path, "part-00000.parquet"), "w").close()
+    os.makedirs(os.path.join(path, "copy-stopped"))
+    open(os.path.join(path, "copy-stopped", "part-00000.parquet"), "w").close()
     assert not has_complete_copy(spark, path)
     first = cached_source(spark, path, build)
     assert calls == [1] and has_complete_copy(spark, path)
     again = cached_source(spark, path, build)
     assert calls == [1]
+    assert os.path.exists(os.path.join(path, "copy-stopped", "part-00000.parquet"))
     assert again.schema == first.schema and again.collect() == rows.collect()
 
 
