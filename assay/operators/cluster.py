@@ -132,8 +132,6 @@ def kmeans_fit(
             if moved <= 1e-12 or iterations >= max_iter:
                 break
             centers = sorted(new)
-            if centers != new:
-                continue
         if centers != sorted(centers):
             centers = sorted(centers)
             _a, stats = _lloyd_pass(data, features, centers)

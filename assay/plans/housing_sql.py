@@ -303,12 +303,28 @@ FROM (SELECT id, fips, regionidcity,
              WHEN fips = 6059 THEN 'Orange' WHEN fips = 6111 THEN 'Ventura' END AS county_name FROM parcels)
 """
 
+GROUPED_DENSITY = CLEAN_CTE + """,
+g AS (SELECT county_name, count(*) AS m, stddev_samp(logerror) * pow(count(*), -0.2) AS h,
+             min(logerror) AS lo, max(logerror) AS hi FROM train WHERE county_name IS NOT NULL
+      GROUP BY county_name HAVING count(*) >= 2),
+grid AS (SELECT county_name, m, h, p.point,
+           CASE WHEN p.point = 199 THEN hi + 3 * h ELSE (lo - 3 * h) + p.point * (((hi + 3 * h) - (lo - 3 * h)) / 199) END AS x
+         FROM g, range(200) p(point) WHERE h > 0)
+SELECT grid.county_name, grid.point::INTEGER AS point, grid.x,
+  sum(exp(-0.5 * ((grid.x - t.logerror) / grid.h) * ((grid.x - t.logerror) / grid.h))) / (grid.m * grid.h * sqrt(2 * pi()))
+    AS density
+FROM grid JOIN train t ON t.county_name = grid.county_name
+GROUP BY grid.county_name, grid.point, grid.x, grid.m, grid.h
+"""
+
 INNER_JOIN = """
 SELECT p.*, v.logerror, v.transactiondate FROM parcels p JOIN valuations v ON p.parcelid = v.parcelid
 """
 
 REFERENCE_SQL = {
     "inner_join": INNER_JOIN,
+    "grouped_density": GROUPED_DENSITY,
+    "latest_sale_stream": LATEST_PER_KEY,
     "latest_per_key": LATEST_PER_KEY,
     "group_max": GROUP_MAX,
     "distinct_rows": DISTINCT_ROWS,

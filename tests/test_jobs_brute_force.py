@@ -5,7 +5,6 @@ import math
 import numpy as np
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from assay.operators.profile import grouped_density
 from assay.plans import housing, housing_analysis, sales, tax_model

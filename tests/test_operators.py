@@ -1,7 +1,5 @@
 """Hand-sized cases for the cleaning, feature, quantile and split operators."""
 
-import math
-
 import numpy as np
 import pytest
 from pyspark.sql import functions as F

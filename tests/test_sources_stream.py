@@ -4,7 +4,7 @@ import datetime as dt
 import os
 import random
 
-from pyspark.sql import functions as F
+import pytest
 
 from assay.operators.relational import latest_per_key
 from assay.sources import cached_source, csv_scan, csv_sink, has_complete_copy, read_table
@@ -15,8 +15,6 @@ def test_csv_round_trip(spark, tmp_path):
     df = spark.createDataFrame([(1, 2.5, "a,b", None), (2, None, None, 7)], "k long, x double, s string, n long")
     path = str(tmp_path / "out")
     csv_sink(df, path)
-    import pytest
-
     with pytest.raises(Exception):
         csv_sink(df, path)  # an existing output is never removed
     back = csv_scan(spark, path, "k long, x double, s string, n long")
