@@ -170,3 +170,94 @@ REFERENCE_SQL.update({
     "compare_models": COMPARE_MODELS,
     "model_ladder_simple": MODEL_LADDER_SIMPLE,
 })
+
+
+def _ols_k(source: str, by: str, feats: list[str], prefix: str) -> str:
+    """Least squares of tax_value on ``feats`` per ``by`` value: the normal equations on
+    correlation scale, solved by Gauss-Jordan elimination, one CTE per pivot.  Defines
+    ``<prefix>fit`` with columns by, n, b0, b1..bp."""
+    p = len(feats)
+    idx = range(p)
+    cov = ", ".join(f"covar_pop({feats[i]}, {feats[j]}) AS c{i}_{j}" for i in idx for j in idx)
+    parts = [f"""{prefix}mom AS (SELECT {by}, count(*)::BIGINT AS n, avg(tax_value) AS my,
+  {', '.join(f'avg({f}) AS m{i}' for i, f in enumerate(feats))}, {cov},
+  {', '.join(f'covar_pop({f}, tax_value) AS cy{i}' for i, f in enumerate(feats))} FROM {source} GROUP BY {by})"""]
+    keep = f"{by}, n, my, " + ", ".join(f"m{i}, s{i}" for i in idx)
+    parts.append(f"""{prefix}s0 AS (SELECT {by}, n, my, {', '.join(f'm{i}, sqrt(c{i}_{i}) AS s{i}' for i in idx)},
+  {', '.join(f'c{i}_{j} / (sqrt(c{i}_{i}) * sqrt(c{j}_{j})) AS a{i}_{j}' for i in idx for j in idx)},
+  {', '.join(f'cy{i} / sqrt(c{i}_{i}) AS r{i}' for i in idx)} FROM {prefix}mom)""")
+    for k in idx:
+        cols = []
+        for i in idx:
+            for j in idx:
+                if i == k:
+                    cols.append(f"a{k}_{j} / a{k}_{k} AS a{i}_{j}")
+                else:
+                    cols.append(f"a{i}_{j} - a{i}_{k} / a{k}_{k} * a{k}_{j} AS a{i}_{j}")
+            cols.append(f"r{k} / a{k}_{k} AS r{i}" if i == k else f"r{i} - a{i}_{k} / a{k}_{k} * r{k} AS r{i}")
+        parts.append(f"{prefix}s{k + 1} AS (SELECT {keep}, {', '.join(cols)} FROM {prefix}s{k})")
+    betas = ", ".join(f"r{i} / s{i} AS b{i + 1}" for i in idx)
+    parts.append(f"{prefix}beta AS (SELECT {keep}, {betas} FROM {prefix}s{p})")
+    b0 = "my - " + " - ".join(f"b{i + 1} * m{i}" for i in idx)
+    parts.append(f"{prefix}fit AS (SELECT {by}, n, {b0} AS b0, {', '.join(f'b{i + 1}' for i in idx)} FROM {prefix}beta)")
+    return ",\n".join(parts)
+
+
+def _pred(alias: str, fit: str, feats: list[str]) -> str:
+    return f"{fit}.b0 + " + " + ".join(f"{fit}.b{i + 1} * {alias}.{f}" for i, f in enumerate(feats))
+
+
+_COMPLEX = ["bedrooms", "bath_adv", "squared_sq_feet", "lot_size", "year_built"]
+_COUNTY = "CASE {a}.fips WHEN 6037 THEN 'la_{k}_model' WHEN 6059 THEN 'or_{k}_model' ELSE 'vent_{k}_model' END"
+_CX = MODELLING_CTE + ",\n" + _ols_k("train", "fips", _COMPLEX, "x")
+
+OLS_BY_SEGMENT = _CX + """
+SELECT fips, term, coefficient, n FROM xfit,
+  LATERAL (VALUES ('intercept', b0), ('bedrooms', b1), ('bath_adv', b2), ('squared_sq_feet', b3),
+                  ('lot_size', b4), ('year_built', b5)) t(term, coefficient)
+"""
+
+RESIDUALS = _CX + f"""
+SELECT t.parcelid, t.fips, t.tax_value AS y, {_pred('t', 'xfit', _COMPLEX)} AS yhat,
+  t.tax_value - ({_pred('t', 'xfit', _COMPLEX)}) AS residual
+FROM train t JOIN xfit ON t.fips = xfit.fips
+"""
+
+_LADDER_HEAD = """
+  SELECT 'target' AS Model, tax_value AS y, tax_value AS yhat, 0 AS p FROM scored
+  UNION ALL SELECT 'baseline_mean', tax_value, bm, 0 FROM scored, base
+  UNION ALL SELECT 'baseline_median', tax_value, bmd, 0 FROM scored, base
+  UNION ALL SELECT 'simple_model', tax_value, yhat, 3 FROM scored"""
+
+_CSIMPLE = _ols3("train", "fips").replace("mom AS", "cmom AS").replace("FROM mom", "FROM cmom").replace(
+    "inv AS", "cinv AS").replace("FROM inv", "FROM cinv").replace("det AS", "cdet AS").replace(
+    "FROM det", "FROM cdet").replace("coef AS", "ccoef AS").replace("FROM coef", "FROM ccoef").replace("fit AS", "cfit AS")
+
+_SIMPLE_COUNTY = f"""
+  UNION ALL SELECT {_COUNTY.format(a='t', k='simple')}, t.tax_value, c.b0 + c.b1 * t.bedrooms + c.b2 * t.baths + c.b3 * t.sq_feet, 3
+  FROM train t JOIN cfit c ON t.fips = c.fips"""
+
+
+def _complex_county(rows: str) -> str:
+    return f"""
+  UNION ALL SELECT {_COUNTY.format(a='t', k='complex')}, t.tax_value, {_pred('t', 'xfit', _COMPLEX)}, 5
+  FROM {rows} t JOIN xfit ON t.fips = xfit.fips"""
+
+
+MODEL_LADDER_COMPLEX = (_SCORED + "," + _BASE + "," + _CSIMPLE + ",\n" + _ols_k("train", "fips", _COMPLEX, "x")
+                        + ",\nlong AS (" + _LADDER_HEAD + _SIMPLE_COUNTY + _complex_county("train") + "),"
+                        + _metrics("long"))
+
+MODEL_HOLDOUT = (_SCORED + "," + _BASE + ",\n" + _ols_k("train", "fips", _COMPLEX, "x")
+                 + ",\ntest AS (SELECT * FROM rows WHERE split = 'test'),\nlong AS (" + _LADDER_HEAD
+                 + _complex_county("test") + ")," + _metrics("long"))
+
+EXPLAINED_SHARE = f"SELECT Model, AdjR2 AS explained, 1 - AdjR2 AS unexplained FROM ({MODEL_LADDER_COMPLEX})"
+
+REFERENCE_SQL.update({
+    "ols_by_segment": OLS_BY_SEGMENT,
+    "residuals": RESIDUALS,
+    "model_ladder_complex": MODEL_LADDER_COMPLEX,
+    "model_holdout": MODEL_HOLDOUT,
+    "explained_share": EXPLAINED_SHARE,
+})

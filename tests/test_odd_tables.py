@@ -19,11 +19,6 @@ OTHER_JOBS = {
     "cluster_error_means": housing_analysis.cluster_error_means,
     "cluster_analysis": housing_analysis.cluster_analysis,
     "approx_quantiles": sales.approx_quantiles,
-    "ols_by_segment": tax_model.ols_by_segment,
-    "residuals": tax_model.residuals,
-    "explained_share": tax_model.explained_share,
-    "model_ladder_complex": tax_model.model_ladder_complex,
-    "model_holdout": tax_model.model_holdout,
 }
 
 
