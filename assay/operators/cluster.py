@@ -152,6 +152,7 @@ def kmeans_fits(df: DataFrame, jobs: Sequence[tuple[Sequence[str], int]], seed:
     cols = sorted({f for feats, _k in jobs for f in feats})
     shared = df.select(*[F.col(c).cast("double").alias(c) for c in cols]).persist(StorageLevel.MEMORY_AND_DISK)
     try:
+        shared.count()  # materialise once, before the fits read it concurrently
         with ThreadPoolExecutor(max_workers=max(1, len(jobs))) as pool:
             futures = [pool.submit(kmeans_fit, shared, feats, k, seed, persist=False) for feats, k in jobs]
             return [f.result() for f in futures]
