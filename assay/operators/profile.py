@@ -82,7 +82,8 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["name"])
+    # No column holds more values than the table has rows: a plain count bounds them.
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["name"], max_group_rows=df.count())
     wide = qs.groupBy("name").agg(
         *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(a) for q, a in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
     )
@@ -243,7 +244,8 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), nam
     by = list(by)
     long = unpivot_values(df, list(columns), by, name)
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=[*by, name])
+    bound = df.count() if by else None
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=[*by, name], max_group_rows=bound)
     fences = qs.groupBy(*by, name).agg(
         *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(a) for q, a in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     )

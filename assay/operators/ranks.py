@@ -31,16 +31,27 @@ def _values(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
 
 
 def value_ranks(
-    df: DataFrame, column: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET
+    df: DataFrame,
+    column: str,
+    by: Sequence[str] = (),
+    rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """One row per (group, distinct non-null value): ``value``, ``cnt`` rows holding it,
-    ``before`` rows of its group with a smaller value, and ``n`` rows in its group."""
+    ``before`` rows of its group with a smaller value, and ``n`` rows in its group.
+
+    ``max_group_rows``, when the caller knows a bound on any group's rows (such
+    as the table's row count), saves the pass that measures it.
+    """
     by = list(by)
     vals = _values(df, column, by)
     counts = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("cnt"))
     # Rows per group bound its distinct values from above; counting them is a
     # partial aggregate with no shuffle of values.
-    widest = (vals.groupBy(*by).count().agg(F.max("count")) if by else vals.agg(F.count(F.lit(1)))).first()[0] or 0
+    if max_group_rows is not None:
+        widest = max_group_rows
+    else:
+        widest = (vals.groupBy(*by).count().agg(F.max("count")) if by else vals.agg(F.count(F.lit(1)))).first()[0] or 0
     n_edges = max(0, math.ceil(widest / rows_per_bucket) - 1)
     if n_edges == 0:
         # Each group's distinct values fit one window partition.
@@ -93,6 +104,7 @@ def exact_quantiles(
     probs: Sequence[float],
     by: Sequence[str] = (),
     rows_per_bucket: int = ROWS_PER_BUCKET,
+    max_group_rows: int | None = None,
 ) -> DataFrame:
     """Exact, linearly interpolated quantiles of non-null, non-NaN ``column``.
 
@@ -101,7 +113,7 @@ def exact_quantiles(
     statistics around every level are picked by one grouped aggregate.
     """
     by = list(by)
-    ranked = value_ranks(df, column, by, rows_per_bucket)
+    ranked = value_ranks(df, column, by, rows_per_bucket, max_group_rows)
     picks = [F.first("n").alias("__n")]
     for i, q in enumerate(probs):
         h = (F.col("n") - 1).cast("double") * F.lit(float(q))
