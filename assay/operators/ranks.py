@@ -109,7 +109,7 @@ def exact_quantiles(
     """Exact, linearly interpolated quantiles of non-null, non-NaN ``column``.
 
     One row per (group, q): ``q`` and ``value``.  Groups with no values are
-    absent.  Each distinct value knows the ranks it covers, so the two order
+    absent; without grouping, an input with no values gives null values.  Each distinct value knows the ranks it covers, so the two order
     statistics around every level are picked by one grouped aggregate.
     """
     by = list(by)
