@@ -106,16 +106,12 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
 def frequency_rank(counts: DataFrame, value: str = "value", n: str = "n") -> DataFrame:
     """Number rows of a (value, n) table: 1 for the largest n, ties by value in code-point order.
 
-    Values with equal n are numbered inside a window partitioned by n, and
-    the rows before each n come from prefix sums over the small table of
-    distinct counts.
+    A distributed numbering over a range-partitioned sort, so values sharing a
+    frequency are never gathered in one task.
     """
-    per_n = counts.groupBy(n).agg(F.count(F.lit(1)).alias("__k"))
-    above = Window.orderBy(F.col(n).desc()).rowsBetween(Window.unboundedPreceding, -1)
-    per_n = per_n.withColumn("__above", F.coalesce(F.sum("__k").over(above), F.lit(0))).drop("__k")
-    within = Window.partitionBy(n).orderBy(F.col(value).asc())
-    ranked = counts.withColumn("__pos", F.row_number().over(within)).join(per_n, n, "inner")
-    return ranked.select(*counts.columns, (F.col("__above") + F.col("__pos")).cast("int").alias("rank"))
+    from .relational import global_row_number
+
+    return global_row_number(counts, [F.col(n).desc(), F.col(value).asc()], "rank")
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

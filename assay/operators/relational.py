@@ -122,6 +122,27 @@ def head_rows(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
     return df.orderBy(F.col(order_col).asc()).limit(n)
 
 
+def global_row_number(df: DataFrame, order: list[Column], alias: str = "rank") -> DataFrame:
+    """Number rows 1..n in a total ``order`` without gathering them in one task.
+
+    Rows are range-partitioned and sorted within each partition; each
+    partition's row count (one small row per partition) is prefix-summed, and a
+    row's number is its partition's offset plus its position inside the
+    partition.  ``order`` must be total (no ties) for the numbering to repeat.
+    """
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
+    tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    sizes = {r["__pid"]: r["count"] for r in tagged.groupBy("__pid").count().collect()}
+    offsets, running = [], 0
+    for pid in range(max(sizes, default=-1) + 1):
+        offsets.append(running)
+        running += sizes.get(pid, 0)
+    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("__pid") + 1)
+    local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
+    return tagged.withColumn(alias, (offset + local + 1).cast("int")).drop("__pid", "__mid")
+
+
 def sort_rows(df: DataFrame, by: str, tie_break: str, rank_alias: str = "rank", ascending: bool = False) -> DataFrame:
     """Order a small result table by ``by`` (missing last), ties by ``tie_break``, and number it.
 

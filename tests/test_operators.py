@@ -170,3 +170,15 @@ def test_null_profile_histogram_and_value_counts(spark):
 def test_constant_histogram(spark):
     df = spark.createDataFrame([(2.0,), (2.0,)], "x double")
     assert [(r.bin, r.n) for r in histogram(df, "x", 4).collect()] == [(1, 2), (2, 0), (3, 0), (4, 0)]
+
+
+def test_value_counts_numbering_with_many_equal_counts(spark):
+    rng = np.random.default_rng(8)
+    codes = [f"c{int(v):04d}" for v in rng.integers(0, 700, 3000)]
+    df = spark.createDataFrame([(c,) for c in codes], "s string").repartition(5)
+    got = [(r.value, r.n, r.rank) for r in value_counts(df, "s").collect()]
+    counts = {}
+    for c in codes:
+        counts[c] = counts.get(c, 0) + 1
+    want = sorted(counts.items(), key=lambda kv: (-kv[1], kv[0]))
+    assert got == [(v, n, i + 1) for i, (v, n) in enumerate(want)]
