@@ -129,10 +129,17 @@ def global_row_number(df: DataFrame, order: list[Column], alias: str = "rank") -
     partition's row count (one small row per partition) is prefix-summed, and a
     row's number is its partition's offset plus its position inside the
     partition.  ``order`` must be total (no ties) for the numbering to repeat.
+    The tagged rows are checkpointed to the shared folder first.
     """
+    from ..session import shared_dir
+
+    shared_dir(df.sparkSession)
     parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
     tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
+    # Range bounds come from a sample; checkpointing fixes the partitions once, so
+    # the sizes below and the numbering read the very same rows.
+    tagged = tagged.checkpoint(eager=True)
     sizes = {r["__pid"]: r["count"] for r in tagged.groupBy("__pid").count().collect()}
     offsets, running = [], 0
     for pid in range(max(sizes, default=-1) + 1):
