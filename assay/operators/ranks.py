@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import shared_dir
+
 # Distinct values sorted together in one window partition, at most.
 ROWS_PER_BUCKET = 2_000_000
 
@@ -68,6 +70,10 @@ def value_ranks(
     levels = [(i + 1) / (n_edges + 1) for i in range(n_edges)]
     accuracy = max(10000, 20 * (n_edges + 1))
     edges = counts.groupBy(*by).agg(F.percentile_approx("__v", levels, accuracy).alias("__edges"))
+    # A sketch's edges may differ between evaluations (merge order); fix them once
+    # so the bucket totals and the within-bucket ranks use the same edges.
+    shared_dir(df.sparkSession)
+    edges = edges.checkpoint(eager=True)
     bucketed = counts.join(edges, by, "inner") if by else counts.join(F.broadcast(edges), how="inner")
     bucketed = bucketed.withColumn("__b", F.size(F.filter("__edges", lambda e: e <= F.col("__v")))).drop("__edges")
     # Bucket totals form a small table (groups x buckets); prefix sums run over it.
