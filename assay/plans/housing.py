@@ -14,7 +14,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.nulls import nan_to_null
+from ..functions.nulls import is_floating, nan_to_null
 from ..operators import clean as cl
 from ..operators import features as fe
 from ..operators import relational as rel
@@ -193,7 +193,7 @@ def _stage_four(df, key, required_column, required_row, empty_before_fill):
     # and a lost executor does not send the job back to the sources.
     shared_dir(df.sparkSession)
     had = [c for c in df.columns if c.startswith("__had_")]
-    out = rel.dedupe_keep_min(nan_to_null(df), key, carry_max=had)
+    out = rel.dedupe_keep_min(df if empty_before_fill else nan_to_null(df), key, carry_max=had)
     if "pool" in out.columns and "pool_10" in out.columns:
         out = cl.merge_flag(out, "pool", "pool_10", drop=[c for c in POOL_FLAGS if c in out.columns])
     out = out.checkpoint(eager=True)
@@ -227,11 +227,23 @@ def prepare_marked(acquired: DataFrame) -> DataFrame:
     the sparse-column decision; for zero-filled columns the marks record
     whether a value was present before the fill.
     """
-    df = cl.drop_suffix_columns(acquired, "id", keep=["parcelid"])
-    df = rel.rename_columns(df, RENAMES)
-    fill = [c for c in FILL_ZERO if c in df.columns]
-    marks = {f"__had_{c}": F.col(c).isNotNull() & ~F.isnan(F.col(c).cast("double")) for c in fill}
-    return cl.fill_zero(df.withColumns(marks), fill)
+    kept = cl.drop_suffix_columns(acquired, "id", keep=["parcelid"])
+    fill = {RAW_NAME.get(c, c) for c in FILL_ZERO}
+    cols, marks = [], []
+    # One projection: rename, fill, NaN to null and the pre-fill marks together,
+    # so the wide acquisition plan is analysed once instead of once per step.
+    for f in kept.schema.fields:
+        name = RENAMES.get(f.name, f.name)
+        c = F.col(f.name)
+        gone = c.isNull() | F.isnan(c) if is_floating(f.dataType) else c.isNull()
+        if f.name in fill:
+            cols.append(F.when(gone, F.lit(0).cast(f.dataType)).otherwise(c).alias(name))
+            marks.append((~gone).alias(f"__had_{name}"))
+        elif is_floating(f.dataType):
+            cols.append(F.when(F.isnan(c), F.lit(None)).otherwise(c).alias(name))
+        else:
+            cols.append(c.alias(name))
+    return kept.select(*cols, *marks)
 
 
 def finish(df: DataFrame) -> DataFrame:
