@@ -111,7 +111,8 @@ def frequency_rank(counts: DataFrame, value: str = "value", n: str = "n") -> Dat
     """
     from .relational import global_row_number
 
-    return global_row_number(counts, [F.col(n).desc(), F.col(value).asc()], "rank")
+    ranked = global_row_number(counts, [F.col(n).desc(), F.col(value).asc()], "rank")
+    return ranked.withColumn("rank", F.col("rank").cast("int"))
 
 
 def value_counts(df: DataFrame, column: str) -> DataFrame:

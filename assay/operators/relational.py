@@ -8,6 +8,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
+from ..session import fresh_path
+
+
 def group_max(df: DataFrame, key: str, order_col: str, alias: str | None = None, count_alias: str | None = None) -> DataFrame:
     """Per ``key``: the largest non-null ``order_col`` and, optionally, the row count.
 
@@ -123,31 +126,27 @@ def head_rows(df: DataFrame, order_col: str, n: int = 5) -> DataFrame:
 
 
 def global_row_number(df: DataFrame, order: list[Column], alias: str = "rank") -> DataFrame:
-    """Number rows 1..n in a total ``order`` without gathering them in one task.
+    """Number rows 1..n (long) in a total ``order`` without gathering them in one task.
 
     Rows are range-partitioned and sorted within each partition; each
     partition's row count (one small row per partition) is prefix-summed, and a
     row's number is its partition's offset plus its position inside the
-    partition.  ``order`` must be total (no ties) for the numbering to repeat.
-    The tagged rows are checkpointed to the shared folder first.
+    partition.  Range bounds come from a sample, so the tagged rows are written
+    once to the shared folder: the counts and the numbering then read the very
+    same partitions, whatever is recomputed after a lost executor.
     """
-    from ..session import shared_dir
-
-    shared_dir(df.sparkSession)
-    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).sortWithinPartitions(*order)
-    tagged = ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id())
-    # Range bounds come from a sample; checkpointing fixes the partitions once, so
-    # the sizes below and the numbering read the very same rows.
-    tagged = tagged.checkpoint(eager=True)
-    sizes = {r["__pid"]: r["count"] for r in tagged.groupBy("__pid").count().collect()}
-    offsets, running = [], 0
-    for pid in range(max(sizes, default=-1) + 1):
-        offsets.append(running)
-        running += sizes.get(pid, 0)
-    offset = F.element_at(F.array(*[F.lit(o) for o in offsets] or [F.lit(0)]), F.col("__pid") + 1)
+    spark = df.sparkSession
+    ranged = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    tagged = ranged.withColumns({"__pid": F.spark_partition_id(), "__mid": F.monotonically_increasing_id()})
+    path = fresh_path(spark, "numbered")
+    tagged.write.parquet(path)
+    tagged = spark.read.parquet(path)
+    prior = Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = tagged.groupBy("__pid").agg(F.count(F.lit(1)).alias("__rows"))
+    offsets = sizes.select("__pid", F.coalesce(F.sum("__rows").over(prior), F.lit(0)).alias("__before"))
     local = F.col("__mid") - F.shiftleft(F.col("__pid").cast("long"), 33)
-    return tagged.withColumn(alias, (offset + local + 1).cast("int")).drop("__pid", "__mid")
+    numbered = tagged.join(offsets, "__pid").withColumn(alias, F.col("__before") + local + 1)
+    return numbered.select(*df.columns, alias)
 
 
 def sort_rows(df: DataFrame, by: str, tie_break: str, rank_alias: str = "rank", ascending: bool = False) -> DataFrame:
