@@ -2,10 +2,14 @@
 
 from __future__ import annotations
 
+import os
+from pathlib import Path
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from . import chat, exact_dedup, html_text, sharding
+from ..session import fresh_path
+from . import chat, exact_dedup, html_text, packing, sharding, token_counts, warc
 from .tables import read_text_table
 
 
@@ -35,3 +39,37 @@ def exact_copies(spark: SparkSession, folder: str) -> DataFrame:
 def page_texts(spark: SparkSession, folder: str) -> DataFrame:
     """Main text of every web page."""
     return html_text.extract_main_text(read_text_table(spark, folder, "pages")).select("page_id", "url", "text", "n_chars")
+
+
+def vocabulary(name: str, folder: str | None = None) -> bytes:
+    """A tokenizer's file, from ``folder`` or the one that TOKENIZER_DIR names; tasks get its content, not its path."""
+    return Path(folder or os.environ["TOKENIZER_DIR"], name).read_bytes()
+
+
+def packed_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """All documents as tokens in sequences of up to 4096, with a checksum of each piece's ids."""
+    pieces = packing.pack_documents(
+        read_text_table(spark, folder, "documents"), vocabulary("word_bpe_49k.json").decode(), end_id=2, window=4096
+    )
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+def section_tokens(spark: SparkSession, folder: str) -> DataFrame:
+    """Tokens of every document, counted for each of its lines."""
+    return token_counts.count_tokens_by_section(read_text_table(spark, folder, "documents"), vocabulary("byte_bpe_50k.tiktoken"))
+
+
+def page_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """Every web page written to archives, these normalised to one gzip member a record, and read back."""
+    base = fresh_path(spark, "archives")
+    warc.write_streams(warc.page_records(read_text_table(spark, folder, "pages")), f"{base}/streams")
+    warc.normalise(spark, f"{base}/streams", f"{base}/members")
+    index = warc.write_index(spark, f"{base}/members", f"{base}/index")
+    page = lambda c: F.regexp_extract(c, r":(-?\d+)>$", 1)
+    number = lambda c: F.when(page(c) != "", page(c)).cast("long")
+    return index.select(
+        number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+        number("refers_to").alias("refers_to"), "file", "offset", "length",
+    )
