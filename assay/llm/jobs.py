@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
-from . import chat, exact_dedup, html_text, packing, sharding, token_counts, warc
+from . import chat, exact_dedup, html_text, ngram_join, packing, sharding, token_counts, warc
 from .tables import read_text_table
 
 
@@ -73,3 +73,9 @@ def page_archives(spark: SparkSession, folder: str) -> DataFrame:
         number("record_id").alias("page_id"), "payload_bytes", "payload_digest", "record_type",
         number("refers_to").alias("refers_to"), "file", "offset", "length",
     )
+
+
+def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of near-duplicates that every document belongs to."""
+    groups = ngram_join.similar_groups(read_text_table(spark, folder, "documents"), percent=75, width=5)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
