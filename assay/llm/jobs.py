@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
-from . import chat, exact_dedup, html_text, ngram_join, packing, sharding, token_counts, warc
+from . import chat, exact_dedup, html_text, ngram_join, packing, quality, sharding, token_counts, warc
 from .tables import read_text_table
 
 
@@ -79,3 +79,9 @@ def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The group of near-duplicates that every document belongs to."""
     groups = ngram_join.similar_groups(read_text_table(spark, folder, "documents"), percent=75, width=5)
     return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def good_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents drawn by how much more likely they are as good text than as any text."""
+    docs, labels = (read_text_table(spark, folder, name) for name in ("documents", "labels"))
+    return quality.select_good(docs, labels, seed=23).select("doc_id", "log_weight", "key")

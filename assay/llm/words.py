@@ -19,6 +19,8 @@ _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 _SPACE = np.zeros(256, bool)
 _SPACE[[0x20, *range(0x09, 0x0E)]] = True
+ALNUM = np.array([chr(b).isalnum() and b < 128 for b in range(256)])
+PUNCTUATION = np.array([0x21 <= b < 0x7F and not chr(b).isalnum() for b in range(256)])
 
 
 def _letter_codes() -> np.ndarray:
@@ -68,8 +70,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]] if len(bounds) else data[:0], bounds - bounds[0] if len(bounds) else np.zeros(1, np.int64)
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of the words of all texts in order, and each text's bounds in them."""
+def word_spans(texts: pa.Array, part: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The texts' bytes, where each word starts and stops in them, and each text's bounds in the words.
+
+    ``part`` also parts words before ASCII punctuation that follows an ASCII letter or digit.
+    """
     data, bounds = text_bytes(texts)
     n = len(data)
     word = ~_SPACE[data]
@@ -77,9 +82,16 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     begins[1:] &= ~word[:-1]
     ends[:-1] &= ~word[1:]
     cuts = bounds[(bounds > 0) & (bounds < n)]
+    if part:
+        cuts = np.append(cuts, np.flatnonzero(ALNUM[data[:-1]] & PUNCTUATION[data[1:]]) + 1)
     begins[cuts] = word[cuts]
     ends[cuts - 1] = word[cuts - 1]
-    starts, stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
+    starts = np.flatnonzero(begins)
+    return data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, bounds).astype(np.int64)
+
+
+def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
+    """A hash of the bytes from each start to its stop; spans are in order and apart."""
     out = np.empty(len(starts), np.uint64)
     at = 0
     while at < len(starts):
@@ -92,7 +104,13 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         a, b = starts[at:upto] - origin, stops[at:upto] - origin
         out[at:upto] = mix((sums[b] - sums[a]) * down[a])
         at = upto
-    return out, np.searchsorted(starts, bounds).astype(np.int64)
+    return out
+
+
+def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of the words of all texts in order, and each text's bounds in them."""
+    data, starts, stops, bounds = word_spans(texts)
+    return hash_spans(data, starts, stops), bounds
 
 
 def shingle_sets(texts: pa.Array, width: int = 5) -> Iterator[np.ndarray]:
