@@ -2,89 +2,113 @@
 
 from __future__ import annotations
 
-import re
+import os
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
+from .words import hash_spans, word_spans
+
 #: Cost, in tokens of padding, of a cut inside a document: after a sentence, or elsewhere.
 SENTENCE_CUT, WORD_CUT = 32, 128
 #: Stretches without a sentence end may be cut at every so many tokens.
 WORD_CUT_EVERY = 64
 #: Windows planned together; the last ones are planned again with what follows.
 PLANNED_WINDOWS, REPLANNED_WINDOWS = 64, 2
-#: Words whose ids are remembered, and bytes of a text that are encoded together.
-REMEMBERED_WORDS, TEXT_STEP = 1_000_000, 1 << 20
+#: Words whose ids are remembered, and documents that are encoded together.
+REMEMBERED_WORDS, DOCUMENTS = 2_000_000, 500
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
-_SPACE = re.compile(rb"[\x20\x09-\x0D]")
-_SENTENCE_ENDS = (b".", b"!", b"?", "…".encode(), "。".encode())
+_SENTENCE_ENDS = b".!?\"')"
 
 
 class WordEncoder:
-    """Token ids of a text, for a tokenizer that never joins what white space parts.
+    """Token ids of texts, for a tokenizer that lower-cases and never joins what white space parts,
+    nor a letter or digit with punctuation behind it.
 
-    Each distinct word is encoded once and its ids are kept in one flat array.
+    Each distinct part is encoded once; its ids lie in one flat array, found by the part's hash.
     """
 
     def __init__(self, tokenizer_json: str) -> None:
         from tokenizers import Tokenizer
 
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # tasks run side by side already
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.specials = [t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.ends_word = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        suffix = getattr(self.tokenizer.model, "end_of_word_suffix", None)
+        if suffix:
+            self.ends_word[[i for t, i in self.tokenizer.get_vocab().items() if t.endswith(suffix)]] = True
         self.forget()
 
     def forget(self) -> None:
-        self.number: dict[bytes, int] = {}
+        self.known = np.zeros(0, np.uint64)  # rising
         self.ids = np.zeros(0, np.uint32)
-        self.starts = np.zeros(0, np.int64)
-        self.counts = np.zeros(0, np.int64)
-        self.closes = np.zeros(0, bool)
-
-    def _learn(self, words: list[bytes]) -> None:
-        encoded = [e.ids for e in self.tokenizer.encode_batch([w.decode() for w in words], add_special_tokens=False)]
-        self.number.update(zip(words, range(len(self.number), len(self.number) + len(words))))
-        counts = np.fromiter(map(len, encoded), np.int64, len(encoded))
-        self.starts = np.append(self.starts, len(self.ids) + np.cumsum(counts) - counts)
-        self.counts = np.append(self.counts, counts)
-        self.closes = np.append(self.closes, [w.endswith(_SENTENCE_ENDS) for w in words])
-        self.ids = np.append(self.ids, np.fromiter((i for e in encoded for i in e), np.uint32, int(counts.sum())))
-
-    def encode(self, texts: list[bytes]) -> list[tuple[np.ndarray, np.ndarray]]:
+        self.starts, self.counts, self.closes = np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, bool)
+
+    def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Ids of all words, and where in them each word starts and how many it has.
+
+        Words of letters only are encoded as one text, in which the ids that end a word part them again;
+        that takes half the time.
+        """
+        letters = np.fromiter(map(str.isalpha, words), bool, len(words))
+        joined = " ".join(w for w, only in zip(words, letters) if only)
+        ids = np.array(self.tokenizer.encode_batch_fast([joined], add_special_tokens=False)[0].ids, np.uint32)
+        ends = np.flatnonzero(self.ends_word[ids]) + 1
+        if len(ends) != np.count_nonzero(letters):  # the tokenizer does not mark word ends
+            letters[:] = False
+            ids, ends = ids[:0], ends[:0]
+        rest = [w for w, only in zip(words, letters) if not only]
+        encoded = [e.ids for e in self.tokenizer.encode_batch_fast(rest, add_special_tokens=False)]
+        counts = np.zeros(len(words), np.int64)
+        counts[letters] = np.diff(ends, prepend=0)
+        counts[~letters] = np.fromiter(map(len, encoded), np.int64, len(encoded))
+        order = np.argsort(~letters, kind="stable")  # as the ids lie
+        starts = np.zeros(len(words), np.int64)
+        starts[order] = np.cumsum(counts[order]) - counts[order]
+        return np.append(ids, np.fromiter(chain.from_iterable(encoded), np.uint32)), starts, counts
+
+    def _learn(self, hashes: np.ndarray, words: list[bytes]) -> None:
+        ids, starts, counts = self._encode_words([w.decode() for w in words])
+        at = np.searchsorted(self.known, hashes)
+        self.known = np.insert(self.known, at, hashes)
+        self.starts = np.insert(self.starts, at, len(self.ids) + starts)
+        self.counts = np.insert(self.counts, at, counts)
+        self.closes = np.insert(self.closes, at, [not w.strip(_SENTENCE_ENDS) for w in words])
+        self.ids = np.append(self.ids, ids)
+
+    def encode(self, texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         """For each text, its ids and the counts of ids up to the end of each sentence."""
-        split = [t.split() for t in texts]
-        new = set().union(*split).difference(self.number)
-        if len(new) + len(self.number) > REMEMBERED_WORDS:
+        data, starts, stops, bounds = word_spans(texts, part=True)
+        distinct, first, at = np.unique(hash_spans(data, starts, stops), return_index=True, return_inverse=True)
+        new = ~np.isin(distinct, self.known, assume_unique=True)
+        if len(self.known) + np.count_nonzero(new) > REMEMBERED_WORDS:
             self.forget()
-            new = set().union(*split)
-        if new:
-            self._learn(sorted(new))
-        out = []
-        for words in split:
-            at = np.fromiter(map(self.number.__getitem__, words), np.int64, len(words))
-            counts = self.counts[at]
-            ends = np.cumsum(counts)
-            total = int(ends[-1]) if len(ends) else 0
-            places = np.arange(total) + np.repeat(self.starts[at] - ends + counts, counts)
-            out.append((self.ids[places], ends[self.closes[at]]))
-        return out
-
-    def encode_long(self, text: bytes) -> tuple[np.ndarray, np.ndarray]:
-        """Like ``encode``, for one text of any length, a step at a time."""
-        ids, ends, at, n = [], [], 0, 0
-        while at < len(text):
-            cut = _SPACE.search(text, at + TEXT_STEP)
-            upto = cut.end() if cut else len(text)
-            some, closes = self.encode([text[at:upto]])[0]
-            ids.append(some)
-            ends.append(closes + n)
-            at, n = upto, n + len(some)
-        return np.concatenate(ids), np.concatenate(ends)
+            new[:] = True
+        if new.any():
+            self._learn(distinct[new], [data[starts[i] : stops[i]].tobytes() for i in first[new]])
+        at = np.searchsorted(self.known, distinct)[at]
+        counts = self.counts[at]
+        ends = np.append(0, np.cumsum(counts))
+        ids = self.ids[np.arange(ends[-1]) + np.repeat(self.starts[at] - ends[:-1], counts)]
+        closes = self.closes[at]
+        for i, (a, b) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+            own = ids[ends[a] : ends[b]], ends[a + 1 : b + 1][closes[a:b]] - ends[a]
+            yield self._with_specials(texts[i].as_py(), own)
+
+    def _with_specials(self, text: str | None, own: tuple[np.ndarray, np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        """A text that spells out a special token, in any case, is encoded as a whole."""
+        if text and "<" in text and any(s in text.encode().lower() for s in self.specials):
+            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, np.uint32), own[1][:0]
+        return own
 
 
 @lru_cache(maxsize=2)
@@ -214,15 +238,12 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: in
             )
 
         for some in batches:
-            for at in range(0, some.num_rows, 64):
-                few = some.slice(at, 64)
-                texts = [(t or "").encode() for t in few.column(1).to_pylist()]
-                short = iter(encoder.encode([t for t in texts if len(t) <= TEXT_STEP]))
-                for doc_id, text in zip(few.column(0).to_pylist(), texts):
-                    ids, ends = next(short) if len(text) <= TEXT_STEP else encoder.encode_long(text)
+            for at in range(0, some.num_rows, DOCUMENTS):
+                few = some.slice(at, DOCUMENTS)
+                for doc_id, (ids, ends) in zip(few.column(0).to_pylist(), encoder.encode(few.column(1))):
                     rows += packer.add(doc_id, np.append(ids, end), ends)
-                if len(rows) > 2000:
-                    yield batch()
+                    if len(rows) > 2000:
+                        yield batch()
         rows += packer.finish()
         if rows:
             yield batch()

@@ -4,6 +4,7 @@ import os
 from pathlib import Path
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from assay.llm.packing import Packer, choose_cuts, pack_documents, possible_cuts, word_encoder
@@ -83,9 +84,13 @@ def test_long_stretches_can_be_cut_anywhere():
     assert possible_cuts(1, np.array([], int))[0].tolist() == [1]
 
 
-def test_long_texts_encode_like_short_ones(vocabulary):
-    encoder = word_encoder(vocabulary)
-    text = ("Some words here. " * 200_000).encode()
-    ids, ends = encoder.encode_long(text)
-    again, same = encoder.encode([text])[0]
-    assert (ids == again).all() and (ends == same).all()
+def test_parts_encode_like_whole_texts(vocabulary):
+    from tokenizers import Tokenizer
+
+    plain, encoder = Tokenizer.from_str(vocabulary), word_encoder(vocabulary)
+    random = np.random.default_rng(7)
+    letters = list("aZ9é.,'<|>!-_*\u0301\u00a0ß½𝟙 \n\x1c") + ["'s", "'LL", "<|endoftext|>", "<|ENDOFTEXT|>", "the", "\u2028"]
+    texts = ["".join(random.choice(letters, 30)) for _ in range(3000)]
+    for text, (ids, ends) in zip(texts, encoder.encode(pa.array(texts))):
+        assert ids.tolist() == plain.encode(text, add_special_tokens=False).ids, repr(text)
+        assert (ends <= len(ids)).all()
