@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
-from . import chat, exact_dedup, html_text, ngram_join, packing, quality, sharding, token_counts, warc
+from . import chat, decontaminate, exact_dedup, html_text, ngram_join, packing, quality, sharding, token_counts, warc
 from .tables import read_text_table
 
 
@@ -85,3 +85,9 @@ def good_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Documents drawn by how much more likely they are as good text than as any text."""
     docs, labels = (read_text_table(spark, folder, name) for name in ("documents", "labels"))
     return quality.select_good(docs, labels, seed=23).select("doc_id", "log_weight", "key")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents that hold a benchmark item, copied or paraphrased, with the item."""
+    docs, items = (read_text_table(spark, folder, name) for name in ("documents", "benchmark"))
+    return decontaminate.find_leaks(docs, items).drop("row")
