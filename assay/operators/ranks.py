@@ -2,10 +2,11 @@
 
 Ranks are computed on value counts, not rows: the table is first reduced to
 one row per (group, distinct value) with a partial aggregate, so a value that
-repeats a great many times costs one record.  Distinct values are then cut
-into ordered range buckets (edges from an approximate quantile sketch), the
-bucket totals are prefix-summed over a small table, and a window sorts only
-the values inside one bucket.  No step sorts a whole column in one task.
+repeats a great many times costs one record.  The counts are range-partitioned
+by group and value, each partition sums its own counts in order, and the
+partitions' totals are prefix-summed over a small table.  A group of any size
+is spread over as many partitions as it fills, and the plan is the same for
+every size.
 
 Quantiles follow the linear rule: for n sorted values x_0..x_(n-1) the
 quantile at q is x_floor(h) + (h - floor h)(x_ceil(h) - x_floor(h)) with
@@ -16,15 +17,14 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from ..session import shared_dir
-
-# Distinct values sorted together in one window partition, at most.
-ROWS_PER_BUCKET = 2_000_000
+from ..session import fresh_path
 
 
 def _values(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
@@ -32,94 +32,48 @@ def _values(df: DataFrame, column: str, by: Sequence[str]) -> DataFrame:
     return df.select(*by, v.alias("__v")).where(F.col("__v").isNotNull() & ~F.isnan("__v"))
 
 
-def value_ranks(
-    df: DataFrame,
-    column: str,
-    by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_group_rows: int | None = None,
-) -> DataFrame:
+def value_ranks(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """One row per (group, distinct non-null value): ``value``, ``cnt`` rows holding it,
-    ``before`` rows of its group with a smaller value, and ``n`` rows in its group.
-
-    ``max_group_rows``, when the caller knows a bound on any group's rows (such
-    as the table's row count), saves the pass that measures it.
-    """
+    ``before`` rows of its group with a smaller value, and ``n`` rows in its group."""
     by = list(by)
-    vals = _values(df, column, by)
-    counts = vals.groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("cnt"))
-    # Rows per group bound its distinct values from above; counting them is a
-    # partial aggregate with no shuffle of values.
-    if max_group_rows is not None:
-        widest = max_group_rows
-    else:
-        widest = (vals.groupBy(*by).count().agg(F.max("count")) if by else vals.agg(F.count(F.lit(1)))).first()[0] or 0
-    n_edges = max(0, math.ceil(widest / rows_per_bucket) - 1)
-    if n_edges == 0:
-        # Each group's distinct values fit one window partition.
-        group = Window.partitionBy(*by)
-        prior = group.orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-        ranked = counts.select(
-            *by,
-            F.col("__v").alias("value"),
-            "cnt",
-            F.coalesce(F.sum("cnt").over(prior), F.lit(0)).cast("bigint").alias("before"),
-            F.sum("cnt").over(group).cast("bigint").alias("n"),
-        )
-        return ranked
-    levels = [(i + 1) / (n_edges + 1) for i in range(n_edges)]
-    accuracy = max(10000, 20 * (n_edges + 1))
-    edges = counts.groupBy(*by).agg(F.percentile_approx("__v", levels, accuracy).alias("__edges"))
-    # A sketch's edges may differ between evaluations (merge order); fix them once
-    # so the bucket totals and the within-bucket ranks use the same edges.
-    shared_dir(df.sparkSession)
-    edges = edges.checkpoint(eager=True)
-    bucketed = counts.join(edges, by, "inner") if by else counts.join(F.broadcast(edges), how="inner")
-    bucketed = bucketed.withColumn("__b", F.size(F.filter("__edges", lambda e: e <= F.col("__v")))).drop("__edges")
-    # Bucket totals form a small table (groups x buckets); prefix sums run over it.
-    totals = bucketed.groupBy(*by, "__b").agg(F.sum("cnt").alias("__bt"))
-    prior_b = Window.partitionBy(*by).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    spark = df.sparkSession
+    counts = _values(df, column, by).groupBy(*by, "__v").agg(F.count(F.lit(1)).alias("cnt"))
+    # Range bounds come from a sample: writing the partitions once fixes them for both branches below.
+    path = fresh_path(spark, "value-ranks")
+    counts.repartitionByRange(*by, "__v").withColumn("__part", F.spark_partition_id()).write.parquet(path)
+    counts = spark.read.parquet(path)
+    earlier = Window.partitionBy(*by).orderBy("__part").rowsBetween(Window.unboundedPreceding, -1)
+    totals = counts.groupBy(*by, "__part").agg(F.sum("cnt").alias("__rows"))
     totals = totals.select(
-        *by,
-        "__b",
-        F.coalesce(F.sum("__bt").over(prior_b), F.lit(0)).alias("__bbefore"),
-        F.sum("__bt").over(Window.partitionBy(*by)).alias("__n"),
+        *[F.col(c).alias(f"__by_{i}") for i, c in enumerate(by)],
+        F.col("__part").alias("__in"),
+        F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__earlier"),
+        F.sum("__rows").over(Window.partitionBy(*by)).alias("n"),
     )
-    inside = Window.partitionBy(*by, "__b").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = bucketed.withColumn("__inb", F.coalesce(F.sum("cnt").over(inside), F.lit(0)))
-    ranked = ranked.join(totals, [*by, "__b"], "inner")
-    return ranked.select(
-        *by,
-        F.col("__v").alias("value"),
-        F.col("cnt"),
-        (F.col("__bbefore") + F.col("__inb")).cast("bigint").alias("before"),
-        F.col("__n").cast("bigint").alias("n"),
+    smaller = Window.partitionBy(*by, "__part").orderBy("__v").rowsBetween(Window.unboundedPreceding, -1)
+    counts = counts.withColumn("__smaller", F.coalesce(F.sum("cnt").over(smaller), F.lit(0)))
+    same = reduce(and_, [F.col(c).eqNullSafe(F.col(f"__by_{i}")) for i, c in enumerate(by)], F.col("__part") == F.col("__in"))
+    return counts.join(totals, same).select(
+        *by, F.col("__v").alias("value"), "cnt", (F.col("__earlier") + F.col("__smaller")).alias("before"), "n"
     )
 
 
-def average_ranks(df: DataFrame, column: str, by: Sequence[str] = (), rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def average_ranks(df: DataFrame, column: str, by: Sequence[str] = ()) -> DataFrame:
     """Per distinct value: ``value`` and its average 1-based rank, ties sharing the mean rank
     (10, 20, 20, 30 rank 1, 2.5, 2.5, 4)."""
-    r = value_ranks(df, column, by, rows_per_bucket)
+    r = value_ranks(df, column, by)
     return r.select(*by, "value", (F.col("before") + (F.col("cnt") + 1) / 2.0).alias("avg_rank"))
 
 
-def exact_quantiles(
-    df: DataFrame,
-    column: str,
-    probs: Sequence[float],
-    by: Sequence[str] = (),
-    rows_per_bucket: int = ROWS_PER_BUCKET,
-    max_group_rows: int | None = None,
-) -> DataFrame:
+def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float], by: Sequence[str] = ()) -> DataFrame:
     """Exact, linearly interpolated quantiles of non-null, non-NaN ``column``.
 
     One row per (group, q): ``q`` and ``value``.  Groups with no values are
-    absent; without grouping, an input with no values gives null values.  Each distinct value knows the ranks it covers, so the two order
-    statistics around every level are picked by one grouped aggregate.
+    absent; without grouping, an input with no values gives null values.  Each distinct value knows the
+    ranks it covers, so the two order statistics around every level are picked by one grouped aggregate.
     """
     by = list(by)
-    ranked = value_ranks(df, column, by, rows_per_bucket, max_group_rows)
+    ranked = value_ranks(df, column, by)
     picks = [F.first("n").alias("__n")]
     for i, q in enumerate(probs):
         h = (F.col("n") - 1).cast("double") * F.lit(float(q))
@@ -136,9 +90,9 @@ def exact_quantiles(
     return agg.select(*by, F.inline(F.array(*entries)))
 
 
-def quantile_row(df: DataFrame, column: str, probs: Sequence[float], rows_per_bucket: int = ROWS_PER_BUCKET) -> dict:
+def quantile_row(df: DataFrame, column: str, probs: Sequence[float]) -> dict:
     """Exact quantiles of an ungrouped column as a small {q: value} dict (bounded by ``probs``)."""
-    rows = exact_quantiles(df, column, probs, (), rows_per_bucket).collect()
+    rows = exact_quantiles(df, column, probs).collect()
     got = {float(r["q"]): r["value"] for r in rows}
     return {float(q): got.get(float(q)) for q in probs}
 

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.pvalues import f_upper_p, t_quantile, t_two_sided_p
-from .ranks import ROWS_PER_BUCKET, average_ranks
+from .ranks import average_ranks
 
 
 def _ok(c: str) -> Column:
@@ -85,7 +85,7 @@ def pearson_screen(df: DataFrame, target: str, features: Sequence[str], alpha: f
     return long.withColumn("rank", F.row_number().over(w)).drop("__m").orderBy("rank")
 
 
-def spearman_test(df: DataFrame, x: str, y: str, rows_per_bucket: int = ROWS_PER_BUCKET) -> DataFrame:
+def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: x, y, m, rho (Pearson correlation of average ranks) and its two-sided p.
 
     Ranks come from the distributed value-count ranking; each row then picks
@@ -94,8 +94,8 @@ def spearman_test(df: DataFrame, x: str, y: str, rows_per_bucket: int = ROWS_PER
     pairs = df.select(F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).where(
         _ok("__x") & _ok("__y")
     )
-    rx = average_ranks(pairs, "__x", rows_per_bucket=rows_per_bucket).select(F.col("value").alias("__x"), F.col("avg_rank").alias("__rx"))
-    ry = average_ranks(pairs, "__y", rows_per_bucket=rows_per_bucket).select(F.col("value").alias("__y"), F.col("avg_rank").alias("__ry"))
+    rx = average_ranks(pairs, "__x").select(F.col("value").alias("__x"), F.col("avg_rank").alias("__rx"))
+    ry = average_ranks(pairs, "__y").select(F.col("value").alias("__y"), F.col("avg_rank").alias("__ry"))
     ranked = pairs.join(rx, "__x", "inner").join(ry, "__y", "inner")
     row = ranked.agg(*_pair_moments("__rx", "__ry", "s"))
     rho = F.when(F.col("s_m") >= 3, _r_from("s"))

@@ -94,22 +94,21 @@ def test_quantiles_match_the_linear_rule(spark):
     assert q[0.05] == pytest.approx(1.15) and q[0.25] == pytest.approx(1.75) and q[0.95] == pytest.approx(8.25)
 
 
-def test_bucketed_ranks_and_quantiles_equal_numpy(spark):
+def test_ranks_and_quantiles_equal_numpy_over_many_partitions(spark, many_partitions):
     rng = np.random.default_rng(3)
     vals = np.round(rng.normal(size=3000), 2)  # many ties
     groups = rng.integers(0, 3, size=3000)
     df = spark.createDataFrame([(int(g), float(v)) for g, v in zip(groups, vals)], "g long, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.9, 1.0]
-    for rows_per_bucket in (7, 10_000):
-        got = {(r.g, r.q): r.value for r in exact_quantiles(df, "v", probs, by=["g"], rows_per_bucket=rows_per_bucket).collect()}
-        for g in range(3):
-            want = np.quantile(vals[groups == g], probs)
-            for q, w in zip(probs, want):
-                assert got[(g, q)] == pytest.approx(w, abs=1e-12)
-        ranks = {r.value: r.before for r in value_ranks(df.where("g = 0"), "v", rows_per_bucket=rows_per_bucket).collect()}
-        sub = vals[groups == 0]
-        for v, before in ranks.items():
-            assert before == int((sub < v).sum())
+    got = {(r.g, r.q): r.value for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
+    for g in range(3):
+        want = np.quantile(vals[groups == g], probs)
+        for q, w in zip(probs, want):
+            assert got[(g, q)] == pytest.approx(w, abs=1e-12)
+    ranks = {r.value: r.before for r in value_ranks(df.where("g = 0"), "v").collect()}
+    sub = vals[groups == 0]
+    for v, before in ranks.items():
+        assert before == int((sub < v).sum())
 
 
 def test_average_ranks(spark):

@@ -18,12 +18,12 @@ SETTINGS = settings(max_examples=12, deadline=None, suppress_health_check=[Healt
 
 
 @SETTINGS
-@given(values, st.integers(1, 5))
-def test_quantiles_equal_numpy_for_any_bucketing(spark, xs, rows_per_bucket):
+@given(values)
+def test_quantiles_equal_numpy(spark, many_partitions, xs):
     df = spark.createDataFrame([(x,) for x in xs], "x double")
     present = np.array([x for x in xs if x is not None])
     probs = [0.0, 0.05, 0.25, 0.5, 0.95, 1.0]
-    got = {r.q: r.value for r in exact_quantiles(df, "x", probs, rows_per_bucket=rows_per_bucket).collect()}
+    got = {r.q: r.value for r in exact_quantiles(df, "x", probs).collect()}
     if len(present) == 0:
         assert all(v is None for v in got.values())
         return
@@ -32,7 +32,7 @@ def test_quantiles_equal_numpy_for_any_bucketing(spark, xs, rows_per_bucket):
         s = np.sort(present)
         want = s[math.floor(h)] + (h - math.floor(h)) * (s[math.ceil(h)] - s[math.floor(h)])
         assert math.isclose(got[q], want, rel_tol=1e-12, abs_tol=1e-9)
-    ranks = {r.value: (r.before, r.cnt, r.n) for r in value_ranks(df, "x", rows_per_bucket=rows_per_bucket).collect()}
+    ranks = {r.value: (r.before, r.cnt, r.n) for r in value_ranks(df, "x").collect()}
     for v, (before, cnt, n) in ranks.items():
         assert before == int((present < v).sum()) and cnt == int((present == v).sum()) and n == len(present)
 

@@ -44,10 +44,10 @@ def test_dedupe_and_quantiles_under_a_hot_value(spark, skewed):
     pdf, df = skewed
     ded = rel.dedupe_keep_min(df.select("parcelid", "logerror"), "parcelid").count()
     assert ded == pdf["logerror"].nunique()
-    qs = {r.q: r.value for r in exact_quantiles(df, "logerror", [0.1, 0.5, 0.9], rows_per_bucket=50).collect()}
+    qs = {r.q: r.value for r in exact_quantiles(df, "logerror", [0.1, 0.5, 0.9]).collect()}
     for q, v in zip([0.1, 0.5, 0.9], np.quantile(pdf["logerror"], [0.1, 0.5, 0.9])):
         assert qs[q] == pytest.approx(v, abs=1e-12)
-    s = spearman_test(df.withColumn("d", F.datediff("transactiondate", F.lit("2016-01-01"))), "logerror", "d", rows_per_bucket=50).first()
+    s = spearman_test(df.withColumn("d", F.datediff("transactiondate", F.lit("2016-01-01"))), "logerror", "d").first()
     ranks = pdf[["logerror"]].assign(d=(pd.to_datetime(pdf["transactiondate"]) - pd.Timestamp("2016-01-01")).dt.days)
     assert s.rho == pytest.approx(ranks.rank().corr().iloc[0, 1], abs=1e-10)
 
