@@ -76,20 +76,27 @@ def _lloyd_pass(data: DataFrame, features: Sequence[str], centers: list[list[flo
     return a, {r["c"]: r for r in rows}
 
 
-def kmeans_fit(
-    df: DataFrame,
-    features: Sequence[str],
-    k: int,
-    seed: int = 42,
-    max_iter: int = 300,
-    init_iter: int = 1000,
-    persist: bool = True,
-) -> KMeansFit:
+def _distinct_points(data: DataFrame, k: int) -> list[list[float]]:
+    """The distinct rows in order, or more than ``k`` of them; usually a look at a few rows tells."""
+    few = {tuple(r) for r in data.limit(100 * k).collect()}
+    if len(few) <= k:
+        few = {tuple(r) for r in data.distinct().limit(k + 1).collect()}
+    return sorted(map(list, few))
+
+
+def _start(data: DataFrame, features: Sequence[str], k: int, seed: int, tol: float):
+    vec = VectorAssembler(inputCols=list(features), outputCol="__f").transform(data)
+    return KMeans(k=k, seed=seed, maxIter=100, tol=tol, featuresCol="__f", initMode="k-means||").fit(vec)
+
+
+def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, persist: bool = True) -> KMeansFit:
     """Fit k-means on the rows of ``df`` with every feature present.
 
     Returns centroids numbered in ascending order of their features, with each
-    cluster's size and within-cluster sum of squares.  An emptied cluster is
-    restarted at the row farthest from its centre.  With ``persist`` the
+    cluster's size and within-cluster sum of squares.  Passes go on until the
+    centroids are the means of their rows.  An emptied cluster is restarted at
+    the row farthest from its centre, so no cluster is empty; with no more than
+    ``k`` distinct rows, each of these is a cluster.  With ``persist`` the
     feature rows are kept in executor memory (spilling to disk) for the
     iterations; pass False when the caller has persisted ``df`` already.
     """
@@ -98,45 +105,27 @@ def kmeans_fit(
     if persist:
         data = data.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        if k == 1:
-            stats = data.agg(F.count(F.lit(1)).alias("n"), *[F.avg(f).alias(f"m{i}") for i, f in enumerate(features)],
-                             *[F.var_pop(f).alias(f"v{i}") for i, f in enumerate(features)]).first()
-            n = stats["n"]
-            center = [stats[f"m{i}"] for i in range(len(features))]
-            w = float(n * sum(stats[f"v{i}"] or 0.0 for i in range(len(features)))) if n else 0.0
-            return KMeansFit(features, [center], [n], [w], 0)
-        vec = VectorAssembler(inputCols=features, outputCol="__f").transform(data)
-        # tol 0: MLlib stops only when no centre moves, i.e. at its own fixed point;
-        # the exact passes below then confirm it (or finish it) with exact distances.
-        model = KMeans(k=k, seed=seed, maxIter=init_iter, tol=0.0, featuresCol="__f", initMode="k-means||").fit(vec)
-        centers = sorted([float(v) for v in c] for c in model.clusterCenters())
+        centers = _distinct_points(data, k)
+        wanted = min(k, len(centers))
+        if len(centers) > k:
+            means = _start(data, features, k, seed, 1e-6).clusterCenters() if k > 1 else [data.agg(*[F.avg(f) for f in features]).first()]
+            centers = sorted([float(v) for v in c] for c in means)
         iterations = 0
-        while True:
+        while centers:
             a, stats = _lloyd_pass(data, features, centers)
-            missing = [j for j in range(k) if j not in stats]
-            if missing:
-                far = a.orderBy(F.col("__s.d2").desc()).limit(len(missing)).collect()
-                if not far:
-                    break
-                while len(centers) < k:
-                    centers.append(centers[-1])
-                for j, r in zip(missing, far):
-                    centers[j] = [float(r[f]) for f in features]
-                iterations += 1
-                if iterations >= max_iter:
-                    break
+            iterations += 1
+            found = [c for j, c in enumerate(centers) if j in stats]
+            if len(found) < wanted:
+                far = a.orderBy(F.col("__s.d2").desc()).first()
+                centers = sorted([*found, [float(far[f]) for f in features]])
                 continue
-            new = [[float(stats[j][f"m{i}"]) for i in range(len(features))] for j in range(k)]
+            new = [[float(stats[j][f"m{i}"]) for i in range(len(features))] for j in range(len(centers))]
             moved = max(abs(a_ - b_) / (1.0 + abs(b_)) for c0, c1 in zip(centers, new) for a_, b_ in zip(c0, c1))
-            iterations += 1
-            if moved <= 1e-12 or iterations >= max_iter:
+            if moved <= 1e-12:
                 break
             centers = sorted(new)
-        if centers != sorted(centers):
-            centers = sorted(centers)
-            _a, stats = _lloyd_pass(data, features, centers)
-        sizes = [int(stats[j]["n"]) if j in stats else 0 for j in range(len(centers))]
-        wcss = [float(stats[j]["w"]) if j in stats else 0.0 for j in range(len(centers))]
+        sizes = [int(stats[j]["n"]) for j in range(len(centers))]
+        wcss = [float(stats[j]["w"]) for j in range(len(centers))]
         return KMeansFit(features, centers, sizes, wcss, iterations)
     finally:
         if persist:
@@ -169,10 +158,23 @@ def kmeans_table(spark, fit: KMeansFit) -> DataFrame:
 
 def kmeans_elbow(df: DataFrame, features: Sequence[str], k_min: int = 1, k_max: int = 10, seed: int = 42) -> DataFrame:
     """WCSS for each k in k_min..k_max, with the drop to the next k (0 places) and the
-    percent drop (1 place); one row per k below k_max."""
-    ks = list(range(k_min, k_max + 1))
-    fits = kmeans_fits(df, [(features, k) for k in ks], seed)
-    wcss = {k: fit.total_wcss for k, fit in zip(ks, fits)}
+    percent drop (1 place); one row per k below k_max.
+
+    The table serves to pick k, so fits stop at a normal tolerance instead of a fixed point.
+    """
+    data = _complete(df, features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        spread = data.agg(F.count(F.lit(1)), *[F.var_pop(f) for f in features]).first()
+
+        def cost(k: int) -> float:
+            if k == 1 or not spread[0]:
+                return float(spread[0] * sum(v or 0.0 for v in spread[1:]))
+            return float(_start(data, features, k, seed, 1e-4).summary.trainingCost)
+
+        with ThreadPoolExecutor(max_workers=k_max - k_min + 1) as pool:
+            wcss = dict(zip(range(k_min, k_max + 1), pool.map(cost, range(k_min, k_max + 1))))
+    finally:
+        data.unpersist()
     rows = []
     for k in range(k_min, k_max):
         drop = wcss[k] - wcss[k + 1]

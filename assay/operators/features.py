@@ -81,23 +81,18 @@ def indicator_columns(df: DataFrame, column: str, levels: Sequence[str], drop_so
     return out.drop(column) if drop_source else out
 
 
-def distinct_levels(df: DataFrame, column: str, max_levels: int) -> list[str]:
+def distinct_levels(df: DataFrame, column: str) -> list[str]:
     """Distinct non-null values of ``column`` in ascending code-point order.
 
-    Raises when there are more than ``max_levels`` so an id-like column is
-    never turned into millions of columns.
+    The list is as long as the encoded table is wide, so its size is that of the wanted result.
     """
-    rows = df.where(F.col(column).isNotNull()).select(column).distinct().limit(max_levels + 1).collect()
-    if len(rows) > max_levels:
-        raise ValueError(f"column {column!r} has more than {max_levels} levels")
-    return sorted((r[0] for r in rows), key=lambda s: [ord(ch) for ch in s])
+    return sorted(r[0] for r in df.where(F.col(column).isNotNull()).select(column).distinct().collect())
 
 
 def one_hot(
     df: DataFrame,
     columns: Iterable[str] | None = None,
     drop_levels: Mapping[str, str] | None = None,
-    max_levels: int = 1000,
 ) -> DataFrame:
     """Encode string columns as ``<column>_<value>`` 0/1 int columns in code-point order.
 
@@ -110,6 +105,6 @@ def one_hot(
     drop_levels = dict(drop_levels or {})
     out = df
     for c in columns:
-        levels = [lv for lv in distinct_levels(df, c, max_levels) if lv != drop_levels.get(c)]
+        levels = [lv for lv in distinct_levels(df, c) if lv != drop_levels.get(c)]
         out = out.withColumns({f"{c}_{lv}": F.col(c).eqNullSafe(F.lit(lv)).cast("int") for lv in levels}).drop(c)
     return out

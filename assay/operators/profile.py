@@ -82,8 +82,7 @@ def describe_numeric(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
         F.min("value").alias("min"),
         F.max("value").alias("max"),
     )
-    # No column holds more values than the table has rows: a plain count bounds them.
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["name"], max_group_rows=df.count())
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=["name"])
     wide = qs.groupBy("name").agg(
         *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(a) for q, a in ((0.25, "q25"), (0.5, "q50"), (0.75, "q75"))]
     )
@@ -241,22 +240,23 @@ def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), nam
     by = list(by)
     long = unpivot_values(df, list(columns), by, name)
     long = long.where(F.col("value").isNotNull() & ~F.isnan("value"))
-    bound = df.count() if by else None
-    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=[*by, name], max_group_rows=bound)
+    qs = exact_quantiles(long, "value", [0.25, 0.5, 0.75], by=[*by, name])
     fences = qs.groupBy(*by, name).agg(
         *[F.max(F.when(F.col("q") == q, F.col("value"))).alias(a) for q, a in ((0.25, "q1"), (0.5, "median"), (0.75, "q3"))]
     )
     fences = fences.withColumn("__iqr", F.col("q3") - F.col("q1"))
     fences = fences.withColumns({"__lo": F.col("q1") - 1.5 * F.col("__iqr"), "__hi": F.col("q3") + 1.5 * F.col("__iqr")})
-    joined = long.join(fences if by else F.broadcast(fences), [*by, name], "inner")
+    # Rows with the same value are counted first, so a common group meets its fences as a few records.
+    counted = long.groupBy(*by, name, "value").agg(F.count(F.lit(1)).alias("__rows"))
+    joined = counted.join(fences, [*by, name], "inner")
     out = joined.groupBy(*by, name).agg(
-        F.count(F.lit(1)).alias("n"),
+        F.sum("__rows").alias("n"),
         F.first("q1").alias("q1"),
         F.first("median").alias("median"),
         F.first("q3").alias("q3"),
         F.min(F.when(F.col("value") >= F.col("__lo"), F.col("value"))).alias("whisker_low"),
         F.max(F.when(F.col("value") <= F.col("__hi"), F.col("value"))).alias("whisker_high"),
-        F.count(F.when((F.col("value") < F.col("__lo")) | (F.col("value") > F.col("__hi")), F.lit(1))).alias("n_outliers"),
+        F.sum(F.when((F.col("value") < F.col("__lo")) | (F.col("value") > F.col("__hi")), F.col("__rows")).otherwise(0)).alias("n_outliers"),
     )
     return out.select(*by, name, "n", "q1", "median", "q3", "whisker_low", "whisker_high", F.col("n_outliers").cast("bigint"))
 
@@ -279,16 +279,17 @@ def group_mean_ci(df: DataFrame, group: str, value: str, z: float = Z975) -> Dat
     )
 
 
-def scatter_grid(df: DataFrame, x: str, y: str, group: str, bins: int = 100) -> DataFrame:
-    """Where points fall: per (group, x_bin, y_bin) with rows, the count n.  Equal-width
+def scatter_grid(df: DataFrame, x: str, y: str, group: str | Sequence[str], bins: int = 100) -> DataFrame:
+    """Where points fall: per (group columns, x_bin, y_bin) with rows, the count n.  Equal-width
     bins 1..bins over each axis's range; rows missing either axis are left out."""
-    pts = df.select(group, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).where(
+    groups = [group] if isinstance(group, str) else list(group)
+    pts = df.select(*groups, F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).where(
         F.col("__x").isNotNull() & F.col("__y").isNotNull() & ~F.isnan("__x") & ~F.isnan("__y")
     )
     ext = pts.agg(F.min("__x"), F.max("__x"), F.min("__y"), F.max("__y")).first()
     xb = equal_width_bin(F.col("__x"), ext[0], ext[1], bins)
     yb = equal_width_bin(F.col("__y"), ext[2], ext[3], bins)
-    return pts.groupBy(F.col(group), xb.alias("x_bin"), yb.alias("y_bin")).agg(F.count(F.lit(1)).alias("n"))
+    return pts.groupBy(*groups, xb.alias("x_bin"), yb.alias("y_bin")).agg(F.count(F.lit(1)).alias("n"))
 
 
 def zero_value_audit(df: DataFrame, columns: Iterable[str], keys: Sequence[str]) -> DataFrame:

@@ -3,8 +3,8 @@
 A fit is one grouped aggregate of means and population covariances (Spark's
 numerically stable merge of running moments), so each segment's normal
 equations arrive at the driver as p x p numbers however many rows it has.
-The small systems are solved with NumPy; predictions join a broadcast
-coefficient table whose row count is the number of segments.
+The small systems are solved with NumPy; predictions join a coefficient
+table with one row per segment, which the planner broadcasts when it is small.
 """
 
 from __future__ import annotations
@@ -16,9 +16,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Segments whose coefficient table is broadcast for prediction, at most.
-BROADCAST_SEGMENTS = 100_000
-
 
 @dataclass
 class OLSFit:
@@ -113,8 +110,6 @@ def predict_ols(df: DataFrame, fit: OLSFit, alias: str = "yhat", by_type: str =
     rows = [(seg, b0, *beta) for seg, (_n, b0, beta) in fit.models.items()]
     ddl = ", ".join([f"__seg {by_type}", "__b0 double", *[f"__b{i + 1} double" for i in range(p)]])
     coefs = df.sparkSession.createDataFrame(rows, ddl)
-    if len(rows) <= BROADCAST_SEGMENTS:
-        coefs = F.broadcast(coefs)
     joined = df.join(coefs, df[fit.by] == coefs["__seg"], "left")
     expr = F.col("__b0")
     for i, f in enumerate(fit.features):
