@@ -1,117 +1,62 @@
 """Keep each parcel's latest sales up to date while sales arrive as a stream.
 
-The state per parcel is its latest date, the count of each error value
-recorded on that date and a version number.  A row with an older date
-changes nothing; one with the same date adds to the counts; a newer date
-replaces them.  Each change appends the parcel's whole current set, tagged
-with the new version, to a Parquet sink; readers keep the highest version
-per parcel.  The file sink and the state store both commit per micro-batch
-through the checkpoint, so a query stopped and restarted on the same
-checkpoint resumes with no lost or doubled rows.
-
-Before the shuffle to the stateful step, every batch is combined within
-its partition to (parcel, latest date in the batch, error, count), so a
-parcel with a great many sales sends one record per distinct error.
+A streaming aggregate counts the rows of each (parcel, date, error).  Every batch writes the counts it changed
+to a Parquet sink.  Counts only grow, so readers take the largest of each, then the parcel's latest date: a
+late row with an older date changes nothing, one with a newer date replaces the parcel's earlier rows.
+
+State and progress are committed with each batch in the checkpoint.  A query stopped and restarted on it may write
+its last batch again, which repeats counts that are already there and so changes nothing.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import uuid
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from ..operators.relational import latest_per_key
+from ..session import fresh_path
 from ..sources.schemas import VALUATIONS
 
-COMBINED = "parcelid long, day int, logerror double, n long"
-STATE = "day int, version long, errors array<double>, counts array<long>"
-EMITTED = "parcelid long, day int, logerror double, n long, version long"
-
-
-def _combine(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        latest = pdf.groupby("parcelid")["day"].transform("max")
-        top = pdf[pdf["day"] == latest]
-        out = top.groupby(["parcelid", "day", "logerror"], sort=False).size().reset_index(name="n")
-        yield out.astype({"parcelid": "int64", "day": "int32", "logerror": "float64", "n": "int64"})
-
-
-def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    if state.exists:
-        day, version, errors, counts = state.get
-        current = dict(zip(errors, counts))
-    else:
-        day, version, current = None, 0, {}
-    changed = False
-    for pdf in batches:
-        days = pdf["day"].to_numpy()
-        if len(days) == 0:
-            continue
-        top = int(days.max())
-        if day is not None and top < day:
-            continue
-        if day is None or top > day:
-            day, current = top, {}
-        keep = days == day
-        for err, n in zip(pdf["logerror"].to_numpy()[keep].tolist(), pdf["n"].to_numpy()[keep].tolist()):
-            current[err] = current.get(err, 0) + n
-        changed = True
-    if not changed:
-        return
-    version += 1
-    errors = list(current)
-    counts = [current[e] for e in errors]
-    state.update((day, version, errors, counts))
-    size = len(errors)
-    yield pd.DataFrame(
-        {"parcelid": [key[0]] * size, "day": [day] * size, "logerror": errors, "n": counts, "version": [version] * size}
-    )
+SALE = ["parcelid", "logerror", "transactiondate"]
+COUNTED = "parcelid long, logerror double, transactiondate date, n long"
 
 
 def sales_stream(spark: SparkSession, folder: str, pattern: str = "valuations*.parquet", max_files: int | None = None) -> DataFrame:
-    """Sales read as a stream from the Parquet files in ``folder`` matching ``pattern``."""
-    reader = spark.readStream.schema(VALUATIONS).option("pathGlobFilter", pattern)
+    """Sales read as a stream from what matches ``pattern`` in ``folder``: Parquet files, or folders of them."""
+    reader = spark.readStream.schema(VALUATIONS)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(folder)
+    # A streamed path must hold a wildcard to stand for single files as well as folders.
+    wild = pattern if set(pattern) & set("*?[{") else f"{pattern[:-1]}[{pattern[-1]}]"
+    return reader.parquet(f"{folder.rstrip('/')}/{wild}")
 
 
 def start_latest_sales(stream: DataFrame, sink_path: str, checkpoint_path: str, available_now: bool = True) -> StreamingQuery:
     """Start the query maintaining latest sales from ``stream`` into ``sink_path``."""
-    dated = stream.where(F.col("transactiondate").isNotNull()).select(
-        "parcelid", F.unix_date("transactiondate").alias("day"), "logerror"
-    )
-    combined = dated.mapInPandas(_combine, COMBINED)
-    updates = combined.groupBy("parcelid").applyInPandasWithState(
-        _update, EMITTED, STATE, "append", GroupStateTimeout.NoTimeout
-    )
-    writer = updates.writeStream.format("parquet").option("path", sink_path).option("checkpointLocation", checkpoint_path)
+    counts = stream.where(F.col("transactiondate").isNotNull()).groupBy(*SALE).agg(F.count(F.lit(1)).alias("n"))
+
+    def save(batch: DataFrame, number: int) -> None:
+        batch.write.parquet(f"{sink_path}/batch={number}/try={uuid.uuid4().hex}")
+
+    writer = counts.writeStream.foreachBatch(save).option("checkpointLocation", checkpoint_path)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="10 seconds")
-    return writer.outputMode("append").start()
+    return writer.outputMode("update").start()
 
 
 def current_latest(spark: SparkSession, sink_path: str) -> DataFrame:
-    """The latest sales as of the last committed batch: for each parcel its highest
-    version's rows, each repeated by its count."""
-    emitted = spark.read.schema(EMITTED).parquet(sink_path)
-    newest = emitted.groupBy("parcelid").agg(F.max("version").alias("__v")).withColumnRenamed("parcelid", "__p")
-    rows = emitted.alias("__e")
-    kept = rows.join(newest, (F.col("__e.parcelid") == F.col("__p")) & (F.col("__e.version") == F.col("__v")), "inner")
-    kept = kept.select(F.col("__e.parcelid").alias("parcelid"), "day", "logerror", "n")
-    rows = kept.select("parcelid", "logerror", "day", F.explode(F.sequence(F.lit(1), F.col("n").cast("int"))).alias("__i"))
-    return rows.select("parcelid", "logerror", F.date_from_unix_date("day").alias("transactiondate"))
+    """The latest sales as of the last batch, each repeated as often as it was recorded."""
+    counts = spark.read.schema(COUNTED).option("recursiveFileLookup", True).parquet(sink_path)
+    counts = counts.groupBy(*SALE).agg(F.max("n").alias("n"))
+    latest = latest_per_key(counts, "parcelid", "transactiondate")
+    return latest.select(*SALE, F.explode(F.sequence(F.lit(1), F.col("n"))).alias("copy")).drop("copy")
 
 
 def latest_sale_stream(spark: SparkSession, folder: str) -> DataFrame:
     """Run the stream over the stored sales to completion and return the latest sales."""
-    from ..session import fresh_path
-
-    base = fresh_path(spark, "latest_sale_stream")
+    base = fresh_path(spark, "latest-sale-stream")
     query = start_latest_sales(sales_stream(spark, folder, "valuations.parquet"), f"{base}/sink", f"{base}/checkpoint")
     query.awaitTermination()
     return current_latest(spark, f"{base}/sink")
