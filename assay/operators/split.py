@@ -57,7 +57,6 @@ def exact_split(
     return out.drop("__u", "before")
 
 
-def split_features_target(df: DataFrame, key: str, target: str, split: str = "split") -> tuple[DataFrame, DataFrame]:
-    """Features and target of split rows as two tables sharing ``key`` and ``split``."""
-    features = df.drop(target)
-    return features, df.select(key, split, target)
+def features_and_target(df: DataFrame, key: Sequence[str], target: str, split: str = "split") -> tuple[DataFrame, DataFrame]:
+    """Features and target of split rows as two tables sharing the ``key`` columns and ``split``."""
+    return df.drop(target), df.select(*key, split, target)

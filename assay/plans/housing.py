@@ -10,18 +10,22 @@ columns) and ends on a fixed 23-column modelling table keyed by parcel.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterable
+from functools import reduce
+from operator import and_, or_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
 
-from ..functions.nulls import is_floating, nan_to_null
+from ..functions.nulls import is_floating, missing
 from ..operators import clean as cl
 from ..operators import features as fe
 from ..operators import relational as rel
 from ..operators.scale import apply_standard, fit_standard
-from ..operators.split import HOUSING_SPLIT, split_three_way
+from ..operators.split import HOUSING_SPLIT, features_and_target, split_three_way
 from ..session import fresh_path, keyed_path, shared_dir
-from ..sources import CODE_TABLE_STEMS, cached_source, csv_scan, csv_sink, read_code_tables, read_table
+from ..sources import CODE_TABLE_STEMS, cached_source, csv_scan, csv_sink, newest_csv, read_code_tables, read_table, replace_csv
 
 # Acquisition presets: the land use kept and the last sale date considered.
 LAND_USE = "Single Family Residential"
@@ -109,24 +113,26 @@ def county_number(name: Column) -> Column:
     return fe.label_to_code(name, COUNTY_NUMBER, "int")
 
 
-def housing_rules(names: dict | None = None) -> list[Column]:
+def housing_bounds(names: dict | None = None, columns: Iterable[str] | None = None) -> dict[str, list[Column]]:
     """Fixed bounds on zip, baths, bedrooms, living area and error, excluding duplex and
-    triplex units.  ``names`` maps modelling names to the columns to test."""
-    n = {k: k for k in ["zip", "bath", "beds", "sqft", "logerror", "unit"]}
-    n.update(names or {})
+    triplex units, in the order in which a row is judged.  ``names`` maps modelling names to
+    the columns to test; with ``columns``, bounds on columns not among them are left out."""
+    n = {k: (names or {}).get(k, k) for k in ["zip", "bath", "beds", "sqft", "logerror", "unit"]}
     c = {k: F.col(v) for k, v in n.items()}
-    return [
-        c["zip"] <= 99950,
-        c["bath"] != 0,
-        c["bath"] < 7,
-        c["beds"] != 0,
-        c["beds"] < 7,
-        c["sqft"] >= 300,
-        c["sqft"] <= 6000,
-        c["logerror"] > -0.55,
-        c["logerror"] < 0.55,
-        cl.not_in(c["unit"], [2, 3]),
-    ]
+    bounds = {
+        "zip": [c["zip"] <= 99950],
+        "bath": [c["bath"] != 0, c["bath"] < 7],
+        "beds": [c["beds"] != 0, c["beds"] < 7],
+        "sqft": [c["sqft"] >= 300, c["sqft"] <= 6000],
+        "logerror": [c["logerror"] > -0.55, c["logerror"] < 0.55],
+        "unit": [cl.not_in(c["unit"], [2, 3])],
+    }
+    return bounds if columns is None else {k: v for k, v in bounds.items() if n[k] in set(columns)}
+
+
+def housing_rules(names: dict | None = None, columns: Iterable[str] | None = None) -> list[Column]:
+    """All bounds in one list."""
+    return [rule for rules in housing_bounds(names, columns).values() for rule in rules]
 
 
 RAW_RULE_NAMES = {k: RAW_NAME.get(k, k) for k in ["zip", "bath", "beds", "sqft", "unit"]}
@@ -152,14 +158,13 @@ def acquire(
     """The latest sale of each located parcel of ``land_use`` up to ``cutoff``.
 
     The cut-off is applied after the latest date is found, so a parcel whose
-    latest sale falls after it is left out.  Code descriptions are added and
-    the land use and location filters applied before the one large join, so
-    only the kept parcels are shuffled; the latest sales arrive partitioned
-    by parcel already.
+    latest sale falls after it is left out.  Location and land use are filtered
+    first, so only the kept parcels pass the other code tables and the one large join.
     """
-    located = describe_codes(parcels, codes).where(
-        (F.col("propertylandusedesc") == land_use) & F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
-    )
+    located = parcels.where(F.col("latitude").isNotNull() & F.col("longitude").isNotNull())
+    first = {"propertylanduse": codes["propertylanduse"]}
+    located = rel.predicate_filter(describe_codes(located, first), F.col("propertylandusedesc") == land_use)
+    located = describe_codes(located, {stem: table for stem, table in codes.items() if stem not in first})
     latest = rel.latest_per_key(valuations, "parcelid", "transactiondate").where(
         F.col("transactiondate") <= F.lit(cutoff).cast("date")
     )
@@ -167,55 +172,32 @@ def acquire(
     return joined.select(*parcels.columns, "logerror", "transactiondate", *[d for d in DESCS if d in joined.columns])
 
 
-def prepare(acquired: DataFrame) -> DataFrame:
-    """Stages 1 to 3: drop empty and id columns (parcelid stays as the key), rename, fill zeros."""
-    df = cl.drop_all_null_columns(acquired)
-    df = cl.drop_suffix_columns(df, "id", keep=["parcelid"])
-    df = rel.rename_columns(df, RENAMES)
-    return cl.fill_zero(df, FILL_ZERO)
-
-
-def handle_missing(
-    df: DataFrame,
-    required_column: float = REQUIRED_COLUMN_SHARE,
-    required_row: float = REQUIRED_ROW_SHARE,
-    key: str = "parcelid",
-) -> DataFrame:
-    """Stage 4, in order: dedupe on every column but ``key`` (keeping its smallest value),
-    fold pool_10 into pool and drop the pool type flags, drop sparse columns, sparse rows,
-    then incomplete rows.  NaN counts as null."""
-    return _stage_four(df, key, required_column, required_row, empty_before_fill=None)
-
+def deduplicated(acquired: DataFrame) -> DataFrame:
+    """Stages 1 to 3 and the start of stage 4: rows equal in every column but parcelid become one
+    (with the smallest), pool flags are folded, and empty and sparse columns dropped.
 
-def _stage_four(df, key, required_column, required_row, empty_before_fill):
-    # The deduplicated table is checkpointed to the shared folder: the column
-    # decisions and row filters read it instead of recomputing the acquisition,
-    # and a lost executor does not send the job back to the sources.
-    shared_dir(df.sparkSession)
+    The deduplicated table is checkpointed to the shared folder: the column
+    decisions and row filters read it instead of recomputing the acquisition,
+    and a lost executor does not send the job back to the sources.
+    """
+    shared_dir(acquired.sparkSession)
+    df = prepare_marked(acquired)
     had = [c for c in df.columns if c.startswith("__had_")]
-    out = rel.dedupe_keep_min(df if empty_before_fill else nan_to_null(df), key, carry_max=had)
+    out = rel.dedupe_keep_min(df, "parcelid", carry_max=had)
     if "pool" in out.columns and "pool_10" in out.columns:
         out = cl.merge_flag(out, "pool", "pool_10", drop=[c for c in POOL_FLAGS if c in out.columns])
     out = out.checkpoint(eager=True)
-    cols = [c for c in out.columns if c != key and c not in had]
+    cols = [c for c in out.columns if c != "parcelid" and c not in had]
     stats = out.agg(
         F.count(F.lit(1)).alias("__n"),
         *[F.count(F.col(c)).alias(f"__nn_{i}") for i, c in enumerate(cols)],
         *[F.max(F.col(c)).alias(c) for c in had],
     ).first()
-    n = stats["__n"]
-    empty = []
-    if empty_before_fill is not None:
-        for i, c in enumerate(cols):
-            flag = f"__had_{c}"
-            held = stats[flag] if flag in had else stats[f"__nn_{i}"] > 0
-            if not held:
-                empty.append(c)
-    limit = 1 - required_column
-    sparse = [c for i, c in enumerate(cols) if c not in empty and n and (n - stats[f"__nn_{i}"]) / n > limit]
-    out = out.drop(*had, *empty, *sparse)
-    out = cl.drop_sparse_rows(out, required_row, exclude=[key])
-    return cl.drop_incomplete_rows(out)
+    n, limit = stats["__n"], 1 - REQUIRED_COLUMN_SHARE
+    present = {c: stats[f"__nn_{i}"] for i, c in enumerate(cols)}
+    empty = [c for c in cols if not (stats[f"__had_{c}"] if f"__had_{c}" in had else present[c])]
+    sparse = [c for c in cols if n and (n - present[c]) / n > limit]
+    return out.drop(*had, *{*empty, *sparse})
 
 
 def prepare_marked(acquired: DataFrame) -> DataFrame:
@@ -249,24 +231,31 @@ def prepare_marked(acquired: DataFrame) -> DataFrame:
 def finish(df: DataFrame) -> DataFrame:
     """Stages 5 to 7: rule filters (then drop unit), truncate numbers but the error to
     integers, derive age, bed/bath ratio, the numeric land code and the county labels."""
-    out = cl.rule_filter(df, housing_rules(), drop=["unit"])
+    out = cl.rule_filter(df, housing_rules(columns=df.columns), drop=["unit"])
+    # The table has the same columns for every extract: one that held no value or too few comes back,
+    # an amenity as 0 and any other as null.
+    wanted = {*CLEAN_COLUMNS, "year_built", "fips"} - {"age", "bed_bath_ratio", "county_name", "county_number"}
+    out = out.withColumns(
+        {
+            c: F.lit(0 if c in FILL_ZERO else None).cast("string" if c == "county_land_code" else "double")
+            for c in sorted(wanted - set(out.columns))
+        }
+    )
     out = fe.truncate_to_integer(out, fe.numeric_columns(out, exclude=["logerror", "parcelid"]))
     out = out.withColumns(
         {
-            "age": F.lit(AS_OF_YEAR) - F.col("year_built"),
             "bed_bath_ratio": fe.ratio_half_even(F.col("beds"), F.col("bath")),
             "county_land_code": fe.recode_values(F.col("county_land_code"), LAND_CODE_RECODE),
             "county_name": county_name(F.col("fips"), F.col("city_id")),
         }
     )
-    out = out.withColumn("county_number", county_number(F.col("county_name")))
+    out = fe.derive_age(out, "year_built", AS_OF_YEAR).withColumn("county_number", county_number(F.col("county_name")))
     return out.select("parcelid", *CLEAN_COLUMNS)
 
 
 def stage_four(acquired: DataFrame) -> DataFrame:
-    """Stages 1 to 4 from acquired rows with two passes: one writing the deduplicated
-    checkpoint and one small aggregate deciding the empty and sparse columns."""
-    return _stage_four(prepare_marked(acquired), "parcelid", REQUIRED_COLUMN_SHARE, REQUIRED_ROW_SHARE, empty_before_fill=True)
+    """Stages 1 to 4 from acquired rows: deduplicated, without sparse columns, sparse rows and incomplete rows."""
+    return cl.drop_incomplete_rows(cl.drop_sparse_rows(deduplicated(acquired), REQUIRED_ROW_SHARE, exclude=["parcelid"]))
 
 
 def clean(acquired: DataFrame) -> DataFrame:
@@ -317,25 +306,67 @@ def housing_acquire_cached(spark: SparkSession, folder: str, copy_path: str | No
     return cached_source(spark, path, lambda: load_acquired(spark, folder))
 
 
-def housing_clean(spark: SparkSession, folder: str, out_path: str | None = None) -> DataFrame:
-    """The 23-column modelling table, written as CSV to a new folder and read back.
+def housing_clean(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The 23-column modelling table, written as CSV in place of any earlier one and read back.
 
-    Each run writes its own folder below the shared folder (or ``out_path``,
-    which must not exist yet), so no earlier output is deleted.
+    The CSV has one location for each source folder (or ``location``).  A run adds a new copy there, and
+    readers take the newest complete one, so a table is replaced at once and never half-way.
     """
-    path = out_path or fresh_path(spark, "housing_clean_csv")
+    location = location or keyed_path(spark, "housing_clean_csv", os.path.abspath(folder))
+    replace_csv(load_clean(spark, folder), location)
+    return newest_csv(spark, location, CLEAN_SCHEMA)
+
+
+def csv_round_trip(spark: SparkSession, folder: str) -> DataFrame:
+    """The modelling table after a trip through CSV: every value, null and type as before."""
+    path = fresh_path(spark, "round-trip-csv")
     csv_sink(load_clean(spark, folder), path)
     return csv_scan(spark, path, CLEAN_SCHEMA)
 
 
+def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every acquired row that cleaning loses, with the first rule that removed it."""
+    acquired = load_acquired(spark, folder)
+    key = ["parcelid", "logerror", "transactiondate"]
+    kept = deduplicated(acquired)
+    merged = acquired.select(*key).exceptAll(kept.select(*key)).withColumn("reason", F.lit("duplicate"))
+    reason = F.when(reduce(or_, [missing(kept, c) for c in kept.columns]), "incomplete")
+    for name, rules in housing_bounds(columns=kept.columns).items():
+        reason = reason.when(~F.coalesce(reduce(and_, rules), F.lit(False)), name)
+    return merged.union(kept.select(*key, reason.alias("reason")).where(F.col("reason").isNotNull()))
+
+
+def split_features_target(spark: SparkSession, folder: str) -> DataFrame:
+    """Features and target of every split as two tables that share parcelid and sale_no, stacked.
+
+    ``sale_no`` numbers a parcel's rows by rising error, as a parcel may have several.
+    """
+    sale_no = F.row_number().over(Window.partitionBy("parcelid").orderBy("logerror"))
+    rows = with_split(load_clean(spark, folder)).withColumn("sale_no", sale_no)
+    features, target = features_and_target(rows, ["parcelid", "sale_no"], "logerror")
+    both = rel.union_by_name(features.withColumn("part", F.lit("features")), target.withColumn("part", F.lit("target")))
+    return both.select("part", "split", "parcelid", "sale_no", *CLEAN_COLUMNS)
+
+
 def handle_missing_job(spark: SparkSession, folder: str) -> DataFrame:
     """Missing-value handling of the renamed, filled acquired rows."""
     return stage_four(load_acquired(spark, folder))
 
 
+def _report_and_reduce(df: DataFrame, report: DataFrame, view: str) -> DataFrame:
+    """Register ``df`` without the columns that the report drops as the view ``view``; return the report."""
+    rows = report.collect()  # one for each column
+    df.drop(*[r["name"] for r in rows if r["dropped"]]).createOrReplaceTempView(view)
+    return df.sparkSession.createDataFrame(rows, report.schema)
+
+
 def drop_all_null_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Which acquired columns hold no value at all: name, non_null, dropped."""
-    return cl.non_null_report(load_acquired(spark, folder))
+    """Which acquired columns hold no value at all: name, non_null, dropped.
+
+    The rows without these columns are the view ``acquired_without_empty_columns``.
+    """
+    acquired = load_acquired(spark, folder)
+    return _report_and_reduce(acquired, cl.non_null_report(acquired), "acquired_without_empty_columns")
 
 
 def drop_suffix_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -344,8 +375,13 @@ def drop_suffix_columns(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
-    """Null count and share per acquired column, and whether it is too sparse to keep."""
-    return cl.null_share_report(load_acquired(spark, folder), REQUIRED_COLUMN_SHARE, exclude=["parcelid"])
+    """Null count and share per acquired column, and whether it is too sparse to keep.
+
+    The rows without the sparse columns are the view ``acquired_without_sparse_columns``.
+    """
+    acquired = load_acquired(spark, folder)
+    report = cl.null_share_report(acquired, REQUIRED_COLUMN_SHARE, exclude=["parcelid"])
+    return _report_and_reduce(acquired, report, "acquired_without_sparse_columns")
 
 
 def drop_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,12 +3,16 @@ age, baths, location or cluster, and which features move with it?"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import clean as cl
 from ..operators import cluster as km
 from ..operators import features as fe
 from ..operators import profile as pr
+from ..operators import regress as rg
 from ..operators import stats as st
 from ..operators.scale import apply_standard, fit_standard
 from . import housing as h
@@ -21,6 +25,10 @@ SCREENED = [
 LOCATION = ["latitude", "longitude"]
 SIZE = ["sqft", "garage_sqft", "lot_sqft", "age"]
 LOCATION_K, SIZE_K = 6, 7
+# Features of the valuation-error model.
+ERROR_FEATURES = [
+    "garage_sqft", "age", "beds", "garage", "fireplace", "bath", "land_price", "bed_bath_ratio", "lot_sqft", "tax_amount", "hottub_spa",
+]
 
 
 def _train(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,37 +104,40 @@ def zip_error_grid(spark: SparkSession, folder: str) -> DataFrame:
 # ------------------------------------------------------------------ clustering
 
 
-def size_scaled(df: DataFrame, train_filter=None) -> DataFrame:
-    """Living area, garage area, lot size and age standardised with train statistics."""
-    fit_rows = df if train_filter is None else df.where(train_filter)
-    return apply_standard(df, fit_standard(fit_rows, SIZE))
+def split_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The clean rows with their splits, unscaled: location is clustered as it is, and size scales its own features."""
+    return h.with_split(h.load_clean(spark, folder))
 
 
-def location_fit(split_scaled: DataFrame) -> km.KMeansFit:
-    return km.kmeans_fit(split_scaled.where(F.col("split") == "train"), LOCATION, LOCATION_K, h.SEED)
+def size_scaled(rows: DataFrame) -> DataFrame:
+    """Living area, garage area, lot size and age standardised with train statistics."""
+    return apply_standard(rows, fit_standard(rows.where(F.col("split") == "train"), SIZE))
 
 
-def size_fit(split_scaled: DataFrame) -> tuple[km.KMeansFit, DataFrame]:
-    scaled = size_scaled(split_scaled, F.col("split") == "train")
-    return km.kmeans_fit(scaled.where(F.col("split") == "train"), SIZE, SIZE_K, h.SEED), scaled
+def location_fit(rows: DataFrame) -> km.KMeansFit:
+    return km.kmeans_fit(rows.where(F.col("split") == "train"), LOCATION, LOCATION_K, h.SEED)
 
 
 def kmeans_location(spark: SparkSession, folder: str) -> DataFrame:
     """Six clusters of train rows on raw latitude and longitude: centroids, sizes, WCSS."""
-    return km.kmeans_table(spark, location_fit(h.split_scaled(h.load_clean(spark, folder))))
+    return km.kmeans_table(spark, location_fit(split_rows(spark, folder)))
 
 
 def kmeans_numeric(spark: SparkSession, folder: str) -> DataFrame:
     """Seven clusters of train rows on standardised size features: centroids, sizes, WCSS."""
-    fit, _ = size_fit(h.split_scaled(h.load_clean(spark, folder)))
-    return km.kmeans_table(spark, fit)
+    train = size_scaled(split_rows(spark, folder)).where(F.col("split") == "train")
+    return km.kmeans_table(spark, km.kmeans_fit(train, SIZE, SIZE_K, h.SEED))
+
 
+def assign_clusters(spark: SparkSession, folder: str, centers: Sequence[Sequence[float]] | None = None) -> DataFrame:
+    """Every split row labelled with its nearest location centroid.
 
-def assign_clusters(spark: SparkSession, folder: str) -> DataFrame:
-    """Every split row labelled with its nearest of the six location centroids."""
-    ss = h.split_scaled(h.load_clean(spark, folder))
-    fit = location_fit(ss)
-    out = km.assign_clusters(ss, LOCATION, fit.centers, "location_cluster", "distance")
+    ``centers`` holds (latitude, longitude) pairs, numbered from 0, such as those stored from an earlier fit; without
+    it, the six centroids are fitted on the train rows.
+    """
+    rows = split_rows(spark, folder)
+    centers = location_fit(rows).centers if centers is None else centers
+    out = km.assign_clusters(rows, LOCATION, centers, "location_cluster", "distance")
     return out.select("parcelid", "logerror", "split", "location_cluster", "distance")
 
 
@@ -136,21 +147,51 @@ def kmeans_elbow(spark: SparkSession, folder: str) -> DataFrame:
     return km.kmeans_elbow(tr, h.SELF_SCALED, 1, 10, h.SEED)
 
 
-def both_fits(split_scaled: DataFrame) -> tuple[km.KMeansFit, km.KMeansFit, DataFrame]:
-    """The location and size fits on train rows, run as concurrent jobs."""
-    scaled = size_scaled(split_scaled, F.col("split") == "train")
+def labelled_splits(spark: SparkSession, folder: str) -> DataFrame:
+    """All split rows with their place, county, and location and size cluster numbers.
+
+    Both fits use the train rows and run as concurrent jobs.
+    """
+    scaled = size_scaled(split_rows(spark, folder))
     train = scaled.where(F.col("split") == "train")
     loc, size = km.kmeans_fits(train, [(LOCATION, LOCATION_K), (SIZE, SIZE_K)], h.SEED)
-    return loc, size, scaled
-
-
-def labelled_splits(spark: SparkSession, folder: str) -> DataFrame:
-    """All split rows with their location and size cluster numbers."""
-    ss = h.split_scaled(h.load_clean(spark, folder))
-    loc, size, scaled = both_fits(ss)
     out = km.assign_clusters(scaled, LOCATION, loc.centers, "location_cluster", None)
     out = km.assign_clusters(out, SIZE, size.centers, "size_cluster", None)
-    return out.select("parcelid", "logerror", "split", "location_cluster", "size_cluster")
+    return out.select("parcelid", "logerror", "split", "location_cluster", "size_cluster", *LOCATION, "county_name")
+
+
+def cluster_map_grid(spark: SparkSession, folder: str) -> DataFrame:
+    """Train rows per location and size cluster and county label on a 100 x 100 longitude / latitude grid."""
+    train = labelled_splits(spark, folder).where(F.col("split") == "train")
+    both = F.array(*[F.struct(F.lit(name).alias("clustering"), F.col(f"{name}_cluster").alias("cluster")) for name in ("location", "size")])
+    each = train.select(*LOCATION, "county_name", F.inline(both))
+    return pr.scatter_grid(each, "longitude", "latitude", ["clustering", "cluster", "county_name"], 100)
+
+
+def valuation_error_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Does a linear model of the valuation error beat the mean error, on train and on unseen rows?
+
+    Both are fitted on train rows with every feature present, and scored on each split in one pass.
+    """
+    rows = cl.drop_incomplete_rows(split_rows(spark, folder).select("split", "logerror", *ERROR_FEATURES))
+    train = rows.where(F.col("split") == "train")
+    mean, fit = train.agg(F.avg("logerror")).first()[0], rg.fit_ols(train, "logerror", ERROR_FEATURES)
+    if mean is None:  # nothing to fit on, so nothing to score
+        rows, fit = rows.limit(0), rg.OLSFit(ERROR_FEATURES, None, {None: (0, 0.0, [0.0] * len(ERROR_FEATURES))})
+    error = lambda predicted: F.sum((F.col("logerror") - predicted) * (F.col("logerror") - predicted))
+    sums = rg.predict_ols(rows, fit, "yhat").groupBy("split").agg(
+        F.count(F.lit(1)).alias("n"), (F.count(F.lit(1)) * F.var_pop("logerror")).alias("spread"),
+        (F.min("logerror") == F.max("logerror")).alias("constant"), error(F.lit(mean)).alias("mean_sse"), error(F.col("yhat")).alias("model_sse"),
+    )
+    models = F.array(
+        F.struct(F.lit("baseline_mean").alias("model"), F.col("mean_sse").alias("SSE")),
+        F.struct(F.lit("linear_model").alias("model"), F.col("model_sse").alias("SSE")),
+    )
+    return sums.select("*", F.inline(models)).select(
+        "model", "split", "n", "SSE", F.sqrt(F.col("SSE") / F.col("n")).alias("RMSE"),
+        F.when(~F.col("constant"), F.round(1 - F.col("SSE") / F.col("spread"), 3)).alias("R2"),
+        ((F.col("model") == "linear_model") & (F.col("SSE") < F.col("mean_sse"))).alias("beats_baseline"),
+    )
 
 
 def _per_clustering(labelled: DataFrame, fn) -> DataFrame:

@@ -1,7 +1,7 @@
 """Sources and sinks: stored tables, CSV, Parquet, JDBC and cached copies."""
 
 from .cache import cached_source, complete_copies, has_complete_copy
-from .files import csv_scan, csv_sink, parquet_sink
+from .files import csv_scan, csv_sink, newest_csv, replace_csv
 from .jdbc import jdbc_query_scan, jdbc_table_scan
 from .schemas import CODE_TABLE_STEMS, schema_of
 from .tables import read_code_tables, read_table, table_path
@@ -15,9 +15,10 @@ __all__ = [
     "has_complete_copy",
     "jdbc_query_scan",
     "jdbc_table_scan",
-    "parquet_sink",
+    "newest_csv",
     "read_code_tables",
     "read_table",
+    "replace_csv",
     "schema_of",
     "table_path",
 ]

@@ -1,10 +1,21 @@
-"""CSV and Parquet scans and sinks."""
+"""CSV scan and sink, and CSV tables that are replaced as a whole."""
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from .cache import complete_copies
+
+# Quotes are doubled, blanks at either end kept, an empty text is quoted and a null is not.
+FORMAT = {
+    "header": "true", "escape": '"', "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false",
+    "nullValue": "", "emptyValue": '""',
+}
+
 
 def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = None) -> DataFrame:
     """Read CSV with a header line.
@@ -12,7 +23,7 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     With a schema nothing is inferred and the read is a single pass; without
     one, types are inferred from the data, which costs an extra pass.
     """
-    reader = spark.read.option("header", True)
+    reader = spark.read.options(**FORMAT | {"emptyValue": "", "multiLine": "true"})
     if schema is not None:
         reader = reader.schema(schema)
     else:
@@ -26,9 +37,18 @@ def csv_sink(df: DataFrame, path: str) -> None:
     The output is a folder of part files committed together (with a commit
     marker).  An existing path is an error: nothing already on disk is removed.
     """
-    df.write.mode("errorifexists").option("header", True).csv(path)
+    df.write.mode("errorifexists").options(**FORMAT).csv(path)
+
+
+def replace_csv(df: DataFrame, location: str) -> None:
+    """Make ``df`` the table at ``location``, whatever was there before.
+
+    It is written as a new copy below the location.  Copies count once they are complete, and their names
+    sort by time, so ``newest_csv`` reads this one from then on.
+    """
+    csv_sink(df, f"{location.rstrip('/')}/copy-{time.time_ns():020d}-{uuid.uuid4().hex}")
 
 
-def parquet_sink(df: DataFrame, path: str) -> None:
-    """Write ``df`` as Parquet to the new folder ``path`` (an existing path is an error)."""
-    df.write.mode("errorifexists").parquet(path)
+def newest_csv(spark: SparkSession, location: str, schema: StructType | str | None = None) -> DataFrame:
+    """Read the table that ``replace_csv`` last completed at ``location``."""
+    return csv_scan(spark, complete_copies(spark, location)[-1], schema)
