@@ -3,7 +3,7 @@
 from .binning import band_label, bin_edges, equal_width_bin
 from .hashing import unit_hash
 from .nulls import finite, is_floating, missing, nan_to_null, present
-from .pvalues import f_upper_p, regularized_beta, t_quantile, t_two_sided_p
+from .pvalues import f_upper_p, t_quantile, t_two_sided_p
 
 __all__ = [
     "band_label",
@@ -15,7 +15,6 @@ __all__ = [
     "missing",
     "nan_to_null",
     "present",
-    "regularized_beta",
     "t_quantile",
     "t_two_sided_p",
     "unit_hash",

@@ -12,11 +12,6 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def regularized_beta(x: Column, a: Column, b: Column) -> Column:
-    """I(x; a, b); null when any argument is null (the JVM call rejects nulls)."""
-    return F.when(x.isNull() | a.isNull() | b.isNull(), F.lit(None)).otherwise(_beta_col(x, a, b))
-
-
 def _beta_col(x: Column, a: Column, b: Column) -> Column:
     return F.reflect(
         F.lit("org.apache.commons.math3.special.Beta"),

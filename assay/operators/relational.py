@@ -26,11 +26,10 @@ def group_max(df: DataFrame, key: str, order_col: str, alias: str | None = None,
 def latest_per_key(df: DataFrame, key: str, order_col: str) -> DataFrame:
     """Rows on each key's latest non-null ``order_col``; ties and exact repeats all stay.
 
-    Written as a grouped maximum joined back on the key with an equality on
-    the date, so both sides are partitioned by ``key`` alone: the join
-    reuses the aggregate's partitioning and a later join on ``key`` needs
-    no new shuffle of this side.  The adaptive planner splits a hot key's
-    partition (skew join) instead of sending it to one task.
+    A grouped maximum joined back on key and date.  By default both sides are shuffled by
+    the two columns, which spreads a key holding a large share of the rows over its dates.  With
+    ``spark.sql.requireAllClusterKeysForCoPartition=false`` the join can keep the aggregate's
+    partitioning by key instead, and a later join on the key then needs no shuffle of this side.
     """
     latest = df.where(F.col(order_col).isNotNull()).groupBy(key).agg(F.max(order_col).alias("__latest"))
     latest = latest.withColumnRenamed(key, "__key")
@@ -107,13 +106,6 @@ def union_by_name(*frames: DataFrame) -> DataFrame:
     return out
 
 
-def select_columns(df: DataFrame, keep: Iterable[str] | None = None, drop: Iterable[str] | None = None) -> DataFrame:
-    """Keep columns in the given order, or drop the listed ones."""
-    if keep is not None:
-        return df.select(*keep)
-    return df.drop(*(drop or []))
-
-
 def rename_columns(df: DataFrame, mapping: Mapping[str, str]) -> DataFrame:
     """Rename columns by ``mapping``; names absent from ``df`` are ignored."""
     present = {a: b for a, b in mapping.items() if a in df.columns}

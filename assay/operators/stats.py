@@ -14,6 +14,7 @@ from pyspark.sql.window import Window
 
 from ..functions.pvalues import f_upper_p, t_quantile, t_two_sided_p
 from .ranks import average_ranks
+from .relational import sort_rows
 
 
 def _ok(c: str) -> Column:
@@ -80,9 +81,7 @@ def pearson_screen(df: DataFrame, target: str, features: Sequence[str], alpha: f
     long = long.withColumn("P_Value", correlation_p(F.col("Coefficient"), F.col("__m")))
     long = long.withColumn("Minus_P", 1 - F.col("P_Value"))
     long = long.withColumn("Keep", F.when(F.col("Minus_P") >= 1 - alpha, F.lit("Yes")).otherwise(F.lit("No")))
-    # One row per feature: the numbering window spans a table of len(features) rows.
-    w = Window.orderBy(F.col("Minus_P").desc_nulls_last(), F.col("Potential_Target").asc())
-    return long.withColumn("rank", F.row_number().over(w)).drop("__m").orderBy("rank")
+    return sort_rows(long.drop("__m"), "Minus_P", "Potential_Target")
 
 
 def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:

@@ -22,7 +22,7 @@ from ..functions.nulls import is_floating, missing
 from ..operators import clean as cl
 from ..operators import features as fe
 from ..operators import relational as rel
-from ..operators.scale import apply_standard, fit_standard
+from ..operators.scale import standard_scale
 from ..operators.split import HOUSING_SPLIT, features_and_target, split_three_way
 from ..session import fresh_path, keyed_path, shared_dir
 from ..sources import CODE_TABLE_STEMS, cached_source, csv_scan, csv_sink, newest_csv, read_code_tables, read_table, replace_csv
@@ -273,15 +273,13 @@ def train_rows(clean_df: DataFrame) -> DataFrame:
 
 def split_scaled(clean_df: DataFrame) -> DataFrame:
     """Split, then standard-scale the nine modelling features with train statistics."""
-    df = with_split(clean_df)
-    params = fit_standard(df.where(F.col("split") == "train"), SCALED_FEATURES)
-    return apply_standard(df, params).select("parcelid", "split", *CLEAN_COLUMNS)
+    df = standard_scale(with_split(clean_df), SCALED_FEATURES, fit_on=F.col("split") == "train")
+    return df.select("parcelid", "split", *CLEAN_COLUMNS)
 
 
 def self_scaled_train(clean_df: DataFrame) -> DataFrame:
     """Train rows with the first eleven columns scaled by their own statistics."""
-    tr = train_rows(clean_df)
-    return apply_standard(tr, fit_standard(tr, SELF_SCALED))
+    return standard_scale(train_rows(clean_df), SELF_SCALED)
 
 
 # ---------------------------------------------------------------- jobs

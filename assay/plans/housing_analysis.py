@@ -14,7 +14,7 @@ from ..operators import features as fe
 from ..operators import profile as pr
 from ..operators import regress as rg
 from ..operators import stats as st
-from ..operators.scale import apply_standard, fit_standard
+from ..operators.scale import standard_scale
 from . import housing as h
 
 # Features screened against the absolute valuation error.
@@ -111,7 +111,7 @@ def split_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 def size_scaled(rows: DataFrame) -> DataFrame:
     """Living area, garage area, lot size and age standardised with train statistics."""
-    return apply_standard(rows, fit_standard(rows.where(F.col("split") == "train"), SIZE))
+    return standard_scale(rows, SIZE, fit_on=F.col("split") == "train")
 
 
 def location_fit(rows: DataFrame) -> km.KMeansFit:

@@ -9,7 +9,7 @@ from ..operators import features as fe
 from ..operators import outliers as ol
 from ..operators import profile as pr
 from ..operators.ranks import exact_quantiles
-from ..operators.scale import apply_minmax, fit_minmax
+from ..operators.scale import minmax_scale as scale_minmax
 from ..operators.split import MALL_SPLIT, split_three_way
 from ..sources import read_table
 
@@ -36,7 +36,7 @@ def prepare(df: DataFrame) -> DataFrame:
     out = ol.quantile_trim(out, "age", *TRIM)
     out = with_split(out)
     train = F.col("split") == "train"
-    out = apply_minmax(out, fit_minmax(out.where(train), SCALED), only=train)
+    out = scale_minmax(out, SCALED, fit_on=train, only=train)
     return out.select("customer_id", "age", "annual_income", "spending_score", "gender_Female", "split")
 
 
@@ -77,7 +77,7 @@ def iqr_outliers(spark: SparkSession, folder: str) -> DataFrame:
 def minmax_scale(spark: SparkSession, folder: str) -> DataFrame:
     """Age and income min-max scaled with train statistics, applied to every split."""
     df = with_split(customers(spark, folder))
-    out = apply_minmax(df, fit_minmax(df.where(F.col("split") == "train"), SCALED))
+    out = scale_minmax(df, SCALED, fit_on=F.col("split") == "train")
     return out.select("customer_id", "split", "age", "annual_income")
 
 

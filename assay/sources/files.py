@@ -23,7 +23,8 @@ def csv_scan(spark: SparkSession, path: str, schema: StructType | str | None = N
     With a schema nothing is inferred and the read is a single pass; without
     one, types are inferred from the data, which costs an extra pass.
     """
-    reader = spark.read.options(**FORMAT | {"emptyValue": "", "multiLine": "true"})
+    # The reader turns an unquoted empty field into nullValue and that into null: it must be no text that occurs.
+    reader = spark.read.options(**FORMAT | {"emptyValue": "", "nullValue": "\0", "multiLine": "true"})
     if schema is not None:
         reader = reader.schema(schema)
     else:

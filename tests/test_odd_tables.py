@@ -34,7 +34,7 @@ def test_reference_on_odd_tables(spark, odd, name):
 
 @pytest.mark.parametrize("name", sorted(OTHER_JOBS))
 def test_runs_on_odd_tables(spark, odd, name):
-    assert OTHER_JOBS[name](spark, odd).count() >= 0
+    assert not OTHER_JOBS[name](spark, odd).isEmpty()
 
 
 def test_stream_equals_batch_on_odd_tables(spark, odd):

@@ -52,7 +52,7 @@ def test_pearson_and_spearman_equal_brute_force(spark):
             ranks[v == val] = ranks[v == val].mean()
         return ranks
 
-    s = st.spearman_test(df, "x", "y", rows_per_bucket=13).first()
+    s = st.spearman_test(df, "x", "y").first()
     assert s.rho == pytest.approx(np.corrcoef(avg_rank(x), avg_rank(y))[0, 1], abs=1e-12)
 
 
