@@ -3,6 +3,9 @@
 Two generative models give each document a probability: one of the good, labelled documents, one of all
 documents.  Both are bags of hashed n-grams.  The ratio of the two probabilities is the document's importance
 weight, and the selection draws documents without replacement in proportion to it, by the Gumbel top-k rule.
+
+A third model knows the words of toxic documents.  A few insults hardly change the sum over a long text, so it judges
+a document by its worst word alone, and one that is likely toxic has no weight.
 """
 
 from __future__ import annotations
@@ -22,6 +25,9 @@ from .words import ALNUM, PUNCTUATION, hash_spans, mix, word_spans
 CELLS, FITTED_ROWS = 1 << 17, 50_000
 #: Words' worth of doubt about a cell: with fewer words in it, its ratio stays near 1.
 DOUBT = 20
+#: Cells that words are hashed to for the toxic model, and documents' worth of doubt about each.  The worst word counts
+#: alone there, so cells are many enough that clean words rarely share one with an insult.
+TOXIC_CELLS, TOXIC_DOUBT = 1 << 20, 2
 #: Documents hashed together.
 DOCUMENTS = 500
 
@@ -72,6 +78,14 @@ def label_lists(labels: DataFrame, fitted_rows: int = FITTED_ROWS) -> tuple[np.n
     return pick(1), pick(0)
 
 
+def toxic_lists(labels: DataFrame, fitted_rows: int = FITTED_ROWS) -> tuple[np.ndarray, np.ndarray]:
+    """doc_ids of toxic and of clean documents, from at most ``fitted_rows`` labelled ones; one toxic label is enough."""
+    each = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
+    rows = each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted_rows).collect()
+    pick = lambda toxic: np.array(sorted(r.doc_id for r in rows if bool(r.toxic) == toxic), np.int64)
+    return pick(True), pick(False)
+
+
 def _holds(ids: np.ndarray, column: pa.Array) -> np.ndarray:
     return np.isin(column.fill_null(-1).to_numpy(), ids) & column.is_valid().to_numpy(zero_copy_only=False)
 
@@ -104,8 +118,49 @@ def fit_log_ratios(docs: DataFrame, good: np.ndarray) -> np.ndarray:
     return ratios
 
 
-def importance(docs: DataFrame, ratios: np.ndarray, good: np.ndarray, bad: np.ndarray) -> DataFrame:
-    """Per row: doc_id, ``log_weight`` (0 for a text without words) and ``label``: 1 good, 0 bad, null unknown."""
+def toxic_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The toxic model's cell of each word, and each text's bounds in them."""
+    data, starts, stops, bounds = word_spans(texts, around=True)
+    return (mix(hash_spans(data, starts, stops)) & np.uint64(TOXIC_CELLS - 1)).astype(np.int64), bounds
+
+
+def fit_toxic_ratios(docs: DataFrame, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
+    """For each cell, the log of the share of toxic documents that have it over that of clean ones.
+
+    Documents are counted and not words, so that a name repeated in one toxic text does not pass for an insult.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        n_toxic, n_clean = np.zeros(TOXIC_CELLS, np.int64), np.zeros(TOXIC_CELLS, np.int64)
+        for batch in batches:
+            is_toxic = _holds(toxic, batch.column(0))
+            for n, chosen in ((n_toxic, is_toxic), (n_clean, _holds(clean, batch.column(0)))):
+                texts = batch.column(1).filter(pa.array(chosen))
+                for at in range(0, len(texts), DOCUMENTS):
+                    cells, bounds = toxic_cells(texts.slice(at, DOCUMENTS))
+                    document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+                    n += np.bincount(np.unique(document * TOXIC_CELLS + cells) % TOXIC_CELLS, minlength=TOXIC_CELLS)
+        used = np.flatnonzero(n_toxic + n_clean)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n_toxic[used]), pa.array(n_clean[used])], names=["cell", "toxic", "clean"])
+
+    ratios = np.zeros(TOXIC_CELLS, np.float32)
+    if len(toxic) and len(clean):
+        counts = docs.select("doc_id", "text").mapInArrow(count, "cell long, toxic long, clean long")
+        sums = counts.groupBy("cell").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas()  # TOXIC_CELLS rows at most
+        share = len(toxic) / (len(toxic) + len(clean))
+        ratios[sums["cell"]] = np.log((sums["toxic"] / share + TOXIC_DOUBT) / (sums["clean"] / (1 - share) + TOXIC_DOUBT))
+    return ratios
+
+
+def importance(
+    docs: DataFrame, ratios: np.ndarray, good: np.ndarray, bad: np.ndarray, toxic_ratios: np.ndarray, toxic: np.ndarray, clean: np.ndarray
+) -> DataFrame:
+    """Per row: doc_id, ``log_weight`` and ``worst_word`` (both 0 for a text without words), ``label``: 1 good, 0 bad,
+    null unknown, and ``toxic``: 1 toxic, 0 clean, null unknown."""
+
+    def flags(ids: pa.Array, yes: np.ndarray, no: np.ndarray) -> pa.Array:
+        is_yes, is_no = _holds(yes, ids), _holds(no, ids)
+        return pa.array(is_yes.astype(np.int32), mask=~(is_yes | is_no))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -113,14 +168,33 @@ def importance(docs: DataFrame, ratios: np.ndarray, good: np.ndarray, bad: np.nd
                 some = batch.slice(at, DOCUMENTS)
                 cells, bounds = ngram_cells(some.column(2))
                 sums = np.append(0, np.cumsum(ratios[cells].sum(axis=1, dtype=np.float64)))
-                is_good, is_bad = _holds(good, some.column(1)), _holds(bad, some.column(1))
+                words, ends = toxic_cells(some.column(2))
+                worst, has_words = np.zeros(some.num_rows), np.diff(ends) > 0
+                if len(words):
+                    worst[has_words] = np.maximum.reduceat(toxic_ratios[words], ends[:-1][has_words])
+                ids = some.column(1)
                 yield pa.RecordBatch.from_arrays(
-                    [some.column(0), some.column(1), pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), pa.array(is_good.astype(np.int32), mask=~(is_good | is_bad))],
-                    names=["row", "doc_id", "log_weight", "label"],
+                    [some.column(0), ids, pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), pa.array(worst), flags(ids, good, bad), flags(ids, toxic, clean)],
+                    names=["row", "doc_id", "log_weight", "worst_word", "label", "toxic"],
                 )
 
     rows = with_row_id(docs.select(F.col("doc_id").cast("long"), "text"), "row").select("row", "doc_id", "text")
-    return rows.mapInArrow(weigh, "row long, doc_id long, log_weight double, label int")
+    return rows.mapInArrow(weigh, "row long, doc_id long, log_weight double, worst_word double, label int, toxic int")
+
+
+def least_toxic_word(weights: DataFrame) -> float:
+    """The score of a worst word from which on a document counts as toxic: the one that misjudges the fewest labelled documents.
+
+    Only words more usual in toxic documents count.  Where no bound is better than letting all pass, it is infinite.
+    """
+    step = F.round(F.col("worst_word") * 50).cast("int").alias("step")
+    counts = weights.where("toxic is not null").groupBy(step).agg(F.sum("toxic").alias("toxic"), F.count(F.lit(1)).alias("all"))
+    counts = counts.where("step > 0").orderBy(F.desc("step")).toPandas()
+    gain = np.cumsum(2 * counts["toxic"].to_numpy(float) - counts["all"].to_numpy(float))
+    if not len(gain) or gain.max() <= 0:
+        return np.inf
+    steps, cut = np.append(counts["step"].to_numpy(float), 0), int(np.argmax(gain))
+    return float((steps[cut] + steps[cut + 1]) / 2 / 50)
 
 
 def least_good_weight(weights: DataFrame) -> float:
@@ -155,13 +229,17 @@ def select_good(docs: DataFrame, labels: DataFrame, seed: int = 0, fitted_rows:
     """Resample ``docs`` towards its good documents: one row per selected row, with row, doc_id, log_weight and key.
 
     ``labels`` has (doc_id, quality, toxic).  Half of the good documents fit the model; the others and the bad ones
-    tell which weights are typical.  As many documents are drawn as have a weight typical of good ones; noise decides between documents near that bound only.  All of ``docs`` goes into the raw model and is
+    tell which weights are typical.  As many documents are drawn as have a weight typical of good ones; noise decides between documents near that bound only.
+    Documents with a word as telling as those of toxic ones are not drawn; half of the toxic and clean documents fit that model, the others set its bound.  All of ``docs`` goes into the raw model and is
     weighed, whole texts each.  A null or empty text has weight 1, like text that both models find equally likely.  Repeated
-    rows are weighed each.  Without usable labels of both kinds everything is kept.  ``docs`` is a stored table.
+    rows are weighed each.  Without usable labels of both kinds, good and bad or toxic and clean, that model drops nothing.  ``docs`` is a stored table.
     """
     good, bad = label_lists(labels, fitted_rows)
     fitted, others = good[::2], good[1::2]
-    weights = stored(importance(docs, fit_log_ratios(docs, fitted), others, bad), "importance")
+    toxic, clean = toxic_lists(labels, fitted_rows)
+    toxic_ratios = fit_toxic_ratios(docs, toxic[::2], clean[::2])
+    weights = stored(importance(docs, fit_log_ratios(docs, fitted), others, bad, toxic_ratios, toxic[1::2], clean[1::2]), "importance")
+    weights = weights.where(F.col("worst_word") < least_toxic_word(weights)).drop("worst_word", "toxic")
     k = weights.where(F.col("log_weight") >= least_good_weight(weights)).count()
     return gumbel_top_k(weights.drop("label"), k, seed)
 

@@ -70,10 +70,11 @@ def text_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return data[bounds[0] : bounds[-1]] if len(bounds) else data[:0], bounds - bounds[0] if len(bounds) else np.zeros(1, np.int64)
 
 
-def word_spans(texts: pa.Array, part: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+def word_spans(texts: pa.Array, part: bool = False, around: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """The texts' bytes, where each word starts and stops in them, and each text's bounds in the words.
 
-    ``part`` also parts words before ASCII punctuation that follows an ASCII letter or digit.
+    ``part`` also parts words before ASCII punctuation that follows an ASCII letter or digit,
+    ``around`` from all ASCII punctuation before, inside and behind them.
     """
     data, bounds = text_bytes(texts)
     n = len(data)
@@ -84,6 +85,9 @@ def word_spans(texts: pa.Array, part: bool = False) -> tuple[np.ndarray, np.ndar
     cuts = bounds[(bounds > 0) & (bounds < n)]
     if part:
         cuts = np.append(cuts, np.flatnonzero(ALNUM[data[:-1]] & PUNCTUATION[data[1:]]) + 1)
+    if around:
+        marks = PUNCTUATION[data]
+        cuts = np.append(cuts, np.flatnonzero(marks[:-1] != marks[1:]) + 1)
     begins[cuts] = word[cuts]
     ends[cuts - 1] = word[cuts - 1]
     starts = np.flatnonzero(begins)

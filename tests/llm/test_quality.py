@@ -21,6 +21,17 @@ def test_held_out_accuracy(spark, data_dir):
     assert np.mean(good) > 0.98 and np.mean(bad) < 0.05
 
 
+def test_held_out_toxic_documents(spark, data_dir):
+    docs = spark.read.parquet(os.path.join(data_dir, "sf0.1", "documents.parquet"))
+    labels = spark.read.parquet(os.path.join(data_dir, "sf0.1", "labels.parquet"))
+    kept = {r.doc_id for r in select_good(docs, labels.where("doc_id % 2 = 0")).collect()}
+    held_out = labels.where("doc_id % 2 = 1 and quality = 1").collect()
+    toxic = [r.doc_id not in kept for r in held_out if r.toxic == 1]
+    clean = [r.doc_id not in kept for r in held_out if r.toxic == 0]
+    assert len(toxic) > 100 and len(clean) > 1000
+    assert np.mean(toxic) > 0.8 and np.mean(clean) < 0.03
+
+
 def test_draws_follow_the_weights(spark):
     weights = spark.createDataFrame([(i, i, float(np.log(w))) for i, w in enumerate([1, 2, 7])], "row long, doc_id long, log_weight double")
     first = [gumbel_top_k(weights, 1, seed).first().doc_id for seed in range(60)]
