@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 #: Elements that never hold article text.
 DROPPED_TAGS = frozenset(
-    "head title style script noscript template iframe object svg canvas nav footer aside form button select textarea "
+    "head title style script noscript template iframe object svg canvas nav footer aside button select textarea "
     "input dialog menu".split()
 )
 #: Words in a class, id or role that mark menus, adverts, notices and comments.
@@ -23,6 +23,8 @@ DROPPED_NAMES = frozenset(
     "navigation breadcrumb breadcrumbs footer header masthead related recommended recommendations pagination pager "
     "contentinfo complementary search skip".split()
 )
+#: Those of them that mark text which can be longer than the article.
+TALK_NAMES = frozenset("comment comments commentlist disqus respond reply replies related recommended recommendations".split())
 #: Their class names describe the whole page or article, not a part to drop.
 KEPT_TAGS = frozenset("html body article main".split())
 BLOCK_TAGS = frozenset(
@@ -54,16 +56,19 @@ _MARKUP = re.compile(
 _NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: Names for a layout, a title's place or a page builder's block, which say nothing against the text inside.
+_LAYOUT_NAMES = re.compile(r"\b(?:has|no|with|without)[-_][\w-]*|\b(?:entry|post|article)[-_]header\b|\belementor-widget")
 _COMMAS = re.compile("[,،、，]")
 
 
 class Node:
     """An element: its children are nodes and strings in page order."""
 
-    __slots__ = ("tag", "parent", "children", "points", "n_chars", "n_linked", "dropped")
+    __slots__ = ("tag", "parent", "children", "points", "n_chars", "n_linked", "dropped", "names")
 
-    def __init__(self, tag: str, parent: Node | None, dropped: bool = False) -> None:
+    def __init__(self, tag: str, parent: Node | None, dropped: bool = False, names: frozenset[str] = frozenset()) -> None:
         self.tag, self.parent, self.dropped = tag, parent, dropped
+        self.names = names  # what speaks against the element, unless it holds the page's text
         self.children: list[Node | str] = []
         self.points = 0.0
         self.n_chars = self.n_linked = 0
@@ -72,11 +77,17 @@ class Node:
 def _is_boilerplate(tag: str, attrs: str, inside_article: bool) -> bool:
     if tag in DROPPED_TAGS or tag == "header" and not inside_article:
         return True
-    if tag in KEPT_TAGS or not attrs:
-        return False
-    if _HIDDEN.search(attrs):
-        return True
-    return any(not DROPPED_NAMES.isdisjoint(_WORD.findall((a or b or c).lower())) for _, a, b, c in _NAMES.findall(attrs))
+    return tag not in KEPT_TAGS and bool(attrs) and bool(_HIDDEN.search(attrs))
+
+
+def _doubtful_names(tag: str, attrs: str, inside_article: bool) -> frozenset[str]:
+    """Words in the element's names that mark boilerplate; a form counts as one."""
+    if tag in KEPT_TAGS:
+        return frozenset()
+    words = {"form"} if tag == "form" else set()
+    for _, a, b, c in _NAMES.findall(attrs) if attrs else ():
+        words |= DROPPED_NAMES.intersection(_WORD.findall(_LAYOUT_NAMES.sub(" ", (a or b or c).lower())))
+    return frozenset(words - {"header"} if inside_article else words)
 
 
 def parse(page: str) -> Node:
@@ -111,7 +122,7 @@ def parse(page: str) -> Node:
                     last = node
                 node = node.parent
             at = last.parent if last else at
-        node = Node(tag, at, _is_boilerplate(tag, found["attrs"], articles > 0))
+        node = Node(tag, at, _is_boilerplate(tag, found["attrs"], articles > 0), _doubtful_names(tag, found["attrs"], articles > 0))
         at.children.append(node)
         if tag in RAW_TAGS:
             close = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, pos)
@@ -131,6 +142,34 @@ def _walk(top: Node) -> Iterator[Node]:
         stack += [c for c in reversed(node.children) if isinstance(c, Node) and not c.dropped]
 
 
+def drop_named(top: Node) -> None:
+    """Drop elements whose names mark boilerplate, but not those around the page's main element or most of its text.
+
+    Comments and links to other pages can outgrow an article, so these are kept only for one article with most of the text.
+    """
+    nodes = list(_walk(top))
+    if not any(node.names for node in nodes):
+        return
+    size: dict[Node, int] = {}  # characters outside links
+    talk: dict[Node, int] = {}  # those of them in comments and the like
+    article: dict[Node, int] = {}  # those of the longest article
+    mains = set()
+    for node in reversed(nodes):
+        inside = [c for c in node.children if isinstance(c, Node) and c in size]
+        own = sum(len(c.strip()) for c in node.children if isinstance(c, str))
+        size[node] = 0 if node.tag == "a" else own + sum(size[c] for c in inside)
+        talk[node] = size[node] if node.names & TALK_NAMES else sum(talk[c] for c in inside)
+        article[node] = size[node] if node.tag == "article" else max((article[c] for c in inside), default=0)
+        if node.tag == "main" or not mains.isdisjoint(inside):
+            mains.add(node)
+    for node in nodes:
+        if node.names and node not in mains:
+            if node.names & TALK_NAMES:
+                node.dropped = 2 * article[node] <= size[top]
+            else:
+                node.dropped = 2 * (size[node] - talk[node]) <= size[top] - talk[top]
+
+
 def score(top: Node) -> list[Node]:
     """Give every kept node its points, characters and linked characters."""
     nodes = list(_walk(top))
@@ -160,6 +199,7 @@ def _value(node: Node) -> float:
 
 def main_nodes(top: Node) -> list[Node]:
     """The best container, or the article around it, and those of its siblings that belong to it."""
+    drop_named(top)
     nodes = score(top)
     best = max(nodes, key=_value)  # the outermost of equals
     if not best.n_chars:
@@ -216,7 +256,7 @@ def extract_main_text(pages: DataFrame, column: str = "html") -> DataFrame:
 
     Paragraphs give points for length and commas to the elements around them, less by link density;
     the best element and the siblings that belong to it are the article.  Menus, headers, footers,
-    sidebars, notices, adverts, forms and comments are left out.  A null, empty or text-free page
+    sidebars, notices, adverts, forms and comments are left out, but not an element that only has such a name and holds the page's text.  A null, empty or text-free page
     gives an empty text.  Columns named ``text`` and ``n_chars`` are replaced.
     """
 

@@ -24,6 +24,28 @@ def test_whole_article_and_nothing_else(name):
     assert main_text(PAGES[name]).split("\n") == ["Head", BODY, "Short.", item, "two"]
 
 
+ARTICLE = f"<h1>Head</h1><p>{LONG}</p><p>Short.</p>"
+SIDE = "<div class='sidebar widget'><p>Other things, to read</p></div>"
+
+
+@pytest.mark.parametrize(
+    "page",
+    [
+        f"<div class='layout has-sidebar'><article>{ARTICLE}</article>{SIDE}</div>",
+        f"<div class='no-sidebar'><div>{ARTICLE}</div></div>",
+        f"<div class='page-widget'><div>{ARTICLE}</div>{SIDE}</div>",
+        f"<div class='comments-open'><article>{ARTICLE}</article></div>",
+        f"<article><div class='elementor-widget'><h1>Head</h1></div><div class='elementor-widget'><p>{LONG}</p><p>Short.</p></div></article>",
+        f"<article><div class='entry-header'><h1>Head</h1></div><p>{LONG}</p><p>Short.</p></article>",
+        f"<form id=page><div class=menu><a href=/>Home</a></div><div>{ARTICLE}</div><form><p>Join</p></form></form>",
+        f"<div class=banner><main>{ARTICLE}</main></div><div class=comments>{f'<article><p>{LONG}</p></article>' * 3}</div>",
+        f"<div class=text>{ARTICLE}</div><div class=comments>{f'<article><p>{LONG}</p></article>' * 3}</div>",
+    ],
+)
+def test_names_of_a_layout_do_not_drop_the_article(page):
+    assert main_text(f"<body>{page}</body>").split("\n") == ["Head", BODY, "Short."]
+
+
 def test_references_and_white_space():
     assert main_text("<article><p> a &amp;&lt;b&gt;\n\t c&nbsp;&eacute;<i>x</i>y <br>z</p><p> </p>&#65;</article>") == "a &<b> c éxy z\nA"
 
