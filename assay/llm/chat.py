@@ -4,6 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.window import Window
+
+from ..operators.relational import global_row_number
+from .tables import with_row_id
 
 #: Frame of a turn: opening, name, break, text, closing.
 TURN_OPEN, NAME_END, TURN_CLOSE = "<|im_start|>", "\n", "<|im_end|>\n"
@@ -13,6 +17,22 @@ def _or_empty(c: Column) -> Column:
     return F.coalesce(c, F.lit(""))
 
 
+def _cut_parts(rows: DataFrame, turns_per_part: int) -> DataFrame:
+    """Add ``part``: each dialogue's rows in order, ``turns_per_part`` at a time.
+
+    Rows are numbered over the whole table.  Where a dialogue starts is looked up by dialogue and block of numbers, so
+    that the rows of a long dialogue do not meet in one task.  Texts are ordered by their first characters, which keeps
+    the sampled sort keys small.
+    """
+    order = [F.col("conv_id"), F.col("turn"), F.col("role"), F.substring("text", 1, 64), F.col("__row")]
+    numbered = global_row_number(rows, order, "__n").withColumn("__block", F.floor(F.col("__n") / turns_per_part))
+    starts = numbered.groupBy(F.col("conv_id").alias("__conv"), F.col("__block").alias("__of")).agg(F.min("__n").alias("__start"))
+    starts = starts.withColumn("__start", F.min("__start").over(Window.partitionBy("__conv")))
+    placed = numbered.join(starts, F.col("conv_id").eqNullSafe(F.col("__conv")) & (F.col("__block") == F.col("__of")))
+    part = F.floor((F.col("__n") - F.col("__start")) / turns_per_part).cast("long")
+    return placed.select("conv_id", part.alias("part"), "turn", "role", "text")
+
+
 def rotate_perspectives(
     turns: DataFrame,
     narrators: tuple[str, ...] = ("system",),
@@ -32,20 +52,20 @@ def rotate_perspectives(
     * ``n_turns`` and ``n_trained``.
 
     A dialogue of up to ``turns_per_part`` turns is part 0.  A longer one continues in further
-    parts, cut by turn number, so no task holds an endless dialogue; the parts in order give the
-    whole.  A null text renders as an empty turn, a null role as speaker ``unknown``, a null turn
-    comes first; rows without conv_id form one dialogue.  Repeated turns are all rendered.  A dialogue
+    parts of as many rows, whatever their turn numbers, so no task holds an endless dialogue; the
+    parts in order give the whole.  A null text renders as an empty turn, a null role as speaker ``unknown``, a null turn
+    comes first; rows without conv_id form one dialogue.  Repeated turns are all rendered.  ``turns`` is a stored table.  A dialogue
     with narrators only has no perspective and no row; an empty table gives no rows.
     """
-    rows = turns.select(
+    rows = with_row_id(turns).select(
+        "__row",
         "conv_id",
-        F.coalesce(F.floor(F.col("turn") / turns_per_part), F.lit(0)).cast("long").alias("part"),
         "turn",
         F.coalesce(F.col("role"), F.lit("unknown")).alias("role"),
         _or_empty(F.col("text")).alias("text"),
     )
     speakers = rows.where(~F.col("role").isin(*narrators)).groupBy(F.col("conv_id").alias("__conv"), F.col("role").alias("speaker")).count()
-    parts = rows.groupBy("conv_id", "part").agg(
+    parts = _cut_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
     views = parts.join(speakers.drop("count"), F.col("conv_id").eqNullSafe(F.col("__conv"))).drop("__conv")

@@ -34,6 +34,14 @@ def test_long_dialogues_continue_in_parts(spark):
         assert "".join(parts[7, p, who].text for p in range(3)) == whole[7, 0, who].text
 
 
+def test_parts_are_bounded_whatever_the_turn_numbers(spark):
+    lost = [(None, i % 3, "ab"[i % 2], f"t{i}") for i in range(21)]
+    unnumbered, repeated = [(1, None, "a", f"t{i}") for i in range(9)], [(2, 5, "a", "same")] * 10
+    got = rendered(spark, lost + unnumbered + repeated + [(3, 0, "a", "x"), (3, 900, "a", "y")], turns_per_part=4)
+    turns = lambda conv: [got[k].n_turns for k in sorted((k for k in got if k[0] == conv and k[2] == "a"), key=lambda k: k[1])]
+    assert turns(None) == [4, 4, 4, 4, 4, 1] and turns(1) == [4, 4, 1] and turns(2) == [4, 4, 2] and turns(3) == [2]
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (2, 0, "a", "x"), (2, 0, "a", "x"), (3, 0, "system", "alone"), (4, 0, "a", "z" * 100_000)]
     got = rendered(spark, rows)
