@@ -207,7 +207,8 @@ def main_nodes(top: Node) -> list[Node]:
     node, top_value = best, _value(best)
     while node:
         if node.tag in ("article", "main"):
-            return [node]
+            best = node
+            break
         if _value(node) >= SHARED * top_value:  # it holds more than what the best passed up
             best = node
         node = node.parent

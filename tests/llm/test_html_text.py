@@ -46,6 +46,13 @@ def test_names_of_a_layout_do_not_drop_the_article(page):
     assert main_text(f"<body>{page}</body>").split("\n") == ["Head", BODY, "Short."]
 
 
+@pytest.mark.parametrize("tag", ["article", "div"])
+def test_siblings_of_the_article_belong_to_it(tag):
+    assert main_text(f"<main><h1>Head</h1><{tag}><p>{LONG}</p><p>Short.</p></{tag}></main>").split("\n") == ["Head", BODY, "Short."]
+    pair = f"<body><{tag}><p>{LONG * 2}</p></{tag}><{tag}><p>{LONG}</p></{tag}><footer>(c)</footer></body>"
+    assert main_text(pair).split("\n") == [(LONG * 2).strip(), BODY]
+
+
 def test_references_and_white_space():
     assert main_text("<article><p> a &amp;&lt;b&gt;\n\t c&nbsp;&eacute;<i>x</i>y <br>z</p><p> </p>&#65;</article>") == "a &<b> c éxy z\nA"
 
