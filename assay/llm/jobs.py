@@ -9,7 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import fresh_path
-from . import chat, decontaminate, exact_dedup, html_text, ngram_join, packing, quality, sharding, token_counts, warc
+from . import (
+    chat, decontaminate, exact_dedup, hard_negatives, html_text, ngram_join, packing, phrases, quality, sharding, token_counts, top_k, warc,
+)
 from .tables import read_text_table
 
 
@@ -91,3 +93,19 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     """Documents that hold a benchmark item, copied or paraphrased, with the item."""
     docs, items = (read_text_table(spark, folder, name) for name in ("documents", "benchmark"))
     return decontaminate.find_leaks(docs, items).drop("row")
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most telling phrases of two and three words in each language."""
+    return phrases.mine_phrases(read_text_table(spark, folder, "documents"), support=10, best=2000)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest vectors of every hundredth one."""
+    return top_k.nearest_vectors(read_text_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, k=10, scale=1024)
+
+
+def hard_negative_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Hard negatives of every hundredth vector, where the label of every seventh one is taken to be the next label."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.mine_hard_negatives(read_text_table(spark, folder, "embeddings"), F.col("vec_id") % 100 == 0, label)

@@ -11,6 +11,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Bytes hashed together; bounds the memory of one step whatever a text's length.
 WINDOW_BYTES = 1 << 20
@@ -94,6 +95,19 @@ def word_spans(texts: pa.Array, part: bool = False, around: bool = False) -> tup
     return data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, bounds).astype(np.int64)
 
 
+def by_bytes(batches: Iterator[pa.RecordBatch], column: str | int, limit: int, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+    """The batches cut into slices of at most ``limit`` bytes of text and ``rows`` rows; a longer text is one of its own."""
+    for batch in batches:
+        texts = batch.column(column)
+        ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False).astype(np.int64))
+        at = 0
+        while at < batch.num_rows:
+            upto = int(np.searchsorted(ends, (ends[at - 1] if at else 0) + limit, "right"))
+            upto = min(max(upto, at + 1), at + rows)
+            yield batch.slice(at, upto - at)
+            at = upto
+
+
 def hash_spans(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
     """A hash of the bytes from each start to its stop; spans are in order and apart."""
     out = np.empty(len(starts), np.uint64)
