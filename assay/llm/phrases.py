@@ -79,7 +79,7 @@ class Phrases:
             letters = self.data[np.arange(offsets[-1]) + np.repeat(self.starts[at] - offsets[:-1], sizes)]
             letters = letters + ((letters >= 65) & (letters <= 90)) * np.uint8(32)
             words.append(pa.LargeStringArray.from_buffers(len(at), pa.py_buffer(offsets), pa.py_buffer(letters)))
-        return pc.binary_join_element_wise(*words, " ") if length > 1 else words[0]
+        return pc.binary_join_element_wise(*words, pa.scalar(" ", pa.large_string())) if length > 1 else words[0]
 
     def language(self, first: np.ndarray) -> pa.Array:
         return self.languages.dictionary.take(self.languages.indices.take(pa.array(self.document[first])))
