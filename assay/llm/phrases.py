@@ -31,7 +31,9 @@ LONGEST = 3
 #: Bits of the table of candidates, as a power of two.  Phrases that share a bit with a candidate are counted for nothing.
 FILTER_BITS = 27
 #: Bytes of text whose phrases are counted together in a task.
-STEP = 24 << 20
+STEP = 12 << 20
+#: Phrases whose text is handed on together.
+ROWS = 100_000
 
 _KINDS = np.zeros(256, np.uint8)
 _KINDS[[0x20, 0x09]] = 1  # between words
@@ -51,8 +53,7 @@ class Phrases:
         inner = bounds[(bounds > 0) & (bounds < len(word))]
         begins[inner], ends[inner - 1] = word[inner], word[inner - 1]
         self.starts, self.stops = np.flatnonzero(begins), np.flatnonzero(ends) + 1
-        breaks = np.cumsum(kinds == 2)
-        self.piece = breaks[self.starts]
+        self.piece = np.cumsum(kinds == 2, dtype=np.int32)[self.starts]
         self.words_to = np.searchsorted(self.starts, bounds)
         self.document = np.repeat(np.arange(len(texts)), np.diff(self.words_to))
         self.languages = languages.dictionary_encode()
@@ -142,22 +143,22 @@ def frequent_somewhere(docs: DataFrame, support: int, shards: int = SHARDS) -> n
 def count_candidates(docs: DataFrame, candidates: np.ndarray) -> DataFrame:
     """(lang, n_words, phrase, f) of every phrase whose bit is set, and the words of each language as the phrase of no words."""
 
+    def batch(lang: pa.Array, length: int, text: pa.Array, counts: np.ndarray) -> pa.RecordBatch:
+        columns = [lang.cast(pa.string()), pa.array(np.full(len(counts), length, np.int32)), text.cast(pa.string()), pa.array(counts)]
+        return pa.RecordBatch.from_arrays(columns, names=["lang", "n_words", "phrase", "f"])
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for phrases in _phrases(batches):
-            words = np.bincount(phrases.languages.indices.take(pa.array(phrases.document)).to_numpy(), minlength=len(phrases.languages.dictionary))
-            parts = [(phrases.languages.dictionary, 0, pa.array([""] * len(words), pa.large_string()), words)]
+            names = phrases.languages.dictionary
+            words = np.bincount(phrases.languages.indices.to_numpy(), np.diff(phrases.words_to), len(names)).astype(np.int64)
+            yield batch(names, 0, pa.array([""] * len(names), pa.string()), words)
             for length in range(1, LONGEST + 1):
                 found, first, counts = phrases.distinct(length)
                 at = found >> np.uint64(64 - FILTER_BITS)
                 set_ = (candidates[at >> np.uint64(3)] >> (np.uint8(7) - (at & np.uint64(7)).astype(np.uint8))) & 1 == 1
-                parts.append((phrases.language(first[set_]), length, phrases.text(first[set_], length), counts[set_]))
-            for lang, length, text, counts in parts:
-                for i in range(0, len(counts), 100_000):
-                    few = slice(i, i + 100_000)
-                    yield pa.RecordBatch.from_arrays(
-                        [lang[few].cast(pa.string()), pa.array(np.full(len(counts[few]), length, np.int32)), text[few].cast(pa.string()), pa.array(counts[few])],
-                        names=["lang", "n_words", "phrase", "f"],
-                    )
+                first, counts = first[set_], counts[set_]
+                for few in (slice(i, i + ROWS) for i in range(0, len(first), ROWS)):
+                    yield batch(phrases.language(first[few]), length, phrases.text(first[few], length), counts[few])
 
     counted = docs.mapInArrow(count, "lang string, n_words int, phrase string, f long")
     return counted.groupBy("lang", "n_words", "phrase").agg(F.sum("f").alias("f"))
