@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from .components import connected_components
 from .tables import stored, with_row_id
-from .words import mix, shingle_sets
+from .words import by_bytes, mix, shingle_sets
 
 #: Share of all shingles that step 1 counts.  It must exceed the share in which linked sets may differ.
 COUNTED = 0.35
@@ -54,23 +54,21 @@ def shingle_identities(docs: DataFrame, width: int = 5) -> DataFrame:
     bound = np.uint64(int(COUNTED * 2**64))
 
     def identify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                some = batch.slice(at, 500)
-                sizes, keys, counted = [], [], []
-                for s in shingle_sets(some.column(2), width):
-                    sizes.append(len(s))
-                    keys.append((int(s.sum()), int(mix(s ^ np.uint64(len(s))).sum())))
-                    counted.append(s[: np.searchsorted(s, bound)])
-                k = np.array(keys, np.uint64).view(np.int64).reshape(-1, 2)
-                offsets = np.cumsum([0, *map(len, counted)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        some.column(0), some.column(1).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(k[:, 0]), pa.array(k[:, 1]),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(counted).view(np.int64))),
-                    ],
-                    names=["row", "doc_id", "n", "k1", "k2", "counted"],
-                )
+        for some in by_bytes(batches, 2):
+            sizes, keys, counted = [], [], []
+            for s in shingle_sets(some.column(2), width):
+                sizes.append(len(s))
+                keys.append((int(s.sum()), int(mix(s ^ np.uint64(len(s))).sum())))
+                counted.append(s[: np.searchsorted(s, bound)])
+            k = np.array(keys, np.uint64).view(np.int64).reshape(-1, 2)
+            offsets = np.cumsum([0, *map(len, counted)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    some.column(0), some.column(1).cast(pa.int64()), pa.array(sizes, pa.int64()), pa.array(k[:, 0]), pa.array(k[:, 1]),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(counted).view(np.int64))),
+                ],
+                names=["row", "doc_id", "n", "k1", "k2", "counted"],
+            )
 
     schema = "row long, doc_id long, n long, k1 long, k2 long, counted array<long>"
     return with_row_id(docs.select("doc_id", "text"), "row").select("row", "doc_id", "text").mapInArrow(identify, schema)
@@ -97,18 +95,16 @@ def ordered_sets(docs: DataFrame, sets: DataFrame, percent: int, width: int = 5)
     """The linkable sets with their shared shingles, rarest first: row, n, sketch, ``shingles``."""
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, 200):
-                some = batch.slice(at, 200)
-                found = list(shingle_sets(some.column(1), width))
-                offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        some.column(0), pa.array([_sketch(s) for s in found], pa.binary()),
-                        pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64))),
-                    ],
-                    names=["row", "sketch", "shingles"],
-                )
+        for some in by_bytes(batches, 1):
+            found = list(shingle_sets(some.column(1), width))
+            offsets = np.cumsum([0, *map(len, found)], dtype=np.int32)
+            yield pa.RecordBatch.from_arrays(
+                [
+                    some.column(0), pa.array([_sketch(s) for s in found], pa.binary()),
+                    pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate(found).view(np.int64))),
+                ],
+                names=["row", "sketch", "shingles"],
+            )
 
     texts = with_row_id(docs.select("doc_id", "text"), "row").select("row", "text").join(sets.select("row"), "row", "left_semi")
     whole = stored(texts.mapInArrow(read, "row long, sketch binary, shingles array<long>"), "shingle-sets")
@@ -203,7 +199,7 @@ class Trie:
 
     def __init__(self, sets: list[np.ndarray], sizes: np.ndarray) -> None:
         """``sets`` are rising arrays of shared shingles; ``sizes`` count all shingles of each set."""
-        order = sorted(range(len(sets)), key=lambda i: sets[i].tolist())
+        order = sorted(range(len(sets)), key=lambda i: sets[i].astype(">i8").tobytes())  # as their numbers, which are not negative
         self.home: dict[int, Trie.Node] = {}
         self.sets, self.sizes = sets, sizes
         self.root, nodes = None, []

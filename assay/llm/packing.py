@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 
-from .words import hash_spans, word_spans
+from .words import by_bytes, hash_spans, word_spans
 
 #: Cost, in tokens of padding, of a cut inside a document: after a sentence, or elsewhere.
 SENTENCE_CUT, WORD_CUT = 32, 128
@@ -21,8 +21,8 @@ SENTENCE_CUT, WORD_CUT = 32, 128
 WORD_CUT_EVERY = 64
 #: Windows planned together; the last ones are planned again with what follows.
 PLANNED_WINDOWS, REPLANNED_WINDOWS = 64, 2
-#: Words whose ids are remembered, and documents that are encoded together.
-REMEMBERED_WORDS, DOCUMENTS = 2_000_000, 500
+#: Words whose ids are remembered.
+REMEMBERED_WORDS = 2_000_000
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
@@ -237,13 +237,11 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, end_id: int, window: in
                 names=["doc_id", "start", "length", "doc_tokens", "sequence_id", "offset", "ids"],
             )
 
-        for some in batches:
-            for at in range(0, some.num_rows, DOCUMENTS):
-                few = some.slice(at, DOCUMENTS)
-                for doc_id, (ids, ends) in zip(few.column(0).to_pylist(), encoder.encode(few.column(1))):
-                    rows += packer.add(doc_id, np.append(ids, end), ends)
-                    if len(rows) > 2000:
-                        yield batch()
+        for few in by_bytes(batches, 1):
+            for doc_id, (ids, ends) in zip(few.column(0).to_pylist(), encoder.encode(few.column(1))):
+                rows += packer.add(doc_id, np.append(ids, end), ends)
+                if len(rows) > 2000:
+                    yield batch()
         rows += packer.finish()
         if rows:
             yield batch()

@@ -93,7 +93,7 @@ def hash_names(names: pa.Array) -> np.ndarray:
 
 
 def _phrases(batches: Iterator[pa.RecordBatch]) -> Iterator[Phrases]:
-    for some in by_bytes(batches, "text", STEP):
+    for some in by_bytes(batches, "text", STEP, 100_000):
         yield Phrases(some.column("text"), some.column("lang"))
 
 

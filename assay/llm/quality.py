@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.relational import global_row_number
 from .tables import stored, with_row_id
-from .words import ALNUM, PUNCTUATION, hash_spans, mix, word_spans
+from .words import PUNCTUATION, by_bytes, hash_spans, mix, word_spans
 
 #: Cells that n-grams are hashed to, and labelled documents that the good model is fitted on at most.
 CELLS, FITTED_ROWS = 1 << 17, 50_000
@@ -28,8 +28,6 @@ DOUBT = 20
 #: Cells that words are hashed to for the toxic model, and documents' worth of doubt about each.  The worst word counts
 #: alone there, so cells are many enough that clean words rarely share one with an insult.
 TOXIC_CELLS, TOXIC_DOUBT = 1 << 20, 2
-#: Documents hashed together.
-DOCUMENTS = 500
 
 _UPPER = np.array([65 <= b <= 90 for b in range(256)])
 _DIGIT = np.array([48 <= b <= 57 for b in range(256)])
@@ -99,13 +97,11 @@ def fit_log_ratios(docs: DataFrame, good: np.ndarray) -> np.ndarray:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         every, chosen = np.zeros(CELLS, np.int64), np.zeros(CELLS, np.int64)
-        for batch in batches:
-            for at in range(0, batch.num_rows, DOCUMENTS):
-                some = batch.slice(at, DOCUMENTS)
-                cells, bounds = ngram_cells(some.column(1))
-                every += np.bincount(cells.ravel(), minlength=CELLS)
-                mine = np.repeat(_holds(good, some.column(0)), np.diff(bounds))
-                chosen += np.bincount(cells[mine].ravel(), minlength=CELLS)
+        for some in by_bytes(batches, 1):
+            cells, bounds = ngram_cells(some.column(1))
+            every += np.bincount(cells.ravel(), minlength=CELLS)
+            mine = np.repeat(_holds(good, some.column(0)), np.diff(bounds))
+            chosen += np.bincount(cells[mine].ravel(), minlength=CELLS)
         used = np.flatnonzero(every)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(every[used]), pa.array(chosen[used])], names=["cell", "every", "chosen"])
 
@@ -132,14 +128,14 @@ def fit_toxic_ratios(docs: DataFrame, toxic: np.ndarray, clean: np.ndarray) -> n
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         n_toxic, n_clean = np.zeros(TOXIC_CELLS, np.int64), np.zeros(TOXIC_CELLS, np.int64)
-        for batch in batches:
-            is_toxic = _holds(toxic, batch.column(0))
-            for n, chosen in ((n_toxic, is_toxic), (n_clean, _holds(clean, batch.column(0)))):
-                texts = batch.column(1).filter(pa.array(chosen))
-                for at in range(0, len(texts), DOCUMENTS):
-                    cells, bounds = toxic_cells(texts.slice(at, DOCUMENTS))
-                    document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-                    n += np.bincount(np.unique(document * TOXIC_CELLS + cells) % TOXIC_CELLS, minlength=TOXIC_CELLS)
+        labelled = np.concatenate([toxic, clean])
+        for some in by_bytes((b.filter(pa.array(_holds(labelled, b.column(0)))) for b in batches), 1):
+            is_toxic = _holds(toxic, some.column(0))
+            cells, bounds = toxic_cells(some.column(1))
+            document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
+            pairs = np.unique(document * TOXIC_CELLS + cells)
+            for n, chosen in ((n_toxic, is_toxic), (n_clean, ~is_toxic)):
+                n += np.bincount(pairs[chosen[pairs // TOXIC_CELLS]] % TOXIC_CELLS, minlength=TOXIC_CELLS)
         used = np.flatnonzero(n_toxic + n_clean)
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n_toxic[used]), pa.array(n_clean[used])], names=["cell", "toxic", "clean"])
 
@@ -163,20 +159,18 @@ def importance(
         return pa.array(is_yes.astype(np.int32), mask=~(is_yes | is_no))
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for at in range(0, batch.num_rows, DOCUMENTS):
-                some = batch.slice(at, DOCUMENTS)
-                cells, bounds = ngram_cells(some.column(2))
-                sums = np.append(0, np.cumsum(ratios[cells].sum(axis=1, dtype=np.float64)))
-                words, ends = toxic_cells(some.column(2))
-                worst, has_words = np.zeros(some.num_rows), np.diff(ends) > 0
-                if len(words):
-                    worst[has_words] = np.maximum.reduceat(toxic_ratios[words], ends[:-1][has_words])
-                ids = some.column(1)
-                yield pa.RecordBatch.from_arrays(
-                    [some.column(0), ids, pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), pa.array(worst), flags(ids, good, bad), flags(ids, toxic, clean)],
-                    names=["row", "doc_id", "log_weight", "worst_word", "label", "toxic"],
-                )
+        for some in by_bytes(batches, 2):
+            cells, bounds = ngram_cells(some.column(2))
+            sums = np.append(0, np.cumsum(ratios[cells].sum(axis=1, dtype=np.float64)))
+            words, ends = toxic_cells(some.column(2))
+            worst, has_words = np.zeros(some.num_rows), np.diff(ends) > 0
+            if len(words):
+                worst[has_words] = np.maximum.reduceat(toxic_ratios[words], ends[:-1][has_words])
+            ids = some.column(1)
+            yield pa.RecordBatch.from_arrays(
+                [some.column(0), ids, pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), pa.array(worst), flags(ids, good, bad), flags(ids, toxic, clean)],
+                names=["row", "doc_id", "log_weight", "worst_word", "label", "toxic"],
+            )
 
     rows = with_row_id(docs.select(F.col("doc_id").cast("long"), "text"), "row").select("row", "doc_id", "text")
     return rows.mapInArrow(weigh, "row long, doc_id long, log_weight double, worst_word double, label int, toxic int")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import base64
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -10,9 +11,14 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from .words import by_bytes
+
 #: How byte-level vocabularies of this family part a text before merging.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+#: White space that is encoded apart: the pattern's look-ahead fails on runs of a million.
+_LONG_BLANKS = re.compile(r"[^\S\x1c-\x1f]{100000,}")
+
 COUNTS = "doc_id long, section int, start long, n_chars long, n_tokens long, n_shared long, doc_tokens long"
 
 
@@ -24,13 +30,20 @@ class ByteTokenizer:
 
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks.splitlines())}
         self.encoding = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+        self.blanks = tiktoken.Encoding("blanks", pat_str=r"\s+", mergeable_ranks=merges, special_tokens={})
         self.n_bytes = np.zeros(max(merges.values()) + 1, np.int64)
         for token, rank in merges.items():
             self.n_bytes[rank] = len(token)
 
     def token_ends(self, text: str) -> np.ndarray:
         """Where each token of the text ends, in UTF-8 bytes."""
-        return np.cumsum(self.n_bytes[self.encoding.encode_to_numpy(text, disallowed_special=())])
+        ids, at = [], 0
+        for run in _LONG_BLANKS.finditer(text):
+            stop = run.end() - (run.end() < len(text))  # the last blank before a word is parted from the others
+            ids += [self.encoding.encode_to_numpy(text[at : run.start()], disallowed_special=()), self.blanks.encode_to_numpy(run[0][: stop - run.start()])]
+            at = stop
+        ids.append(self.encoding.encode_to_numpy(text[at:], disallowed_special=()))
+        return np.cumsum(self.n_bytes[np.concatenate(ids)])
 
 
 @lru_cache(maxsize=2)
@@ -73,25 +86,23 @@ def count_tokens_by_section(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = byte_tokenizer(ranks)
-        for some in batches:
-            for at in range(0, some.num_rows, 500):
-                few = some.slice(at, 500)
-                parts = []
-                for text in few.column(1).to_pylist():
-                    text = text or ""
-                    data = text.encode()
-                    sections, tokens = line_ends(data), tokenizer.token_ends(text)
-                    chars = sections
-                    if len(data) > len(text):
-                        chars = np.append(0, np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80))[sections]
-                    starts = np.append(0, chars)[:-1]
-                    own, shared = attribute(tokens, sections)
-                    parts.append((np.arange(len(sections)), starts, chars - starts, own, shared, np.full(len(sections), len(tokens))))
-                rows = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
-                columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)]
-                yield pa.RecordBatch.from_arrays(
-                    [few.column(0).cast(pa.int64()).take(pa.array(rows)), columns[0].cast(pa.int32()), *columns[1:]],
-                    names=["doc_id", "section", "start", "n_chars", "n_tokens", "n_shared", "doc_tokens"],
-                )
+        for few in by_bytes(batches, 1):
+            parts = []
+            for text in few.column(1).to_pylist():
+                text = text or ""
+                data = text.encode()
+                sections, tokens = line_ends(data), tokenizer.token_ends(text)
+                chars = sections
+                if len(data) > len(text):
+                    chars = np.append(0, np.cumsum(np.frombuffer(data, np.uint8) & 0xC0 != 0x80))[sections]
+                starts = np.append(0, chars)[:-1]
+                own, shared = attribute(tokens, sections)
+                parts.append((np.arange(len(sections)), starts, chars - starts, own, shared, np.full(len(sections), len(tokens))))
+            rows = np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])
+            columns = [pa.array(np.concatenate(c).astype(np.int64)) for c in zip(*parts)]
+            yield pa.RecordBatch.from_arrays(
+                [few.column(0).cast(pa.int64()).take(pa.array(rows)), columns[0].cast(pa.int32()), *columns[1:]],
+                names=["doc_id", "section", "start", "n_chars", "n_tokens", "n_shared", "doc_tokens"],
+            )
 
     return docs.select("doc_id", "text").mapInArrow(count, COUNTS)

@@ -15,6 +15,8 @@ import pyarrow.compute as pc
 
 #: Bytes hashed together; bounds the memory of one step whatever a text's length.
 WINDOW_BYTES = 1 << 20
+#: Text and documents that are handled together, unless a caller says otherwise.
+TEXT_BYTES, DOCUMENTS = 4 << 20, 500
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
@@ -95,7 +97,7 @@ def word_spans(texts: pa.Array, part: bool = False, around: bool = False) -> tup
     return data, starts, np.flatnonzero(ends) + 1, np.searchsorted(starts, bounds).astype(np.int64)
 
 
-def by_bytes(batches: Iterator[pa.RecordBatch], column: str | int, limit: int, rows: int = 10_000) -> Iterator[pa.RecordBatch]:
+def by_bytes(batches: Iterator[pa.RecordBatch], column: str | int, limit: int = TEXT_BYTES, rows: int = DOCUMENTS) -> Iterator[pa.RecordBatch]:
     """The batches cut into slices of at most ``limit`` bytes of text and ``rows`` rows; a longer text is one of its own."""
     for batch in batches:
         texts = batch.column(column)

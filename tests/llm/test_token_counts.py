@@ -1,13 +1,14 @@
 """Token attribution against a tokenizer's own offsets and a brute-force rule."""
 
 import os
+import re
 from collections import Counter
 from pathlib import Path
 
 import numpy as np
 import pytest
 
-from assay.llm.token_counts import attribute, count_tokens_by_section
+from assay.llm.token_counts import ByteTokenizer, attribute, count_tokens_by_section
 
 SCHEMA = "doc_id long, text string, section string, start string"
 
@@ -60,3 +61,20 @@ def test_a_token_goes_to_the_section_with_most_of_it():
 def test_empty_table(spark, folder):
     ranks = (folder / "byte_bpe_50k.tiktoken").read_bytes()
     assert count_tokens_by_section(spark.createDataFrame([], SCHEMA), ranks).count() == 0
+
+
+def test_long_white_space(spark, folder, monkeypatch):
+    ranks = (folder / "byte_bpe_50k.tiktoken").read_bytes()
+    tokenizer = ByteTokenizer(ranks)
+    runs = [f"{a}{blank * 100_001}{b}" for blank in (" ", "\n", " \n") for a in ("", "a") for b in ("", "b", ".", " b")]
+    apart = [tokenizer.token_ends(t) for t in runs]
+    monkeypatch.setattr(tokenizer, "blanks", None)
+    monkeypatch.setattr("assay.llm.token_counts._LONG_BLANKS", re.compile("(?!)"))
+    assert all((tokenizer.token_ends(t) == ends).all() for t, ends in zip(runs, apart))
+    monkeypatch.undo()
+
+    long = [(1, "a" + " " * 2_000_000 + "b", "", ""), (2, "\n" * 2_000_000, "", "")]
+    got = count_tokens_by_section(spark.createDataFrame(long, SCHEMA), ranks).groupBy("doc_id").agg({"n_tokens": "sum", "doc_tokens": "max", "n_chars": "sum"})
+    sums = {r.doc_id: r for r in got.collect()}
+    assert all(r["sum(n_tokens)"] == r["max(doc_tokens)"] > 0 for r in sums.values())
+    assert {i: r["sum(n_chars)"] for i, r in sums.items()} == {1: 2_000_002, 2: 2_000_000}
