@@ -3,8 +3,9 @@
 The index is cut into shards by digest.  Each shard holds a cuckoo filter of
 16-bit fingerprints and, beside it, the full digests that are live.  A digest
 the filter does not know is new; one it seems to know is checked against the
-stored digests.  Digests can be inserted and deleted; a filter that overflows is
-rebuilt at twice the size from the stored ones.
+stored digests, and is a copy if it is there.  Digests can be inserted and deleted; a
+filter that overflows is rebuilt at twice the size from the stored ones, and an index
+that outgrows its shards is dealt into more of them.
 """
 
 from __future__ import annotations
@@ -97,7 +98,7 @@ def _update_shard(key: tuple, held: pd.DataFrame, batch: pd.DataFrame) -> pd.Dat
     live = held[held["digest"].notna()].copy()
     live["known"] = True
     packed = held["slots"].dropna()
-    filter_ = CuckooFilter(slots=packed.iloc[0]) if len(packed) else CuckooFilter.of(np.zeros(0, np.uint64))
+    filter_ = CuckooFilter(slots=packed.iloc[0]) if len(packed) else CuckooFilter.of(_hashes(live["digest"]))
 
     gone = batch[batch["copies"] < 0]
     if len(gone):
@@ -105,16 +106,19 @@ def _update_shard(key: tuple, held: pd.DataFrame, batch: pd.DataFrame) -> pd.Dat
         filter_.delete(_hashes(live["digest"][dropped]))
         live = live[~dropped]
 
-    new = batch[batch["copies"] > 0]
-    if len(new):
+    added = batch[batch["copies"] > 0].assign(known=False)
+    # The first record of each digest, then the second, the next two, the next four ...: all but the first meet it in the filter.
+    turn = np.ceil(np.log2(added.groupby("digest").cumcount() + 1)).astype(int)
+    for _, new in added.groupby(turn):
         hit = filter_.contains(_hashes(new["digest"]))
         known = np.zeros(len(new), bool)
         known[hit] = new["digest"][hit].isin(set(live["digest"])).to_numpy()
-        fresh = new[~known].assign(known=False)
+        fresh = new[~known]
         if known.any():
-            both = pd.concat([live, new[known].assign(known=True)])
+            both = pd.concat([live, new[known]])
             best = both.sort_values(["n_chars", "doc_id", "row"], ascending=[False, True, True]).drop_duplicates("digest")
-            live = best.drop(columns="copies").merge(both.groupby("digest", as_index=False)["copies"].sum(), on="digest")
+            sums = both.groupby("digest", as_index=False).agg({"copies": "sum", "known": "max"})
+            live = best.drop(columns=["copies", "known"]).merge(sums, on="digest")
         live = pd.concat([live, fresh]) if len(live) else fresh
         if not filter_.insert(_hashes(fresh["digest"])):
             filter_ = CuckooFilter.of(_hashes(live["digest"]))
@@ -132,12 +136,12 @@ def _shard_of(digest: Column, shards: int) -> Column:
 def update_index(index: DataFrame | None, changes: DataFrame, shards: int) -> DataFrame:
     """Insert and delete digests, and return the next state of the index.
 
-    ``changes`` has one row per digest: (digest, copies, n_chars, doc_id, row),
-    where ``copies`` below 0 deletes the digest.  In the returned table, rows with
+    ``changes`` has rows (digest, copies, n_chars, doc_id, row), several for a digest where it comes from
+    several places; ``copies`` below 0 deletes the digest.  In the returned table, rows with
     a digest are live ones: ``copies`` so far, the record that stays for it
     (most characters, then smallest doc_id, then row), and ``known``, false for
     those this call brought in.  The other row of a shard holds its filter.
-    ``index`` is an earlier state with the same number of shards, or None.  No number may be null.
+    ``index`` is an earlier state with the same number of shards, or None; ``resize_index`` gives it more.  No number may be null.
     """
     if index is None:
         index = changes.sparkSession.createDataFrame([], INDEX_SCHEMA)
@@ -145,6 +149,11 @@ def update_index(index: DataFrame | None, changes: DataFrame, shards: int) -> Da
     return index.groupBy("shard").cogroup(batch.groupBy("shard")).applyInPandas(_update_shard, INDEX_SCHEMA)
 
 
+def resize_index(index: DataFrame, shards: int) -> DataFrame:
+    """The live digests of an index, dealt into another number of shards; the next update builds their filters."""
+    return index.where(F.col("digest").isNotNull()).withColumn("shard", _shard_of(F.col("digest"), shards))
+
+
 def text_digests(docs: DataFrame) -> DataFrame:
     """Per row: doc_id, digest of the text without ASCII white space, and code points of the text as it is."""
     text = F.coalesce(F.col("text"), F.lit(""))
@@ -163,12 +172,12 @@ def group_copies(docs: DataFrame) -> DataFrame:
     first of rows that repeat it.  ``docs`` is a stored table; columns other than
     doc_id and text are not read.  Returns row, doc_id, digest, keep_id, keep_row, group_size and kept.
 
-    Copies are counted before they are shuffled, so a text that fills a third of the table reaches
-    its shard as one record.
+    Copies are counted within each input partition first, so a text that fills a third of the table reaches
+    its shard as one record from each.  The index finds those of other partitions.
     """
     records = stored(text_digests(docs), "digests")
     rank = F.struct((-F.col("n_chars")).alias("less"), F.coalesce("doc_id", F.lit(NO_ID)).alias("doc_id"), "row")
-    changes = records.groupBy("digest").agg(F.count(F.lit(1)).alias("copies"), F.min(rank).alias("best")).select(
+    changes = records.groupBy("digest", F.shiftright("row", 33).alias("partition")).agg(F.count(F.lit(1)).alias("copies"), F.min(rank).alias("best")).select(
         "digest", "copies", (-F.col("best.less")).alias("n_chars"), F.col("best.doc_id").alias("doc_id"), F.col("best.row").alias("row")
     )
     shards = records.count() // DIGESTS_PER_SHARD + 1

@@ -4,9 +4,11 @@ import hashlib
 import re
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
-from assay.llm.exact_dedup import CuckooFilter, drop_copies, group_copies, update_index
+from assay.llm import exact_dedup
+from assay.llm.exact_dedup import CuckooFilter, drop_copies, group_copies, resize_index, update_index
 
 SCHEMA = "doc_id long, text string, digest string, kept string"
 
@@ -51,8 +53,19 @@ def test_index_over_inserts_and_deletes(spark):
         i: (2, False) for i in range(300, 2000)
     }
     assert set(live(third)) == set(range(1, 2000)) - {250}
-    again = update_index(third, changes([0], 1), 3)
-    assert live(again)[0] == (1, False)
+    again = update_index(resize_index(third, 7), changes([0, 300], 1), 7)
+    assert live(again) == {i: (c, True) for i, (c, _) in live(third).items()} | {0: (1, False), 300: (3, True)}
+
+
+def test_copies_are_found_by_the_filter(monkeypatch):
+    numbers = ["copies", "n_chars", "doc_id", "row"]
+    held = pd.DataFrame(columns=["shard", "digest", *numbers, "known", "slots"])
+    digests = [bytes([i]) * 32 for i in (1, 2, 1, 1, 3, 1, 2, 1)]
+    batch = pd.DataFrame({"shard": 0, "digest": digests, "copies": 1, "n_chars": range(8), "doc_id": range(8), "row": range(8)})
+    live = lambda out: sorted(out[out["digest"].notna()][["doc_id", "copies"]].itertuples(index=False, name=None))
+    assert live(exact_dedup._update_shard((0,), held, batch)) == [(4, 1), (6, 2), (7, 5)]
+    monkeypatch.setattr(CuckooFilter, "contains", lambda self, hashes: np.zeros(len(hashes), bool))
+    assert live(exact_dedup._update_shard((0,), held, batch)) == [(i, 1) for i in range(8)]
 
 
 def test_filter_has_no_false_negatives_and_few_false_positives():
