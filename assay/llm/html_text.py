@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import html
 import re
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -15,7 +16,7 @@ DROPPED_TAGS = frozenset(
     "head title style script noscript template iframe object svg canvas nav footer aside button select textarea "
     "input dialog menu".split()
 )
-#: Words in a class, id or role that mark menus, adverts, notices and comments.
+#: Words that mark menus, adverts, notices and comments, where a class, id or role holds no others but those below.
 DROPPED_NAMES = frozenset(
     "ad ads adv advert advertisement advertisements adsbygoogle sponsor sponsored promo promotion banner cookie cookies "
     "consent gdpr notice notification alert popup modal overlay newsletter subscribe subscription signup paywall share "
@@ -23,7 +24,13 @@ DROPPED_NAMES = frozenset(
     "navigation breadcrumb breadcrumbs footer header masthead related recommended recommendations pagination pager "
     "contentinfo complementary search skip".split()
 )
-#: Those of them that mark text which can be longer than the article.
+#: Words that only say where in a layout such a part stands, or what it is made of.
+PLACE_NAMES = frozenset(
+    "site page post posts article articles top bottom left right center main primary secondary first last inner outer area bar block box "
+    "button btn column container content wrapper wrap section region module panel group list item items link links icon icons "
+    "slot unit zone row form message text x".split()
+)
+#: Those of the first that mark text which can be longer than the article.
 TALK_NAMES = frozenset("comment comments commentlist disqus respond reply replies related recommended recommendations".split())
 #: Their class names describe the whole page or article, not a part to drop.
 KEPT_TAGS = frozenset("html body article main".split())
@@ -31,6 +38,10 @@ BLOCK_TAGS = frozenset(
     "html body article main section div header hgroup p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd pre blockquote figure "
     "figcaption address details summary fieldset center hr table caption thead tbody tfoot tr td th".split()
 )
+#: Inside an article, these are its text, whatever their names.
+TEXT_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre li dt dd td th caption figcaption b i em strong span".split())
+#: Beside the best element, these belong to it unless they are mostly links.
+COMPANION_TAGS = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre ul ol dl table figure".split())
 VOID_TAGS = frozenset("area base br col embed hr img input link meta source track wbr".split())
 #: Elements whose content is text up to their own end tag.
 RAW_TAGS = frozenset("title style script textarea noscript iframe".split())
@@ -49,15 +60,13 @@ IMPLIED_ENDS = {
 SHARED = 0.6
 
 _MARKUP = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)(?P<attrs>(?>(?:[^>\"']|\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z))*))(?:>|\Z)"
+    r"<!--.*?(?:-->|\Z)|<(?P<end>/?)(?P<tag>[a-zA-Z][^\s/>]*)"
+    r"(?P<attrs>(?>(?:[^>=]|=\s*(?:\"[^\"]*(?:\"|\Z)|'[^']*(?:'|\Z)|[^\s>]*))*))(?:>|\Z)"  # a quote counts after = only
     r"|<[!?/][^>]*(?:>|\Z)",
     re.S,
 )
-_NAMES = re.compile(r"""(?:^|\s)(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
-_HIDDEN = re.compile(r"""(?:^|\s)hidden(?:[\s=/]|$)|display\s*:\s*none""", re.I)
-_WORD = re.compile(r"[a-z]+")
-#: Names for a layout, a title's place or a page builder's block, which say nothing against the text inside.
-_LAYOUT_NAMES = re.compile(r"\b(?:has|no|with|without)[-_][\w-]*|\b(?:entry|post|article)[-_]header\b|\belementor-widget")
+_ATTRIBUTES = re.compile(r"""([^\s/>=]+)(?:\s*=\s*(?:"([^"]*)"?|'([^']*)'?|([^\s>]*)))?""")
+_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 _COMMAS = re.compile("[,،、，]")
 
 
@@ -74,31 +83,68 @@ class Node:
         self.n_chars = self.n_linked = 0
 
 
-def _is_boilerplate(tag: str, attrs: str, inside_article: bool) -> bool:
+def read_attributes(source: str) -> dict[str, str]:
+    """Attributes of a tag by lower-case name; of repeated ones the first counts."""
+    out: dict[str, str] = {}
+    for name, a, b, c in _ATTRIBUTES.findall(source):
+        out.setdefault(name.lower(), a or b or c)
+    return out
+
+
+def _is_boilerplate(tag: str, attributes: dict[str, str], inside_article: bool) -> bool:
     if tag in DROPPED_TAGS or tag == "header" and not inside_article:
         return True
-    return tag not in KEPT_TAGS and bool(attrs) and bool(_HIDDEN.search(attrs))
+    hidden = "hidden" in attributes or "display:none" in attributes.get("style", "").lower().replace(" ", "")
+    return hidden and tag not in KEPT_TAGS
 
 
-def _doubtful_names(tag: str, attrs: str, inside_article: bool) -> frozenset[str]:
-    """Words in the element's names that mark boilerplate; a form counts as one."""
-    if tag in KEPT_TAGS:
+def _doubtful_names(tag: str, attributes: dict[str, str], inside_article: bool) -> frozenset[str]:
+    """Words of the element's names that mark boilerplate; a form counts as one."""
+    if tag in KEPT_TAGS or inside_article and tag in TEXT_TAGS:
         return frozenset()
     words = {"form"} if tag == "form" else set()
-    for _, a, b, c in _NAMES.findall(attrs) if attrs else ():
-        words |= DROPPED_NAMES.intersection(_WORD.findall(_LAYOUT_NAMES.sub(" ", (a or b or c).lower())))
+    for name in " ".join(attributes.get(a, "") for a in ("class", "id", "role")).split():
+        parts = {w.lower() for w in _WORD.findall(name)}
+        if parts <= DROPPED_NAMES | PLACE_NAMES:
+            words |= parts & DROPPED_NAMES
     return frozenset(words - {"header"} if inside_article else words)
 
 
+class _Open:
+    """Elements without an end tag so far, with the depths at which those of each tag lie, so that none is searched for."""
+
+    def __init__(self, top: Node) -> None:
+        self.nodes = [top]
+        self.depths: dict[str, list[int]] = defaultdict(list)
+
+    def push(self, node: Node) -> None:
+        for kind in self._kinds(node):
+            self.depths[kind].append(len(self.nodes))
+        self.nodes.append(node)
+
+    def close_from(self, depth: int) -> None:
+        while len(self.nodes) > depth:
+            for kind in self._kinds(self.nodes.pop()):
+                self.depths[kind].pop()
+
+    @staticmethod
+    def _kinds(node: Node) -> tuple[str, ...]:
+        return (node.tag, "#block") if node.tag in BLOCK_TAGS and node.tag != "p" else (node.tag,)
+
+    def deepest(self, tags: Iterable[str]) -> int:
+        return max((self.depths[t][-1] for t in tags if self.depths.get(t)), default=0)
+
+
 def parse(page: str) -> Node:
     """The page's tree; missing end tags are supplied, stray ones ignored."""
-    top = at = Node("", None)
-    pos = articles = 0
+    top = Node("", None)
+    now = _Open(top)
+    pos = 0
     while pos < len(page):
         found = _MARKUP.search(page, pos)
         text = page[pos : found.start()] if found else page[pos:]
         if text:
-            at.children.append(text)
+            now.nodes[-1].children.append(text)
         if not found:
             break
         pos = found.end()
@@ -106,30 +152,24 @@ def parse(page: str) -> Node:
         if not tag:
             continue
         if found["end"]:
-            node = at
-            while node.parent and node.tag != tag:
-                node = node.parent
-            if node.parent:
-                while at is not node.parent:
-                    articles -= at.tag in ("article", "main")
-                    at = at.parent
+            if depth := now.deepest([tag]):
+                now.close_from(depth)
             continue
-        if tag in BLOCK_TAGS:  # a block ends an open paragraph
-            closes, until = IMPLIED_ENDS.get(tag, (frozenset(), frozenset()))
-            node, last = at, None
-            while node.parent and node.tag not in until and (node.tag not in BLOCK_TAGS or node.tag == "p" or closes):
-                if node.tag == "p" or node.tag in closes:
-                    last = node
-                node = node.parent
-            at = last.parent if last else at
-        node = Node(tag, at, _is_boilerplate(tag, found["attrs"], articles > 0), _doubtful_names(tag, found["attrs"], articles > 0))
-        at.children.append(node)
+        if tag in BLOCK_TAGS:
+            closes, until = IMPLIED_ENDS.get(tag, ((), ()))
+            if (depth := now.deepest(closes)) > now.deepest(until):
+                now.close_from(depth)
+            if (depth := now.deepest(["p"])) > now.deepest(["#block"]):  # a block ends an open paragraph
+                now.close_from(depth)
+        inside = bool(now.depths.get("article") or now.depths.get("main"))
+        attributes = read_attributes(found["attrs"]) if found["attrs"] else {}
+        node = Node(tag, now.nodes[-1], _is_boilerplate(tag, attributes, inside), _doubtful_names(tag, attributes, inside))
+        now.nodes[-1].children.append(node)
         if tag in RAW_TAGS:
             close = re.compile(rf"</{tag}\b[^>]*(?:>|\Z)", re.I).search(page, pos)
             pos = close.end() if close else len(page)
         elif tag not in VOID_TAGS:
-            at = node
-            articles += tag in ("article", "main")
+            now.push(node)
     return top
 
 
@@ -218,7 +258,7 @@ def main_nodes(top: Node) -> list[Node]:
 
     def belongs(c: Node) -> bool:
         linked = c.n_linked / c.n_chars if c.n_chars else 1
-        return c is best or linked < 0.5 and (c.tag in ("p", "h1", "h2", "h3", "blockquote", "pre") or _value(c) >= least)
+        return c is best or linked < 0.5 and (c.tag in COMPANION_TAGS or _value(c) >= least)
 
     return [c for c in best.parent.children if isinstance(c, Node) and not c.dropped and belongs(c)]
 

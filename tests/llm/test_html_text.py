@@ -1,5 +1,7 @@
 """Article extraction on made-up pages with known texts."""
 
+import time
+
 import pytest
 
 from assay.llm.html_text import extract_main_text, main_text
@@ -53,6 +55,35 @@ def test_siblings_of_the_article_belong_to_it(tag):
     assert main_text(pair).split("\n") == [(LONG * 2).strip(), BODY]
 
 
+@pytest.mark.parametrize(
+    "attributes",
+    [
+        'class="a""', "title=Don't", 'class="block hidden md:block"', 'title="a hidden gem"', 'class="market-share"', 'class="search-results"',
+        'class="related-work"', 'id="alert-level"', "data-a='x>y'", 'class = "share"', "a==b", "=", "class='noAds'", "href=/a?b=\"c",
+    ],
+)
+def test_attributes_do_not_cost_text(attributes):
+    page = f"<body><article><h1>Head</h1><p {attributes}>{LONG}</p><div {attributes.replace('share', 'shares')}>Short.</div></article></body>"
+    assert main_text(page).split("\n") == ["Head", BODY, "Short."]
+
+
+@pytest.mark.parametrize("attributes", ["hidden", "HIDDEN=''", "style='color:red; Display : none'", "class=cookieBanner", "class='x ad-slot'", "role=search"])
+def test_hidden_and_named_parts_go(attributes):
+    assert main_text(f"<article><p>{LONG}</p><div {attributes}>Gone, now.</div></article>") == BODY
+
+
+def test_parts_beside_the_main_block():
+    page = f"<body><div><h4>Head</h4><div><p>{LONG * 5}</p></div><ul><li>one<li>two</ul><table><tr><td>a<td>b</table><ul><li><a href=/>more</a></ul></div></body>"
+    assert main_text(page).split("\n") == ["Head", (LONG * 5).strip(), "one", "two", "a", "b"]
+
+
+@pytest.mark.parametrize("tags", ["<div>", "<b>", "<li>", "<b><p>", "<div><li>", "<p></i>", "<td>", "<i><div></b>", "<a x='", "<ul><b>"])
+def test_time_is_linear_in_unclosed_tags(tags):
+    start = time.process_time()
+    main_text(tags * (300_000 // len(tags)) + "text")
+    assert time.process_time() - start < 20  # about 2 s; a quadratic parser takes minutes
+
+
 def test_references_and_white_space():
     assert main_text("<article><p> a &amp;&lt;b&gt;\n\t c&nbsp;&eacute;<i>x</i>y <br>z</p><p> </p>&#65;</article>") == "a &<b> c éxy z\nA"
 
