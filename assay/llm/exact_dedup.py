@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from .tables import stored, with_row_id
 
 #: Live digests that a shard is planned for; with their records they take some 50 MB in a task.
-DIGESTS_PER_SHARD = 200_000
+DIGESTS_PER_SHARD = 50_000
 
 #: Stands for a null doc_id inside the index; sorts last.
 NO_ID = 2**63 - 1

@@ -31,7 +31,7 @@ LONGEST = 3
 #: Bits of the table of candidates, as a power of two.  Phrases that share a bit with a candidate are counted for nothing.
 FILTER_BITS = 27
 #: Bytes of text whose phrases are counted together in a task.
-STEP = 12 << 20
+STEP = 4 << 20
 #: Phrases whose text is handed on together.
 ROWS = 100_000
 

@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 #: Bytes hashed together; bounds the memory of one step whatever a text's length.
 WINDOW_BYTES = 1 << 20
 #: Text and documents that are handled together, unless a caller says otherwise.
-TEXT_BYTES, DOCUMENTS = 4 << 20, 500
+TEXT_BYTES, DOCUMENTS = 2 << 20, 500
 
 _BASE = 0x9E3779B97F4A7C15
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
