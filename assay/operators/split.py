@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.hashing import unit_hash
+from .relational import global_row_number
 
 # (label, upper bound of the hash) in order; the last bound is 1.
 HOUSING_SPLIT = (("test", 0.2), ("validate", 0.44), ("train", 1.0))
@@ -37,24 +38,20 @@ def split_three_way(
 
 
 def exact_split(
-    df: DataFrame, key: str, seed: int, sizes: Sequence[tuple[str, int]], alias: str = "split"
+    df: DataFrame, key: str, seed: int, sizes: Sequence[tuple[str, int]], alias: str = "split", ties: Sequence[str] = ()
 ) -> DataFrame:
-    """Exact-size split of a table with a unique ``key``: rows are ranked by their hash and
-    cut at the given counts (in order; the last takes the rest)."""
-    from .ranks import value_ranks
+    """Split of exact sizes: rows are ranked by the hash of ``key``, then by key and ``ties``, and
+    cut at the given counts (in order; the last takes the rest).
 
-    hashed = df.withColumn("__u", unit_hash(seed, F.col(key)))
-    ranks = value_ranks(hashed, "__u").select(F.col("value").alias("__u"), "before")
-    ranked = hashed.join(ranks, "__u", "inner")
-    expr = None
-    total = 0
-    for label, count in sizes[:-1]:
-        total += count
-        cond = F.col("before") < F.lit(total)
-        expr = F.when(cond, F.lit(label)) if expr is None else expr.when(cond, F.lit(label))
-    last = F.lit(sizes[-1][0])
-    out = ranked.withColumn(alias, last if expr is None else expr.otherwise(last))
-    return out.drop("__u", "before")
+    Rows are split singly, so rows that share a key may fall on either side of a border.
+    """
+    order = [F.col(c) for c in ("__u", key, *ties)]
+    ranked = global_row_number(df.withColumn("__u", unit_hash(seed, F.col(key))), order, "__n")
+    label, total = F.lit(sizes[-1][0]), sum(count for _, count in sizes[:-1])
+    for name, count in reversed(sizes[:-1]):
+        label = F.when(F.col("__n") <= total, F.lit(name)).otherwise(label)
+        total -= count
+    return ranked.withColumn(alias, label).drop("__u", "__n")
 
 
 def features_and_target(df: DataFrame, key: Sequence[str], target: str, split: str = "split") -> tuple[DataFrame, DataFrame]:

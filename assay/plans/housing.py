@@ -10,7 +10,7 @@ columns) and ends on a fixed 23-column modelling table keyed by parcel.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 from functools import reduce
 from operator import and_, or_
 
@@ -23,7 +23,7 @@ from ..operators import clean as cl
 from ..operators import features as fe
 from ..operators import relational as rel
 from ..operators.scale import standard_scale
-from ..operators.split import HOUSING_SPLIT, features_and_target, split_three_way
+from ..operators.split import HOUSING_SPLIT, exact_split, features_and_target, split_three_way
 from ..session import fresh_path, keyed_path, shared_dir
 from ..sources import CODE_TABLE_STEMS, cached_source, csv_scan, csv_sink, newest_csv, read_code_tables, read_table, replace_csv
 
@@ -200,7 +200,7 @@ def deduplicated(acquired: DataFrame) -> DataFrame:
     return out.drop(*had, *{*empty, *sparse})
 
 
-def prepare_marked(acquired: DataFrame) -> DataFrame:
+def prepare_marked(acquired: DataFrame, keys: Iterable[str] = ("parcelid",)) -> DataFrame:
     """Stages 2 and 3 with stage 1's id drop, marking which filled columns held a value.
 
     Whether a column holds any value at all is the same before and after the
@@ -209,7 +209,7 @@ def prepare_marked(acquired: DataFrame) -> DataFrame:
     the sparse-column decision; for zero-filled columns the marks record
     whether a value was present before the fill.
     """
-    kept = cl.drop_suffix_columns(acquired, "id", keep=["parcelid"])
+    kept = cl.drop_suffix_columns(acquired, "id", keep=keys)
     fill = {RAW_NAME.get(c, c) for c in FILL_ZERO}
     cols, marks = [], []
     # One projection: rename, fill, NaN to null and the pre-fill marks together,
@@ -229,9 +229,12 @@ def prepare_marked(acquired: DataFrame) -> DataFrame:
 
 
 def finish(df: DataFrame) -> DataFrame:
-    """Stages 5 to 7: rule filters (then drop unit), truncate numbers but the error to
-    integers, derive age, bed/bath ratio, the numeric land code and the county labels."""
-    out = cl.rule_filter(df, housing_rules(columns=df.columns), drop=["unit"])
+    """Stages 5 to 7: rule filters (then drop unit) and the modelling columns."""
+    return modelling_columns(cl.rule_filter(df, housing_rules(columns=df.columns), drop=["unit"]))
+
+
+def modelling_columns(out: DataFrame, keys: Sequence[str] = ("parcelid",)) -> DataFrame:
+    """Truncate numbers but the error to integers, derive age, bed/bath ratio, the numeric land code and the county labels."""
     # The table has the same columns for every extract: one that held no value or too few comes back,
     # an amenity as 0 and any other as null.
     wanted = {*CLEAN_COLUMNS, "year_built", "fips"} - {"age", "bed_bath_ratio", "county_name", "county_number"}
@@ -241,7 +244,7 @@ def finish(df: DataFrame) -> DataFrame:
             for c in sorted(wanted - set(out.columns))
         }
     )
-    out = fe.truncate_to_integer(out, fe.numeric_columns(out, exclude=["logerror", "parcelid"]))
+    out = fe.truncate_to_integer(out, fe.numeric_columns(out, exclude=["logerror", *keys]))
     out = out.withColumns(
         {
             "bed_bath_ratio": fe.ratio_half_even(F.col("beds"), F.col("bath")),
@@ -250,7 +253,7 @@ def finish(df: DataFrame) -> DataFrame:
         }
     )
     out = fe.derive_age(out, "year_built", AS_OF_YEAR).withColumn("county_number", county_number(F.col("county_name")))
-    return out.select("parcelid", *CLEAN_COLUMNS)
+    return out.select(*keys, *CLEAN_COLUMNS)
 
 
 def stage_four(acquired: DataFrame) -> DataFrame:
@@ -334,14 +337,70 @@ def cleaning_rejects(spark: SparkSession, folder: str) -> DataFrame:
     return merged.union(kept.select(*key, reason.alias("reason")).where(F.col("reason").isNotNull()))
 
 
-def split_features_target(spark: SparkSession, folder: str) -> DataFrame:
-    """Features and target of every split as two tables that share parcelid and sale_no, stacked.
+def acquisition_rejects(spark: SparkSession, folder: str) -> DataFrame:
+    """Every recorded sale that is not among the acquired rows, with the first rule that kept it out.
+
+    Parcels are reduced to one row of facts each before they meet the sales.
+    """
+    sales, parcels = read_table(spark, folder, "valuations"), read_table(spark, folder, "parcels")
+    latest = rel.group_max(sales, "parcelid", "transactiondate", "latest")
+    uses = describe_codes(parcels, {"propertylanduse": read_code_tables(spark, folder)["propertylanduse"]})
+    right_use = F.coalesce(F.col("propertylandusedesc") == LAND_USE, F.lit(False))
+    located = F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
+    facts = uses.groupBy("parcelid").agg(F.max(right_use).alias("right_use"), F.max(right_use & located).alias("located"))
+    reason = (
+        F.when(F.col("transactiondate").isNull(), "no_date")
+        .when(F.col("transactiondate") < F.col("latest"), "superseded")
+        .when(F.col("transactiondate") > F.lit(CUTOFF).cast("date"), "after_cutoff")
+        .when(F.col("right_use").isNull(), "unknown_parcel")
+        .when(~F.col("right_use"), "other_use")
+        .when(~F.col("located"), "no_location")
+    )
+    judged = sales.join(latest, "parcelid", "left").join(facts, "parcelid", "left").withColumn("reason", reason)
+    return judged.where(F.col("reason").isNotNull()).select(*sales.columns, "reason")
+
 
-    ``sale_no`` numbers a parcel's rows by rising error, as a parcel may have several.
+def surveyed_housing_prepare(spark: SparkSession, folder: str, location: str | None = None) -> DataFrame:
+    """The sold houses of the surveyed extract without sparse columns, and then without sparse rows.
+
+    The whole table is written as CSV to the new folder ``location`` (by default one in the shared folder); returned are
+    the columns that tell its rows apart.
+    """
+    acquired = acquire(read_table(spark, folder, "surveyed_parcels"), read_table(spark, folder, "valuations"), read_code_tables(spark, folder))
+    path = fresh_path(spark, "surveyed-acquired")
+    acquired.write.parquet(path)  # read three times below
+    dense = cl.drop_sparse_columns(spark.read.schema(acquired.schema).parquet(path), REQUIRED_COLUMN_SHARE)
+    kept = cl.drop_sparse_rows(dense, REQUIRED_ROW_SHARE)
+    csv_sink(kept, location or fresh_path(spark, "surveyed-housing-csv"))
+    return kept.select("id", "parcelid", "logerror", "transactiondate")
+
+
+def exact_split_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Test, validate and train rows of the modelling table in exact sizes: a fifth, three tenths of the rest, and the others."""
+    path = fresh_path(spark, "clean-keys")
+    load_clean(spark, folder).select("parcelid", "logerror").write.parquet(path)
+    rows = spark.read.parquet(path)
+    n = rows.count()
+    n_test = (n + 4) // 5
+    n_validate = (3 * (n - n_test) + 9) // 10
+    return exact_split(rows, "parcelid", SEED, [("test", n_test), ("validate", n_validate), ("train", n)], ties=["logerror"])
+
+
+def split_features_target(spark: SparkSession, folder: str, features_view: str = "housing_features", target_view: str = "housing_target") -> DataFrame:
+    """Features and target of every split as two tables that share parcelid and sale_no.
+
+    ``sale_no`` numbers a parcel's rows by rising error, as a parcel may have several.  Each table is written to the
+    shared folder and registered as the view that the caller names; returned are both, stacked.
     """
     sale_no = F.row_number().over(Window.partitionBy("parcelid").orderBy("logerror"))
     rows = with_split(load_clean(spark, folder)).withColumn("sale_no", sale_no)
-    features, target = features_and_target(rows, ["parcelid", "sale_no"], "logerror")
+    tables = []
+    for table, view in zip(features_and_target(rows, ["parcelid", "sale_no"], "logerror"), (features_view, target_view)):
+        path = fresh_path(spark, "features-target")
+        table.write.parquet(path)
+        tables.append(spark.read.parquet(path))
+        tables[-1].createOrReplaceTempView(view)
+    features, target = tables
     both = rel.union_by_name(features.withColumn("part", F.lit("features")), target.withColumn("part", F.lit("target")))
     return both.select("part", "split", "parcelid", "sale_no", *CLEAN_COLUMNS)
 
@@ -358,13 +417,13 @@ def _report_and_reduce(df: DataFrame, report: DataFrame, view: str) -> DataFrame
     return df.sparkSession.createDataFrame(rows, report.schema)
 
 
-def drop_all_null_columns(spark: SparkSession, folder: str) -> DataFrame:
+def drop_all_null_columns(spark: SparkSession, folder: str, view: str = "acquired_without_empty_columns") -> DataFrame:
     """Which acquired columns hold no value at all: name, non_null, dropped.
 
-    The rows without these columns are the view ``acquired_without_empty_columns``.
+    The rows without these columns are registered as ``view``.
     """
     acquired = load_acquired(spark, folder)
-    return _report_and_reduce(acquired, cl.non_null_report(acquired), "acquired_without_empty_columns")
+    return _report_and_reduce(acquired, cl.non_null_report(acquired), view)
 
 
 def drop_suffix_columns(spark: SparkSession, folder: str) -> DataFrame:
@@ -372,14 +431,14 @@ def drop_suffix_columns(spark: SparkSession, folder: str) -> DataFrame:
     return cl.drop_suffix_columns(load_acquired(spark, folder), "id", keep=["parcelid"])
 
 
-def drop_sparse_columns(spark: SparkSession, folder: str) -> DataFrame:
+def drop_sparse_columns(spark: SparkSession, folder: str, view: str = "acquired_without_sparse_columns") -> DataFrame:
     """Null count and share per acquired column, and whether it is too sparse to keep.
 
-    The rows without the sparse columns are the view ``acquired_without_sparse_columns``.
+    The rows without the sparse columns are registered as ``view``.
     """
     acquired = load_acquired(spark, folder)
     report = cl.null_share_report(acquired, REQUIRED_COLUMN_SHARE, exclude=["parcelid"])
-    return _report_and_reduce(acquired, report, "acquired_without_sparse_columns")
+    return _report_and_reduce(acquired, report, view)
 
 
 def drop_sparse_rows(spark: SparkSession, folder: str) -> DataFrame:

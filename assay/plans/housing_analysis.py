@@ -15,6 +15,7 @@ from ..operators import profile as pr
 from ..operators import regress as rg
 from ..operators import stats as st
 from ..operators.scale import standard_scale
+from ..sources import read_code_tables, read_table
 from . import housing as h
 
 # Features screened against the absolute valuation error.
@@ -168,6 +169,22 @@ def cluster_map_grid(spark: SparkSession, folder: str) -> DataFrame:
     return pr.scatter_grid(each, "longitude", "latitude", ["clustering", "cluster", "county_name"], 100)
 
 
+def score_all_parcels(spark: SparkSession, folder: str) -> DataFrame:
+    """The valuation error that the linear model expects for every single-family parcel, sold or not.
+
+    The model is that of ``valuation_error_model``.  A parcel gets its features as cleaning makes them, but none is left out:
+    where a feature is missing, the prediction is null.
+    """
+    train = cl.drop_incomplete_rows(_train(spark, folder).select("logerror", *ERROR_FEATURES))
+    fit = rg.fit_ols(train, "logerror", ERROR_FEATURES)
+    use = {"propertylanduse": read_code_tables(spark, folder)["propertylanduse"]}
+    parcels = read_table(spark, folder, "parcels")
+    homes = h.describe_codes(parcels, use).where(F.col("propertylandusedesc") == h.LAND_USE).select(parcels.columns)
+    rows = h.modelling_columns(h.prepare_marked(homes, ("id", "parcelid")), ("id", "parcelid"))
+    scored = rg.predict_ols(rows, fit, "predicted_logerror") if fit.models else rows.withColumn("predicted_logerror", F.lit(None).cast("double"))
+    return scored.select("id", "parcelid", "predicted_logerror")
+
+
 def valuation_error_model(spark: SparkSession, folder: str) -> DataFrame:
     """Does a linear model of the valuation error beat the mean error, on train and on unseen rows?
 

@@ -321,7 +321,31 @@ INNER_JOIN = """
 SELECT p.*, v.logerror, v.transactiondate FROM parcels p JOIN valuations v ON p.parcelid = v.parcelid
 """
 
+ACQUISITION_REJECTS = f"""
+WITH last AS (SELECT parcelid, max(transactiondate) AS latest FROM valuations GROUP BY parcelid),
+facts AS (SELECT parcelid, bool_or(coalesce(single, false)) AS single,
+                 bool_or(coalesce(single, false) AND latitude IS NOT NULL AND longitude IS NOT NULL) AS located
+          FROM (SELECT *, propertylandusedesc = 'Single Family Residential' AS single FROM ({_DESCRIBED})) GROUP BY parcelid)
+SELECT * FROM (
+  SELECT v.parcelid, v.logerror, v.transactiondate,
+    CASE WHEN v.transactiondate IS NULL THEN 'no_date' WHEN v.transactiondate < latest THEN 'superseded'
+         WHEN v.transactiondate > DATE '2017-12-31' THEN 'after_cutoff' WHEN single IS NULL THEN 'unknown_parcel'
+         WHEN NOT single THEN 'other_use' WHEN NOT located THEN 'no_location' END AS reason
+  FROM valuations v LEFT JOIN last USING (parcelid) LEFT JOIN facts USING (parcelid))
+WHERE reason IS NOT NULL
+"""
+
+EXACT_SPLIT = CLEAN_CTE + """,
+ranked AS (SELECT parcelid, logerror, count(*) OVER () AS n,
+             row_number() OVER (ORDER BY substr(md5('42:' || parcelid), 1, 8), parcelid, logerror) AS k FROM clean)
+SELECT parcelid, logerror,
+  CASE WHEN k <= (n + 4) // 5 THEN 'test' WHEN k <= (n + 4) // 5 + (3 * (n - (n + 4) // 5) + 9) // 10 THEN 'validate' ELSE 'train' END AS split
+FROM ranked
+"""
+
 REFERENCE_SQL = {
+    "acquisition_rejects": ACQUISITION_REJECTS,
+    "exact_split": EXACT_SPLIT,
     "inner_join": INNER_JOIN,
     "grouped_density": GROUPED_DENSITY,
     "latest_sale_stream": LATEST_PER_KEY,

@@ -10,7 +10,7 @@ from ..operators import outliers as ol
 from ..operators import profile as pr
 from ..operators.ranks import exact_quantiles
 from ..operators.scale import minmax_scale as scale_minmax
-from ..operators.split import MALL_SPLIT, split_three_way
+from ..operators.split import MALL_SPLIT, exact_split, split_three_way
 from ..sources import read_table
 
 SEED = 7
@@ -54,6 +54,14 @@ def mall_split(spark: SparkSession, folder: str) -> DataFrame:
     return with_split(customers(spark, folder)).select("customer_id", "split")
 
 
+def mall_exact_split(spark: SparkSession, folder: str) -> DataFrame:
+    """Train, test and validate customers in exact sizes: seven tenths, half of the rest, and the others."""
+    rows = customers(spark, folder).select("customer_id")
+    n = rows.count()
+    n_train = 7 * n // 10
+    return exact_split(rows, "customer_id", SEED, [("train", n_train), ("test", (n - n_train) // 2), ("validate", n)])
+
+
 def one_hot(spark: SparkSession, folder: str) -> DataFrame:
     """Gender as 0/1 columns with Male as the dropped baseline."""
     return fe.one_hot(customers(spark, folder), ["gender"], BASELINE)

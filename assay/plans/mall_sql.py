@@ -67,7 +67,13 @@ UNION ALL SELECT 'spending_score', spending_score::VARCHAR, count(*)::BIGINT FRO
 
 MALL_SPENDING_HISTOGRAM = histogram_sql("mall_customers", "spending_score", 10)
 
+MALL_EXACT_SPLIT = f"""
+SELECT customer_id, CASE WHEN k <= 7 * n // 10 THEN 'train' WHEN k <= 7 * n // 10 + (n - 7 * n // 10) // 2 THEN 'test' ELSE 'validate' END AS split
+FROM (SELECT customer_id, count(*) OVER () AS n, row_number() OVER (ORDER BY {_U7}, customer_id) AS k FROM mall_customers)
+"""
+
 REFERENCE_SQL = {
+    "mall_exact_split": MALL_EXACT_SPLIT,
     "mall_acquire": MALL_ACQUIRE,
     "mall_split": MALL_SPLIT,
     "one_hot": ONE_HOT,

@@ -59,6 +59,7 @@ def schema_of(name: str) -> str:
     """Declared schema of a table by its name."""
     fixed = {
         "parcels": PARCELS,
+        "surveyed_parcels": PARCELS,
         "valuations": VALUATIONS,
         "assessments": ASSESSMENTS,
         "mall_customers": MALL_CUSTOMERS,

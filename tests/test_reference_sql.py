@@ -9,6 +9,9 @@ from assay.streaming import latest_sale
 from .compare import assert_same_rows, duck_result
 
 JOBS = {
+    "acquisition_rejects": housing.acquisition_rejects,
+    "exact_split": housing.exact_split_job,
+    "mall_exact_split": mall.mall_exact_split,
     "ols_by_segment": tax_model.ols_by_segment,
     "residuals": tax_model.residuals,
     "model_ladder_complex": tax_model.model_ladder_complex,
