@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from ..functions.pvalues import f_upper_p, t_quantile, t_two_sided_p
-from .ranks import average_ranks
+from .ranks import with_average_rank
 from .relational import sort_rows
 
 
@@ -87,15 +87,12 @@ def pearson_screen(df: DataFrame, target: str, features: Sequence[str], alpha: f
 def spearman_test(df: DataFrame, x: str, y: str) -> DataFrame:
     """One row: x, y, m, rho (Pearson correlation of average ranks) and its two-sided p.
 
-    Ranks come from the distributed value-count ranking; each row then picks
-    up its two ranks with an equi-join on the value.
+    Each row takes its two ranks along from two range-partitioned sorts; none is looked up by value.
     """
     pairs = df.select(F.col(x).cast("double").alias("__x"), F.col(y).cast("double").alias("__y")).where(
         _ok("__x") & _ok("__y")
     )
-    rx = average_ranks(pairs, "__x").select(F.col("value").alias("__x"), F.col("avg_rank").alias("__rx"))
-    ry = average_ranks(pairs, "__y").select(F.col("value").alias("__y"), F.col("avg_rank").alias("__ry"))
-    ranked = pairs.join(rx, "__x", "inner").join(ry, "__y", "inner")
+    ranked = with_average_rank(with_average_rank(pairs, "__x", "__rx"), "__y", "__ry")
     row = ranked.agg(*_pair_moments("__rx", "__ry", "s"))
     rho = F.when(F.col("s_m") >= 3, _r_from("s"))
     return row.select(

@@ -1,6 +1,7 @@
 """Hand-sized cases for the cleaning, feature, quantile and split operators."""
 
 import numpy as np
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from assay.operators import features as fe
 from assay.operators import relational as rel
 from assay.operators.outliers import iqr_outliers, quantile_trim
 from assay.operators.profile import histogram, null_profile, value_counts
-from assay.operators.ranks import average_ranks, exact_quantiles, quantile_row, value_ranks
+from assay.operators import ranks
+from assay.operators.ranks import exact_quantiles, quantile_row, value_ranks, with_average_rank
 from assay.operators.scale import apply_minmax, apply_standard, fit_minmax, fit_standard
 from assay.operators.split import HOUSING_SPLIT, exact_split, split_three_way
 
@@ -105,16 +107,33 @@ def test_ranks_and_quantiles_equal_numpy_over_many_partitions(spark, many_partit
         want = np.quantile(vals[groups == g], probs)
         for q, w in zip(probs, want):
             assert got[(g, q)] == pytest.approx(w, abs=1e-12)
-    ranks = {r.value: r.before for r in value_ranks(df.where("g = 0"), "v").collect()}
+    smaller = {r.value: r.before for r in value_ranks(df.where("g = 0"), "v").collect()}
     sub = vals[groups == 0]
-    for v, before in ranks.items():
+    for v, before in smaller.items():
         assert before == int((sub < v).sum())
 
 
-def test_average_ranks(spark):
+def test_quantiles_between_sketched_brackets(spark, monkeypatch):
+    monkeypatch.setattr(ranks, "SMALL_GROUP", 100)
+    monkeypatch.setattr(ranks, "SKETCH_ACCURACY", 200)
+    rng = np.random.default_rng(4)
+    vals = np.where(rng.random(20_000) < 0.35, 7.0, np.round(rng.normal(size=20_000) * 50, 2))  # a third on one value
+    groups = np.minimum(rng.integers(0, 40, size=20_000) // 13, 2)
+    df = spark.createDataFrame(pd.DataFrame({"g": groups, "v": vals}))
+    probs = [0.9, 0.0, 0.05, 0.5, 0.501, 1.0]
+    cells = ranks._bracketed_counts(df, "v", probs, [])
+    assert cells.count() < len(np.unique(vals)) / 2  # most values are counted together
+    assert {r.q: r.value for r in exact_quantiles(df, "v", probs).collect()} == pytest.approx(dict(zip(probs, np.quantile(vals, probs))))
+    got = {(r.g, r.q): r.value for r in exact_quantiles(df, "v", probs, by=["g"]).collect()}
+    assert got == pytest.approx({(g, q): np.quantile(vals[groups == g], q) for g in range(3) for q in probs})
+
+
+def test_average_ranks(spark, many_partitions):
     df = spark.createDataFrame([(10.0,), (20.0,), (20.0,), (30.0,)], "x double")
-    got = {r.value: r.avg_rank for r in average_ranks(df, "x").collect()}
-    assert got == {10.0: 1.0, 20.0: 2.5, 30.0: 4.0}
+    assert sorted(tuple(r) for r in with_average_rank(df, "x", "rank").collect()) == [(10.0, 1.0), (20.0, 2.5), (20.0, 2.5), (30.0, 4.0)]
+    vals = pd.Series(np.where(np.arange(5000) % 3 == 0, 4, np.arange(5000) % 11))  # a third on one value, over several partitions
+    got = with_average_rank(spark.createDataFrame(pd.DataFrame({"x": vals, "k": range(5000)})), "x", "rank").toPandas().set_index("k")["rank"]
+    assert (got.sort_index().to_numpy() == vals.rank().to_numpy()).all()
 
 
 def test_quantile_trim_and_iqr(spark):
