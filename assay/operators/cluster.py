@@ -1,23 +1,26 @@
 """K-means clustering, nearest-centroid labelling and the elbow table.
 
-Centroids start from MLlib's parallel k-means++ (k-means||) and are then
-refined by Lloyd iterations written as one grouped aggregate each, until the
-centroids are the means of their assigned rows (a fixed point).  Only the k
-centroids travel between the driver and executors; rows are never collected.
+Rows are first counted in the cells of a grid, whose number is bounded.  The driver runs k-means
+on the cells' means and weights, which takes no further look at the rows.  Its centroids lie so near
+those of the rows that a few Lloyd passes over these, one aggregate each, reach a fixed point:
+centroids that are the means of their rows.  Only cells and centroids reach the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
+import numpy as np
+import pandas as pd
 from pyspark import StorageLevel
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Cells of the grid at most (two to a feature at least), and starts that are tried on them.
+CELLS, STARTS = 65_536, 5
+
 
 @dataclass
 class KMeansFit:
@@ -84,9 +87,45 @@ def _distinct_points(data: DataFrame, k: int) -> list[list[float]]:
     return sorted(map(list, few))
 
 
-def _start(data: DataFrame, features: Sequence[str], k: int, seed: int, tol: float):
-    vec = VectorAssembler(inputCols=list(features), outputCol="__f").transform(data)
-    return KMeans(k=k, seed=seed, maxIter=100, tol=tol, featuresCol="__f", initMode="k-means||").fit(vec)
+def grid_cells(data: DataFrame, features: Sequence[str]) -> tuple[np.ndarray, np.ndarray]:
+    """Rows and mean of each filled cell of an even grid over the middle of the data; the outer cells hold what lies beyond."""
+    stats = data.agg(*[F.avg(f) for f in features], *[F.stddev_pop(f) for f in features]).first()
+    n = len(features)
+    levels = max(2, int(CELLS ** (1 / n)))
+    place = lambda f, mean, sd: F.least(F.greatest(F.floor((F.col(f) - (mean - 3 * sd)) * (levels / (6 * sd))), F.lit(0)), F.lit(levels - 1))
+    places = [place(f, m, sd).alias(f"c{i}") for i, (f, m, sd) in enumerate(zip(features, stats[:n], stats[n:])) if sd]
+    cells = data.groupBy(*places).agg(F.count(F.lit(1)), *[F.avg(f) for f in features]).toPandas().to_numpy(float)[:, len(places) :]
+    cells = cells[np.lexsort(cells.T)]
+    return cells[:, 0], cells[:, 1:]
+
+
+def _distances(points: np.ndarray, centers: np.ndarray) -> np.ndarray:
+    """Squared distances, by differences: exact also far from the origin."""
+    return sum((points[:, i, None] - centers[None, :, i]) ** 2 for i in range(points.shape[1]))
+
+
+def fit_cells(weights: np.ndarray, points: np.ndarray, k: int, seed: int) -> list[list[float]]:
+    """K-means on weighted points: the best of several starts.  May give fewer centroids than ``k``."""
+    random, best = np.random.default_rng(seed), (np.inf, points[:1])
+    for _ in range(STARTS):
+        centers = points[random.choice(len(points), 1, p=weights / weights.sum())]
+        for _ in range(min(k, len(points)) - 1):  # each next one far from the others
+            far = _distances(points, centers).min(axis=1) * weights
+            if not far.sum():
+                break
+            centers = np.append(centers, points[random.choice(len(points), 1, p=far / far.sum())], axis=0)
+        cost = np.inf
+        while True:
+            apart = _distances(points, centers)
+            near, now = apart.argmin(axis=1), float(apart.min(axis=1) @ weights)
+            if not now < cost:
+                break
+            cost, mass = now, np.bincount(near, weights, len(centers))
+            sums = np.stack([np.bincount(near, weights * x, len(centers)) for x in points.T], axis=1)
+            centers = sums[mass > 0] / mass[mass > 0, None]
+        if cost < best[0]:
+            best = cost, centers
+    return best[1].tolist()
 
 
 def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, persist: bool = True) -> KMeansFit:
@@ -108,8 +147,7 @@ def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, p
         centers = _distinct_points(data, k)
         wanted = min(k, len(centers))
         if len(centers) > k:
-            means = _start(data, features, k, seed, 1e-6).clusterCenters() if k > 1 else [data.agg(*[F.avg(f) for f in features]).first()]
-            centers = sorted([float(v) for v in c] for c in means)
+            centers = sorted(fit_cells(*grid_cells(data, features), k, seed))
         iterations = 0
         while centers:
             a, stats = _lloyd_pass(data, features, centers)
@@ -156,28 +194,57 @@ def kmeans_table(spark, fit: KMeansFit) -> DataFrame:
     return spark.createDataFrame(rows, ddl)
 
 
+def _shared_pass(data: DataFrame, features: Sequence[str], fits: list[np.ndarray]) -> tuple[list[np.ndarray], np.ndarray]:
+    """One Lloyd pass of several fits over the same rows: their next centroids, and the cost of the given ones."""
+    n = len(features)
+    names = [f"s{i}" for i in range(n)]
+
+    def assign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        sums = [np.zeros((len(c), n + 2)) for c in fits]
+        for some in batches:
+            points = some.to_numpy(float)
+            for total, centers in zip(sums, fits):
+                apart = _distances(points, centers)
+                near = apart.argmin(axis=1)
+                for i, values in enumerate((np.ones(len(points)), apart.min(axis=1), *points.T)):
+                    total[:, i] += np.bincount(near, values, len(centers))
+        for fit, total in enumerate(sums):
+            yield pd.DataFrame(total, columns=["n", "cost", *names]).assign(fit=fit, cluster=range(len(total)))
+
+    schema = ", ".join(f"{c} double" for c in ("n", "cost", *names))
+    rows = data.select(*features).mapInPandas(assign, f"{schema}, fit int, cluster int")
+    got = rows.groupBy("fit", "cluster").agg(*[F.sum(c).alias(c) for c in ("n", "cost", *names)]).toPandas()
+    costs, after = np.zeros(len(fits)), [c.copy() for c in fits]
+    for row in got.itertuples(index=False):
+        costs[row.fit] += row.cost
+        if row.n:
+            after[row.fit][row.cluster] = np.array(row[4:]) / row.n
+    return after, costs
+
+
 def kmeans_elbow(df: DataFrame, features: Sequence[str], k_min: int = 1, k_max: int = 10, seed: int = 42) -> DataFrame:
     """WCSS for each k in k_min..k_max, with the drop to the next k (0 places) and the
     percent drop (1 place); one row per k below k_max.
 
-    The table serves to pick k, so fits stop at a normal tolerance instead of a fixed point.
+    Each pass over the rows moves the centroids of every k.  The table serves to pick k, so passes stop when
+    no cost falls by a thousandth any more, short of a fixed point.
     """
     data = _complete(df, features).persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        spread = data.agg(F.count(F.lit(1)), *[F.var_pop(f) for f in features]).first()
-
-        def cost(k: int) -> float:
-            if k == 1 or not spread[0]:
-                return float(spread[0] * sum(v or 0.0 for v in spread[1:]))
-            return float(_start(data, features, k, seed, 1e-4).summary.trainingCost)
-
-        with ThreadPoolExecutor(max_workers=k_max - k_min + 1) as pool:
-            wcss = dict(zip(range(k_min, k_max + 1), pool.map(cost, range(k_min, k_max + 1))))
+        costs = np.zeros(k_max - k_min + 1)
+        if not data.isEmpty():
+            cells = grid_cells(data, features)
+            fits = [np.array(fit_cells(*cells, k, seed)) for k in range(k_min, k_max + 1)]
+            before = np.full(len(fits), np.inf)
+            while True:
+                fits, costs = _shared_pass(data, features, fits)
+                if (costs >= 0.999 * before).all():
+                    break
+                before = costs
     finally:
         data.unpersist()
     rows = []
-    for k in range(k_min, k_max):
-        drop = wcss[k] - wcss[k + 1]
-        pct = drop / wcss[k] * 100 if wcss[k] else None
-        rows.append((k, wcss[k], float(round(drop, 0)), None if pct is None else float(round(pct, 1))))
+    for k, cost, after in zip(range(k_min, k_max), costs.tolist(), costs[1:].tolist()):
+        drop = cost - after
+        rows.append((k, cost, float(round(drop, 0)), float(round(drop / cost * 100, 1)) if cost else None))
     return df.sparkSession.createDataFrame(rows, "k int, wcss double, delta double, pct_delta double")

@@ -8,7 +8,7 @@ returned as tables.
 from __future__ import annotations
 
 import math
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 import pandas as pd
@@ -184,54 +184,33 @@ def grouped_density(df: DataFrame, column: str, group: str, points: int = 200) -
     """Gaussian kernel density of ``column`` per group on an evenly spaced grid.
 
     Bandwidth h = sample std * m^(-1/5); the grid runs from min - 3h to max + 3h.
-    Groups with m < 2 or h = 0 are absent.  Each task sums its rows' kernels
-    on every group's grid with NumPy (a batch at a time), emitting one partial
-    sum per (group, point); a partial aggregate then adds them.  Rows are
-    never paired with grid points in Spark, so the shuffle carries
-    groups x points records per task, not rows x points.
+    Groups with m < 2 or h = 0 are absent.  Rows are counted by value first, and each count takes its group's grid
+    along from a table of one row per group.  Tasks sum the kernels of a batch with NumPy and emit one partial
+    sum per (group, point), so rows are never paired with grid points in Spark.
     """
-    vals = df.select(F.col(group).alias("__g"), F.col(column).cast("double").alias("__x")).where(
-        F.col("__x").isNotNull() & ~F.isnan("__x") & F.col("__g").isNotNull()
+    values = df.select(F.col(group).alias("g"), F.col(column).cast("double").alias("v")).where(
+        F.col("v").isNotNull() & ~F.isnan("v") & F.col("g").isNotNull()
     )
-    stats = vals.groupBy("__g").agg(
-        F.count(F.lit(1)).alias("m"), F.stddev_samp("__x").alias("s"), F.min("__x").alias("lo"), F.max("__x").alias("hi")
-    ).collect()
-    grids = {}
-    for r in stats:
-        if r["m"] < 2 or r["s"] is None:
-            continue
-        h = r["s"] * r["m"] ** (-0.2)
-        if h == 0:
-            continue
-        grids[r["__g"]] = (np.linspace(r["lo"] - 3 * h, r["hi"] + 3 * h, points), h, r["m"])
-    group_type = df.schema[group].dataType.simpleString()
-    out_schema = f"__g {group_type}, point int, x double, partial double"
-    if not grids:
-        return df.sparkSession.createDataFrame([], f"{group} {group_type}, point int, x double, density double")
-
-    def partial_sums(batches):
-        for pdf in batches:
-            for g, sub in pdf.groupby("__g", sort=False):
-                if g not in grids:
-                    continue
-                grid, h, _m = grids[g]
-                xs = sub["__x"].to_numpy()
-                total = np.zeros(points)
-                for start in range(0, len(xs), 2048):
-                    z = (grid[None, :] - xs[start : start + 2048, None]) / h
-                    total += np.exp(-0.5 * z * z).sum(axis=0)
-                yield pd.DataFrame({"__g": g, "point": np.arange(points, dtype="int32"), "x": grid, "partial": total})
-
-    sums = vals.where(F.col("__g").isin(list(grids))).mapInPandas(partial_sums, out_schema)
-    summed = sums.groupBy("__g", "point").agg(F.first("x").alias("x"), F.sum("partial").alias("__sum"))
-    norm = df.sparkSession.createDataFrame(
-        [(g, float(m * h * math.sqrt(2 * math.pi))) for g, (_grid, h, m) in grids.items()], f"__g {group_type}, __norm double"
-    )
-    return (
-        summed.join(F.broadcast(norm), "__g", "inner")
-        .select(F.col("__g").alias(group), "point", "x", (F.col("__sum") / F.col("__norm")).alias("density"))
-        .orderBy(group, "point")
+    counts = values.groupBy("g", "v").agg(F.count(F.lit(1)).alias("cnt"))
+    grids = values.groupBy("g").agg(
+        F.count(F.lit(1)).alias("m"), (F.stddev_samp("v") * F.pow(F.count(F.lit(1)), F.lit(-0.2))).alias("h"), F.min("v").alias("lo"), F.max("v").alias("hi")
     )
+    kind = df.schema[group].dataType.simpleString()
+
+    def partial_sums(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batches:
+            for (g, m, h, lo, hi), own in some.groupby(["g", "m", "h", "lo", "hi"], sort=False):
+                grid = np.linspace(lo - 3 * h, hi + 3 * h, points)
+                total = np.zeros(points)
+                for part in np.array_split(own[["v", "cnt"]].to_numpy(float), len(own) // 2048 + 1):
+                    z = (grid - part[:, :1]) / h
+                    total += part[:, 1] @ np.exp(-0.5 * z * z)
+                density = total / (m * h * math.sqrt(2 * math.pi))
+                yield pd.DataFrame({"g": g, "point": np.arange(points, dtype="int32"), "x": grid, "density": density})
+
+    sums = counts.join(grids.where("m >= 2 and h > 0"), "g").mapInPandas(partial_sums, f"g {kind}, point int, x double, density double")
+    summed = sums.groupBy("g", "point").agg(F.first("x").alias("x"), F.sum("density").alias("density"))
+    return summed.withColumnRenamed("g", group).orderBy(group, "point")
 
 
 def box_stats(df: DataFrame, columns: Sequence[str], by: Sequence[str] = (), name: str = "variable") -> DataFrame:

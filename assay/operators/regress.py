@@ -2,27 +2,31 @@
 
 A fit is one grouped aggregate of means and population covariances (Spark's
 numerically stable merge of running moments), so each segment's normal
-equations arrive at the driver as p x p numbers however many rows it has.
-The small systems are solved with NumPy; predictions join a coefficient
-table with one row per segment, which the planner broadcasts when it is small.
+equations are p x p numbers however many rows it has.  Tasks solve them with
+NumPy, a batch of segments at a time; predictions join the resulting table of one
+row per segment, which the planner broadcasts when it is small.  Only a pooled
+model is solved on the driver.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Iterator, Mapping, Sequence
+from dataclasses import dataclass
 
 import numpy as np
-from pyspark.sql import Column, DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
 @dataclass
 class OLSFit:
     features: list[str]
-    by: str | None
-    # segment value (None when pooled) -> (n, intercept, coefficients)
-    models: dict = field(default_factory=dict)
+    by: str | None = None
+    #: A pooled model: (n, intercept, coefficients), or None without rows.
+    pooled: tuple[int, float, list[float]] | None = None
+    #: Models by segment: ``by``, n, intercept, coefficients.
+    segments: DataFrame | None = None
 
 
 def _complete(features: Sequence[str], y: str) -> Column:
@@ -67,54 +71,53 @@ def fit_ols(df: DataFrame, y: str, features: Sequence[str], by: str | None = Non
     rows = df.where(_complete(feats, y)).select(
         *([F.col(by)] if by else []), *[F.col(c).cast("double").alias(c) for c in [*feats, y]]
     )
-    aggs = [F.count(F.lit(1)).alias("__n"), F.avg(y).alias("__my")]
-    aggs += [F.avg(f).alias(f"__m{i}") for i, f in enumerate(feats)]
-    aggs += [F.covar_pop(feats[i], feats[j]).alias(f"__c{i}_{j}") for i in range(len(feats)) for j in range(i, len(feats))]
-    aggs += [F.covar_pop(f, y).alias(f"__cy{i}") for i, f in enumerate(feats)]
-    stats = (rows.groupBy(by).agg(*aggs) if by else rows.agg(*aggs)).collect()
-    fit = OLSFit(feats, by)
-    p = len(feats)
-    for r in stats:
-        if not r["__n"]:
-            continue
-        xbar = np.array([r[f"__m{i}"] for i in range(p)], dtype=float)
-        cxx = np.zeros((p, p))
-        for i in range(p):
-            for j in range(i, p):
-                cxx[i, j] = cxx[j, i] = r[f"__c{i}_{j}"]
-        cxy = np.array([r[f"__cy{i}"] for i in range(p)], dtype=float)
-        b0, beta = solve_normal(xbar, r["__my"], cxx, cxy)
-        fit.models[r[by] if by else None] = (int(r["__n"]), b0, [float(v) for v in beta])
-    return fit
-
-
-def coefficients_table(spark, fit: OLSFit, by_type: str = "bigint") -> DataFrame:
+    pairs = [(i, j) for i in range(len(feats)) for j in range(len(feats))]
+    aggs = [
+        F.count(F.lit(1)).alias("n"), F.avg(y).alias("my"), F.array(*map(F.avg, feats)).alias("mx"),
+        F.array(*[F.covar_pop(feats[min(p)], feats[max(p)]) for p in pairs]).alias("cxx"), F.array(*[F.covar_pop(f, y) for f in feats]).alias("cxy"),
+    ]
+
+    def solve(moments: tuple) -> tuple[float, list[float]]:
+        square = np.array(moments.cxx, float).reshape(len(feats), len(feats))
+        b0, beta = solve_normal(np.array(moments.mx, float), moments.my, square, np.array(moments.cxy, float))
+        return b0, beta.tolist()
+
+    if by is None:
+        row = rows.agg(*aggs).first()
+        return OLSFit(feats, pooled=(int(row["n"]), *solve(row)) if row["n"] else None)
+
+    def solve_all(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for some in batches:
+            found = [solve(r) for r in some.itertuples(index=False)]
+            yield pd.DataFrame({by: some[by], "n": some["n"], "intercept": [b for b, _ in found], "coefficients": [c for _, c in found]})
+
+    kind = rows.schema[by].dataType.simpleString()
+    moments = rows.groupBy(by).agg(*aggs)
+    return OLSFit(feats, by, segments=moments.mapInPandas(solve_all, f"`{by}` {kind}, n bigint, intercept double, coefficients array<double>"))
+
+
+def coefficients_table(spark: SparkSession, fit: OLSFit) -> DataFrame:
     """One row per (segment, term): term 'intercept' or a feature name, coefficient, n."""
-    rows = []
-    for seg, (n, b0, beta) in sorted(fit.models.items(), key=lambda kv: (kv[0] is None, kv[0])):
-        for term, coef in [("intercept", b0), *zip(fit.features, beta)]:
-            rows.append(((seg,) if fit.by else ()) + (term, float(coef), n))
-    ddl = (f"{fit.by} {by_type}, " if fit.by else "") + "term string, coefficient double, n bigint"
-    return spark.createDataFrame(rows, ddl)
+    models = fit.segments
+    if models is None:
+        models = spark.createDataFrame([fit.pooled] if fit.pooled else [], "n bigint, intercept double, coefficients array<double>")
+    terms = [F.struct(F.lit("intercept").alias("term"), F.col("intercept").alias("coefficient"))]
+    terms += [F.struct(F.lit(f).alias("term"), F.col("coefficients")[i].alias("coefficient")) for i, f in enumerate(fit.features)]
+    return models.select(*([fit.by] if fit.by else []), "n", F.inline(F.array(*terms))).select(
+        *([fit.by] if fit.by else []), "term", "coefficient", "n"
+    )
 
 
-def predict_ols(df: DataFrame, fit: OLSFit, alias: str = "yhat", by_type: str = "bigint") -> DataFrame:
-    """Add the fitted value of each row's segment model (null for an unseen segment)."""
+def predict_ols(df: DataFrame, fit: OLSFit, alias: str = "yhat") -> DataFrame:
+    """Add the fitted value of each row's model (null for an unseen segment, or without a model)."""
     if fit.by is None:
-        n, b0, beta = fit.models[None]
-        expr = F.lit(b0)
-        for f, b in zip(fit.features, beta):
-            expr = expr + F.lit(b) * F.col(f).cast("double")
-        return df.withColumn(alias, expr)
-    p = len(fit.features)
-    rows = [(seg, b0, *beta) for seg, (_n, b0, beta) in fit.models.items()]
-    ddl = ", ".join([f"__seg {by_type}", "__b0 double", *[f"__b{i + 1} double" for i in range(p)]])
-    coefs = df.sparkSession.createDataFrame(rows, ddl)
-    joined = df.join(coefs, df[fit.by] == coefs["__seg"], "left")
-    expr = F.col("__b0")
-    for i, f in enumerate(fit.features):
-        expr = expr + F.col(f"__b{i + 1}") * F.col(f).cast("double")
-    return joined.withColumn(alias, expr).drop("__seg", "__b0", *[f"__b{i + 1}" for i in range(p)])
+        _, b0, beta = fit.pooled or (0, None, [None] * len(fit.features))
+        terms = [F.lit(b).cast("double") * F.col(f).cast("double") for f, b in zip(fit.features, beta)]
+        return df.withColumn(alias, sum(terms, F.lit(b0).cast("double")))
+    models = fit.segments.select(F.col(fit.by).alias("__seg"), F.col("intercept").alias("__b0"), F.col("coefficients").alias("__b"))
+    terms = [F.col("__b")[i] * F.col(f).cast("double") for i, f in enumerate(fit.features)]
+    joined = df.join(models, df[fit.by] == models["__seg"], "left")
+    return joined.withColumn(alias, sum(terms, F.col("__b0"))).drop("__seg", "__b0", "__b")
 
 
 METRIC_COLUMNS = ["n", "ESS", "SSE", "TSS", "MSE", "RMSE", "R2", "AdjR2"]

@@ -181,8 +181,7 @@ def score_all_parcels(spark: SparkSession, folder: str) -> DataFrame:
     parcels = read_table(spark, folder, "parcels")
     homes = h.describe_codes(parcels, use).where(F.col("propertylandusedesc") == h.LAND_USE).select(parcels.columns)
     rows = h.modelling_columns(h.prepare_marked(homes, ("id", "parcelid")), ("id", "parcelid"))
-    scored = rg.predict_ols(rows, fit, "predicted_logerror") if fit.models else rows.withColumn("predicted_logerror", F.lit(None).cast("double"))
-    return scored.select("id", "parcelid", "predicted_logerror")
+    return rg.predict_ols(rows, fit, "predicted_logerror").select("id", "parcelid", "predicted_logerror")
 
 
 def valuation_error_model(spark: SparkSession, folder: str) -> DataFrame:
@@ -194,7 +193,7 @@ def valuation_error_model(spark: SparkSession, folder: str) -> DataFrame:
     train = rows.where(F.col("split") == "train")
     mean, fit = train.agg(F.avg("logerror")).first()[0], rg.fit_ols(train, "logerror", ERROR_FEATURES)
     if mean is None:  # nothing to fit on, so nothing to score
-        rows, fit = rows.limit(0), rg.OLSFit(ERROR_FEATURES, None, {None: (0, 0.0, [0.0] * len(ERROR_FEATURES))})
+        rows = rows.limit(0)
     error = lambda predicted: F.sum((F.col("logerror") - predicted) * (F.col("logerror") - predicted))
     sums = rg.predict_ols(rows, fit, "yhat").groupBy("split").agg(
         F.count(F.lit(1)).alias("n"), (F.count(F.lit(1)) * F.var_pop("logerror")).alias("spread"),

@@ -115,11 +115,12 @@ def test_ols_equals_lstsq_per_segment(spark):
     fit = rg.fit_ols(df, "y", ["a", "b", "c"], by="seg")
     arr = np.array([r[1:] for r in rows])
     segs = np.array([r[0] for r in rows])
+    models = {r.seg: (r.n, r.intercept, r.coefficients) for r in fit.segments.collect()}
     for seg in (1, 2, 3):
         X, y = arr[segs == seg, :3], arr[segs == seg, 3]
         Xc, yc = X - X.mean(0), y - y.mean()
         beta = np.linalg.lstsq(Xc, yc, rcond=None)[0]
-        n, b0, got = fit.models[seg]
+        n, b0, got = models[seg]
         assert np.allclose(got, beta, rtol=1e-6, atol=1e-9)
         assert b0 == pytest.approx(y.mean() - X.mean(0) @ beta, rel=1e-6, abs=1e-9)
     scored = rg.predict_ols(df, fit, "yhat")
