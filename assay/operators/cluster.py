@@ -1,9 +1,10 @@
 """K-means clustering, nearest-centroid labelling and the elbow table.
 
 Rows are first counted in the cells of a grid, whose number is bounded.  The driver runs k-means
-on the cells' means and weights, which takes no further look at the rows.  Its centroids lie so near
-those of the rows that a few Lloyd passes over these, one aggregate each, reach a fixed point:
-centroids that are the means of their rows.  Only cells and centroids reach the driver.
+on the cells' means and weights, which takes no further look at the rows.  From there on, most rows lie
+far from any border between clusters and cannot change sides, so their sums are enough; the driver
+moves the borders with the rows near them, of which it takes a bounded number.  Passes over all
+rows then confirm a fixed point: centroids that are the means of their rows.
 """
 
 from __future__ import annotations
@@ -19,7 +20,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 #: Cells of the grid at most (two to a feature at least), and starts that are tried on them.
-CELLS, STARTS = 65_536, 5
+CELLS, STARTS = 16_384, 3
+#: Rows near a border that the driver takes at most.
+BORDER_ROWS = 50_000
 
 
 @dataclass
@@ -118,7 +121,7 @@ def fit_cells(weights: np.ndarray, points: np.ndarray, k: int, seed: int) -> lis
         while True:
             apart = _distances(points, centers)
             near, now = apart.argmin(axis=1), float(apart.min(axis=1) @ weights)
-            if not now < cost:
+            if not now < cost * (1 - 1e-6):
                 break
             cost, mass = now, np.bincount(near, weights, len(centers))
             sums = np.stack([np.bincount(near, weights * x, len(centers)) for x in points.T], axis=1)
@@ -128,6 +131,39 @@ def fit_cells(weights: np.ndarray, points: np.ndarray, k: int, seed: int) -> lis
     return best[1].tolist()
 
 
+def move_borders(data: DataFrame, features: Sequence[str], centers: list[list[float]]) -> list[list[float]]:
+    """Lloyd steps in which only rows near a border change sides.
+
+    A row's margin is how much farther its second centroid is than its first.  While no centroid has moved by half of
+    it, the row stays where it is.  Rows with the greatest margins count by their sums, and steps end where they
+    might change sides.
+    """
+    if len(centers) < 2:
+        return centers
+    apart = [F.sqrt(sum(((F.col(f) - F.lit(v)) * (F.col(f) - F.lit(v)) for f, v in zip(features, c)), F.lit(0.0))) for c in centers]
+    ranked = F.array_sort(F.array(*apart))
+    rows = data.select(*features, nearest(features, centers)["cluster"].alias("__c"), (ranked[1] - ranked[0]).alias("__margin"))
+    n, margin = rows.count(), np.inf
+    if n > BORDER_ROWS:
+        margin = rows.agg(F.percentile_approx("__margin", 0.8 * BORDER_ROWS / n, 10_000)).first()[0]
+    firm = rows.where(F.col("__margin") >= margin).groupBy("__c").agg(F.count(F.lit(1)), *[F.sum(f) for f in features]).collect()
+    border = rows.where(F.col("__margin") < margin).groupBy(*features).agg(F.count(F.lit(1))).toPandas().to_numpy(float)
+    points, weights = border[:, :-1], border[:, -1]
+    held = np.zeros((len(centers), len(features) + 1))
+    for row in firm:
+        held[row[0]] = row[1:]
+
+    start = now = np.array(centers)
+    before = None
+    while True:
+        near = _distances(points, now).argmin(axis=1)
+        if before is not None and (near == before).all() or np.linalg.norm(now - start, axis=1).max() >= margin / 2:
+            return now.tolist()
+        sums = held + np.stack([np.bincount(near, weights * x, len(centers)) for x in (np.ones(len(points)), *points.T)], axis=1)
+        filled = sums[:, 0] > 0
+        now, before = np.where(filled[:, None], sums[:, 1:] / np.where(filled, sums[:, 0], 1)[:, None], now), near
+
+
 def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, persist: bool = True) -> KMeansFit:
     """Fit k-means on the rows of ``df`` with every feature present.
 
@@ -161,7 +197,7 @@ def kmeans_fit(df: DataFrame, features: Sequence[str], k: int, seed: int = 42, p
             moved = max(abs(a_ - b_) / (1.0 + abs(b_)) for c0, c1 in zip(centers, new) for a_, b_ in zip(c0, c1))
             if moved <= 1e-12:
                 break
-            centers = sorted(new)
+            centers = sorted(move_borders(data, features, new))
         sizes = [int(stats[j]["n"]) for j in range(len(centers))]
         wcss = [float(stats[j]["w"]) for j in range(len(centers))]
         return KMeansFit(features, centers, sizes, wcss, iterations)

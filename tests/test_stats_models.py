@@ -138,6 +138,16 @@ def test_metrics_hand_values(spark):
     assert rg.beats_baseline(df, "y", "yhat").first().better is False
 
 
+def test_kmeans_takes_few_passes(spark, monkeypatch):
+    monkeypatch.setattr(km, "BORDER_ROWS", 400)
+    points = np.random.default_rng(5).exponential(size=(4000, 2))
+    fit = km.kmeans_fit(spark.createDataFrame([tuple(map(float, p)) for p in points], "x double, y double"), ["x", "y"], 5)
+    centers = np.array(fit.centers)
+    near = ((points[:, None] - centers) ** 2).sum(axis=2).argmin(axis=1)
+    assert np.allclose([points[near == j].mean(axis=0) for j in range(5)], centers) and fit.sizes == np.bincount(near).tolist()
+    assert fit.iterations <= 12
+
+
 def test_kmeans_recovers_blobs_at_a_fixed_point(spark):
     rng = np.random.default_rng(2)
     centers = np.array([[0.0, 0.0], [10.0, 10.0], [0.0, 10.0]])
