@@ -94,7 +94,14 @@ def _hashes(digests: pd.Series) -> np.ndarray:
     return np.frombuffer(b"".join(d[-8:] for d in digests), np.uint64).copy()
 
 
+def _among(digests: pd.Series, others: pd.Series) -> np.ndarray:
+    """Which digests are among the others.  (``isin`` compares them as fixed-length text, which ends before trailing zeros.)"""
+    known = set(others)
+    return np.fromiter((d in known for d in digests), bool, len(digests))
+
+
 def _update_shard(key: tuple, held: pd.DataFrame, batch: pd.DataFrame) -> pd.DataFrame:
+    held, batch = held.reset_index(drop=True), batch.reset_index(drop=True)  # each Arrow batch numbers its rows from 0
     live = held[held["digest"].notna()].copy()
     live["known"] = True
     packed = held["slots"].dropna()
@@ -102,17 +109,17 @@ def _update_shard(key: tuple, held: pd.DataFrame, batch: pd.DataFrame) -> pd.Dat
 
     gone = batch[batch["copies"] < 0]
     if len(gone):
-        dropped = live["digest"].isin(set(gone["digest"]))
+        dropped = _among(live["digest"], gone["digest"])
         filter_.delete(_hashes(live["digest"][dropped]))
         live = live[~dropped]
 
     added = batch[batch["copies"] > 0].assign(known=False)
     # The first record of each digest, then the second, the next two, the next four ...: all but the first meet it in the filter.
-    turn = np.ceil(np.log2(added.groupby("digest").cumcount() + 1)).astype(int)
+    turn = np.ceil(np.log2(added.groupby("digest").cumcount().to_numpy() + 1)).astype(int)
     for _, new in added.groupby(turn):
         hit = filter_.contains(_hashes(new["digest"]))
         known = np.zeros(len(new), bool)
-        known[hit] = new["digest"][hit].isin(set(live["digest"])).to_numpy()
+        known[hit] = _among(new["digest"][hit], live["digest"])
         fresh = new[~known]
         if known.any():
             both = pd.concat([live, new[known]])

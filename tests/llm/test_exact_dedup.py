@@ -60,8 +60,8 @@ def test_index_over_inserts_and_deletes(spark):
 def test_copies_are_found_by_the_filter(monkeypatch):
     numbers = ["copies", "n_chars", "doc_id", "row"]
     held = pd.DataFrame(columns=["shard", "digest", *numbers, "known", "slots"])
-    digests = [bytes([i]) * 32 for i in (1, 2, 1, 1, 3, 1, 2, 1)]
-    batch = pd.DataFrame({"shard": 0, "digest": digests, "copies": 1, "n_chars": range(8), "doc_id": range(8), "row": range(8)})
+    digests = [bytes([i]) * 31 + b"\0" for i in (1, 2, 1, 1, 3, 1, 2, 1)]
+    batch = pd.DataFrame({"shard": 0, "digest": digests, "copies": 1, "n_chars": range(8), "doc_id": range(8), "row": range(8)}, index=[0, 1, 2, 3] * 2)
     live = lambda out: sorted(out[out["digest"].notna()][["doc_id", "copies"]].itertuples(index=False, name=None))
     assert live(exact_dedup._update_shard((0,), held, batch)) == [(4, 1), (6, 2), (7, 5)]
     monkeypatch.setattr(CuckooFilter, "contains", lambda self, hashes: np.zeros(len(hashes), bool))
