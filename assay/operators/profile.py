@@ -15,7 +15,6 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
-from pyspark.sql.window import Window
 
 from ..functions.binning import bin_edges, equal_width_bin
 from ..functions.nulls import missing
