@@ -12,6 +12,8 @@ import hashlib
 import re
 import zlib
 from collections.abc import Iterator
+from itertools import groupby
+from operator import itemgetter
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,6 +23,12 @@ from .tables import with_row_id
 
 #: Bytes inflated at a time, and bytes of records handed on together.
 STEP, BATCH = 1 << 20, 8 << 20
+#: Rows of members after which a normalised archive is closed and the next one begins.
+ROWS_PER_ARCHIVE = 16
+#: Tasks that the pages with one payload are dealt over, at least.
+SPREAD = 16
+#: What stands between a record's headers and its block, and behind the block.
+BLANK = "\r\n\r\n"
 _GZIP = 16 + zlib.MAX_WBITS
 _LENGTH = re.compile(rb"\r\nContent-Length:[ \t]*(\d+)", re.I)
 #: A member with no content: 20 bytes that any reader skips.
@@ -57,8 +65,9 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", revisit_f
         .groupBy(F.col("digest").alias("__digest"))
         .agg(F.count(F.lit(1)).alias("copies"), F.min(rank).alias("first"))
         .where("copies > 1")
+        .withColumn("__salt", F.explode(F.sequence(F.lit(0), F.lit(SPREAD - 1))))
     )
-    found = rows.join(first, F.col("digest") == F.col("__digest"), "left")
+    found = rows.join(first, (F.col("digest") == F.col("__digest")) & (F.pmod("__row", F.lit(SPREAD)) == F.col("__salt")), "left")
     name = lambda row, page: F.concat(F.lit("<urn:page:"), row.cast("string"), F.lit(":"), F.coalesce(page.cast("string"), F.lit("")), F.lit(">"))
     revisit = F.coalesce(F.col("first.__row") != F.col("__row"), F.lit(False))
     http = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "), F.col("n").cast("string"), F.lit("\r\n\r\n"))
@@ -80,7 +89,7 @@ def page_records(pages: DataFrame, date: str = "1970-01-01T00:00:00Z", revisit_f
 
 def write_streams(records: DataFrame, path: str) -> None:
     """Write records to archives that are one gzip stream each, one for each partition, in the new folder ``path``."""
-    records.select("record").write.option("compression", "gzip").option("lineSep", "\r\n\r\n").text(path)
+    records.select("record").write.option("compression", "gzip").option("lineSep", BLANK).text(path)
 
 
 def _files(spark: SparkSession, path: str) -> DataFrame:
@@ -102,10 +111,15 @@ def _inflate(data: memoryview) -> Iterator[tuple[bytes, int]]:
 
 
 def split_records(data: memoryview) -> Iterator[bytes]:
-    """The records of an inflated archive, each with its closing blank lines."""
+    """The records of a compressed archive, each with its closing blank lines."""
+    return cut_records(out for out, _ in _inflate(data))
+
+
+def cut_records(inflated: Iterator[bytes]) -> Iterator[bytes]:
+    """The records of an archive whose inflated bytes come in steps of any size."""
     held = bytearray()
     need = 0
-    for out, _ in _inflate(data):
+    for out in inflated:
         held += out
         while len(held) >= need:
             if not need:
@@ -148,23 +162,45 @@ def _batches(rows: Iterator[tuple], schema: pa.Schema, size: int) -> Iterator[pa
         yield pa.RecordBatch.from_arrays([pa.array(c, t) for c, t in zip(zip(*some), schema.types)], schema=schema)
 
 
-def normalise(spark: SparkSession, source: str, target: str) -> None:
+def _as_rows(records: Iterator[bytes], size: int) -> Iterator[pa.RecordBatch]:
+    """Members of the records, gathered in rows of ``size`` bytes; each row lacks its last byte, a zero."""
+    row = lambda: pa.RecordBatch.from_arrays([pa.array([b"".join(some)[:-1]], pa.binary())], names=["member"])
+    some, held = [], 0
+    for record in records:
+        some.append(as_member(record))
+        held += len(some[-1])
+        if held >= size:
+            yield row()
+            some, held = [], 0
+    if some:
+        yield row()
+
+
+def normalise(spark: SparkSession, source: str, target: str, archive_bytes: int = 128 << 20) -> None:
     """Rewrite the gzip archives in ``source`` to the new folder ``target``, every record as a member of its own.
 
-    Each archive is inflated once, in steps, and its records keep their order; already split archives
-    come out the same.  An archive must be below 2 GB, Spark's bound for a binary file.  A damaged one raises an error.
+    Files named ``*.gz`` may have any size: Spark's text reader inflates each once, as a stream, and no task holds more
+    than a few records of it.  Files with other names, such as archives that this function wrote, are read whole and
+    must be below 2 GB.  Records keep their order.  A long archive continues in further files of about ``archive_bytes``, which can
+    be read side by side; already split archives of that size come out the same.  A damaged archive raises an error.
     """
-    schema = pa.schema([("member", pa.binary())])
+    size = archive_bytes // ROWS_PER_ARCHIVE
 
-    def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for some in batches:
-            for content in some.column("content"):
-                members = ((as_member(r)[:-1],) for r in split_records(memoryview(content.as_buffer())))
-                yield from _batches(members, schema, 0)
+    def from_streams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pieces = (piece for some in batches for piece in zip(*(c.to_pylist() for c in some.columns)))
+        archives = (cut_records(text + BLANK.encode() for _, text in one) for _, one in groupby(pieces, itemgetter(0)))
+        return _as_rows((record for archive in archives for record in archive), size)
+
+    def from_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        contents = (content for some in batches for content in some.column("content"))
+        return _as_rows((record for content in contents for record in split_records(memoryview(content.as_buffer()))), size)
 
+    streams = spark.read.option("lineSep", BLANK).option("pathGlobFilter", "*.gz").text(source)
+    streams = streams.select("_metadata.file_path", F.col("value").cast("binary")).mapInArrow(from_streams, "member binary")
+    files = _files(spark, source).where("path not like '%.gz'").mapInArrow(from_files, "member binary")
     # Spark's text writer puts the bytes as they are and a separator behind each row: here, a member's last byte.
-    members = _files(spark, source).mapInArrow(rewrite, "member binary")
-    members.select(F.col("member").cast("string")).write.option("compression", "none").option("lineSep", "\0").text(target)
+    rows = streams.union(files).select(F.col("member").cast("string"))
+    rows.write.options(compression="none", lineSep="\0", maxRecordsPerFile=ROWS_PER_ARCHIVE).text(target)
 
 
 def _describe(path: str, data: memoryview) -> Iterator[tuple]:

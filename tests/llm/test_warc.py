@@ -4,6 +4,7 @@ import base64
 import gzip
 import hashlib
 import random
+import re
 import zlib
 
 import pytest
@@ -14,10 +15,10 @@ from assay.llm import warc
 SCHEMA = "page_id long, url string, html string, record string"
 
 
-def archive(spark, tmp_path, rows, **options):
+def archive(spark, tmp_path, rows, archive_bytes=128 << 20, **options):
     pages = spark.createDataFrame([(*r, "own") for r in rows], SCHEMA).coalesce(1)
     warc.write_streams(warc.page_records(pages, **options), f"{tmp_path}/streams")
-    warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/members")
+    warc.normalise(spark, f"{tmp_path}/streams", f"{tmp_path}/members", archive_bytes)
     return warc.write_index(spark, f"{tmp_path}/members", f"{tmp_path}/index").collect()
 
 
@@ -60,6 +61,32 @@ def test_normalised_archives_are_plain_gzip_and_normalise_to_themselves(spark, t
     assert members == again and [gzip.decompress(m) for m in members] == [gzip.decompress(s) for s in streams]
 
 
+def test_one_payload_on_a_third_of_the_pages(spark, tmp_path):
+    rows = archive(spark, tmp_path, [(i, "u", "hot" if i % 3 == 0 else f"<p>{i}</p>") for i in range(300, 0, -1)])
+    revisits = [r for r in rows if r.record_type == "revisit"]
+    assert len(rows) == 300 and len(revisits) == 99 and {r.refers_to.split(":")[-1] for r in revisits} == {"3>"}
+
+
+def test_long_archives_continue_in_further_files(spark, tmp_path):
+    pages = [(i, "u", f"<p>{i}</p>\r\n" + "\r\n" * (i % 5)) for i in range(60)]
+    rows = archive(spark, tmp_path, pages, archive_bytes=1600)
+    assert len({r.file for r in rows}) > 3 and all(r.intact for r in rows)
+    assert sorted(payload_at(r).decode() for r in rows) == sorted(html for _, _, html in pages)
+    ordered = [r.record_id for r in sorted(rows, key=lambda r: (r.file, r.offset))]
+    stream = next((tmp_path / "streams").glob("part-*.gz")).read_bytes()
+    assert [re.search(r"WARC-Record-ID: (.*)\r", r.decode())[1] for r in warc.split_records(memoryview(stream))] == ordered
+
+
+def test_archives_that_end_early_stop_the_job(spark, tmp_path):
+    record = b"WARC/1.1\r\nContent-Length: 4\r\n\r\nabcd\r\n\r\n"
+    whole = gzip.compress(record * 3)
+    for k, broken in enumerate((whole[:-12], gzip.compress(record * 2 + record[:-6]))):
+        (tmp_path / f"broken-{k}").mkdir()
+        (tmp_path / f"broken-{k}" / "a.warc.gz").write_bytes(broken)
+        with pytest.raises(Exception, match="(?i)end|eof"):
+            warc.normalise(spark, f"{tmp_path}/broken-{k}", f"{tmp_path}/out-{k}")
+
+
 def test_empty_table(spark, tmp_path):
     assert archive(spark, tmp_path, []) == []
 
