@@ -11,6 +11,8 @@ from .tables import with_row_id
 
 #: Frame of a turn: opening, name, break, text, closing.
 TURN_OPEN, NAME_END, TURN_CLOSE = "<|im_start|>", "\n", "<|im_end|>\n"
+#: Tasks that the parts of one long dialogue are dealt over.
+SPREAD = 64
 
 
 def _or_empty(c: Column) -> Column:
@@ -64,11 +66,16 @@ def rotate_perspectives(
         F.coalesce(F.col("role"), F.lit("unknown")).alias("role"),
         _or_empty(F.col("text")).alias("text"),
     )
-    speakers = rows.where(~F.col("role").isin(*narrators)).groupBy(F.col("conv_id").alias("__conv"), F.col("role").alias("speaker")).count()
+    roles = rows.groupBy(F.col("conv_id").alias("__conv"), F.col("role").alias("speaker")).count()
+    n_parts = F.ceil(F.sum("count").over(Window.partitionBy("__conv")) / turns_per_part)
+    salts = F.sequence(F.lit(0), F.least(n_parts, F.lit(SPREAD)).cast("int") - 1)
+    speakers = roles.select("__conv", "speaker", salts.alias("salts")).where(~F.col("speaker").isin(*narrators))
+    speakers = speakers.select("__conv", "speaker", F.explode("salts").alias("__salt"))
     parts = _cut_parts(rows, turns_per_part).groupBy("conv_id", "part").agg(
         F.array_sort(F.collect_list(F.struct("turn", "role", "text"))).alias("turns")
     )
-    views = parts.join(speakers.drop("count"), F.col("conv_id").eqNullSafe(F.col("__conv"))).drop("__conv")
+    same = F.col("conv_id").eqNullSafe(F.col("__conv")) & (F.pmod("part", F.lit(SPREAD)) == F.col("__salt"))
+    views = parts.join(speakers, same).drop("__conv", "__salt")
 
     def pieces(t: Column) -> Column:
         own = t["role"] == F.col("speaker")

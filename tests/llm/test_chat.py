@@ -1,5 +1,6 @@
 """Dialogues rotated over their speakers.  All turns here are made up for the tests."""
 
+from assay.llm import chat
 from assay.llm.chat import rotate_perspectives
 
 SCHEMA = "conv_id long, turn long, role string, text string, speaker string"
@@ -42,6 +43,14 @@ def test_parts_are_bounded_whatever_the_turn_numbers(spark):
     assert turns(None) == [4, 4, 4, 4, 4, 1] and turns(1) == [4, 4, 1] and turns(2) == [4, 4, 2] and turns(3) == [2]
 
 
+def test_one_dialogue_with_more_parts_than_tasks_it_is_dealt_over(spark, monkeypatch):
+    monkeypatch.setattr(chat, "SPREAD", 3)
+    rows = [(1, i, "ab"[i % 2], f"t{i}") for i in range(100)] + [(2, 0, "system", "s"), (2, 1, "a", "x")]
+    got = rendered(spark, rows, turns_per_part=7)
+    assert set(got) == {(1, part, who) for part in range(15) for who in "ab"} | {(2, 0, "a")}
+    assert sum(got[1, part, "a"].n_trained for part in range(15)) == 50
+
+
 def test_odd_rows(spark):
     rows = [(None, None, None, None), (2, 0, "a", "x"), (2, 0, "a", "x"), (3, 0, "system", "alone"), (4, 0, "a", "z" * 100_000)]
     got = rendered(spark, rows)
