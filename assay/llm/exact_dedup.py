@@ -15,7 +15,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .tables import stored, with_row_id
+from .tables import choose_rows, stored, with_row_id
 
 #: Live digests that a shard is planned for; with their records they take some 50 MB in a task.
 DIGESTS_PER_SHARD = 50_000
@@ -196,6 +196,5 @@ def group_copies(docs: DataFrame) -> DataFrame:
 
 
 def drop_copies(docs: DataFrame) -> DataFrame:
-    """The rows of ``docs`` that stay, with all their columns."""
-    dropped = group_copies(docs).where(~F.col("kept")).select(F.col("row").alias("__row"))
-    return with_row_id(docs).join(dropped, "__row", "left_anti").drop("__row")
+    """The rows of ``docs`` that stay, with all their columns; nulls, ties and repeated rows as in ``group_copies``."""
+    return choose_rows(docs, group_copies(docs).where(~F.col("kept")), "left_anti")

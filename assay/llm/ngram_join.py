@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import connected_components
-from .tables import stored, with_row_id
+from .tables import choose_rows, stored, with_row_id
 from .words import by_bytes, mix, shingle_sets
 
 #: Share of all shingles that step 1 counts.  It must exceed the share in which linked sets may differ.
@@ -361,6 +361,5 @@ def similar_groups(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFr
 
 
 def drop_similar(docs: DataFrame, percent: int = 75, width: int = 5) -> DataFrame:
-    """``docs`` with one row of each group of similar documents, all columns kept."""
-    dropped = similar_groups(docs, percent, width).where(~F.col("kept")).select(F.col("row").alias("__row"))
-    return with_row_id(docs).join(dropped, "__row", "left_anti").drop("__row")
+    """``docs`` with one row of each group of similar documents, all columns kept; nulls, ties and repeated rows as in ``similar_groups``."""
+    return choose_rows(docs, similar_groups(docs, percent, width).where(~F.col("kept")), "left_anti")

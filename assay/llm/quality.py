@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..operators.relational import global_row_number
-from .tables import stored, with_row_id
+from .tables import choose_rows, stored, with_row_id
 from .words import PUNCTUATION, by_bytes, hash_spans, mix, word_spans
 
 #: Cells that n-grams are hashed to, and labelled documents that the good model is fitted on at most.
@@ -239,5 +239,5 @@ def select_good(docs: DataFrame, labels: DataFrame, seed: int = 0, fitted_rows:
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """The selected rows of ``docs``, with all their columns."""
-    return with_row_id(docs).join(select_good(docs, labels, seed).select(F.col("row").alias("__row")), "__row", "left_semi").drop("__row")
+    """The selected rows of ``docs``, with all their columns; nulls, ties and repeated rows as in ``select_good``."""
+    return choose_rows(docs, select_good(docs, labels, seed), "left_semi")

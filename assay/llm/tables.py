@@ -23,6 +23,17 @@ def with_row_id(df: DataFrame, alias: str = "__row") -> DataFrame:
     return df.withColumn(alias, F.monotonically_increasing_id())
 
 
+def choose_rows(docs: DataFrame, rows: DataFrame, how: str) -> DataFrame:
+    """``docs`` with (``how`` "left_semi") or without ("left_anti") the rows whose number is in column ``row`` of ``rows``.
+
+    The numbers are those of ``with_row_id``.  All columns of ``docs`` stay, whatever their names.
+    """
+    name = "__row"
+    while name in map(str.lower, docs.columns):
+        name += "_"
+    return with_row_id(docs, name).join(rows.select(F.col("row").alias(name)), name, how).drop(name)
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write an intermediate table once to the shared folder and read it back.
 
