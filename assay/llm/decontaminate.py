@@ -1,8 +1,8 @@
 """Benchmark passages in documents, copied or paraphrased, found by latent semantic retrieval.
 
 1. A randomised singular value decomposition of the corpus's passages, weighted by TF-IDF over the benchmark's telling
-   words, gives a latent space.  It is fitted on a bounded number of documents: one pass over them applies the passages'
-   Gram matrix to random vectors, and the decomposition follows from the result alone.
+   words, gives a latent space.  One pass over all documents applies the passages' Gram matrix to random vectors, and
+   the decomposition follows from the result alone.
 2. Windows of all documents whose latent vectors lie close to an item's are candidates.
 3. A candidate is a leak when its words have enough of the item's words in the same order: nearly all of them, or
    half of them and the answer.  This is checked where the candidate is found, so no text is shuffled.
@@ -31,13 +31,13 @@ ITEMS_A_PASS = 2_000
 COMMON_SHARE, COMMON_ITEMS, LEAST_WORDS = 0.05, 3, 5
 #: Size of the latent space and words of a passage.
 DIMENSIONS, PASSAGE_WORDS = 48, 64
-#: Documents that the latent space is fitted on, drawn by a hash of their place.  All documents are searched.
-FITTED_DOCUMENTS = 20_000
 #: A candidate's least cosine with an item, and the least share of the item's vector, and of its telling words, that
 #: it must cover.
 COSINE, COVERAGE = 0.35, 0.3
 #: Windows have the length of an item, rounded up to a power of this and to a multiple of four.
 WIDTHS = 1.25
+#: Windows compared with the items together, few enough for a processor's cache.
+WINDOWS = 4_000
 #: Shares of an item's words, in order, that make a leak: alone, or with this share of the answer's.
 COPIED, PARAPHRASED, ANSWERED = 0.8, 0.5, 0.8
 
@@ -78,10 +78,14 @@ class Items:
 
 def _terms(vocabulary: np.ndarray, words: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Which of the words are in the vocabulary, and their places there."""
-    at = np.searchsorted(vocabulary, words)
+    low = np.uint64(0xFFFF)
+    endings = np.zeros(1 << 16, bool)  # most other words are told by the last bits of their hash
+    endings[vocabulary & low] = True
+    maybe = np.flatnonzero(endings[words & low])
+    at = np.searchsorted(vocabulary, words[maybe])
     at[at == len(vocabulary)] = 0
-    found = np.flatnonzero(vocabulary[at] == words)
-    return found, at[found]
+    found = vocabulary[at] == words[maybe]
+    return maybe[found], at[found]
 
 
 @dataclass
@@ -106,13 +110,6 @@ class Telling:
         return cls(words, bounds, begins, places, terms, int((-(-lengths // PASSAGE_WORDS)).sum()))
 
 
-def fitted_documents(docs: DataFrame) -> DataFrame:
-    """About ``FITTED_DOCUMENTS`` texts of ``docs``, or all where there are fewer."""
-    parts = 1 << 30
-    share = min(parts, FITTED_DOCUMENTS * parts // max(1, docs.count()))
-    return with_row_id(docs.select("text"), "row").where(F.pmod(F.xxhash64("row"), F.lit(parts)) < share).select("text")
-
-
 def latent_space(docs: DataFrame, vocabulary: np.ndarray, seed: int = 0) -> np.ndarray:
     """A vector for each term, such that sums of them are TF-IDF passages in the latent space.
 
@@ -121,7 +118,6 @@ def latent_space(docs: DataFrame, vocabulary: np.ndarray, seed: int = 0) -> np.n
     """
     n_terms = len(vocabulary)
     random = np.random.default_rng(seed).standard_normal((n_terms, DIMENSIONS))
-    columns = np.ascontiguousarray(random.T)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums, n_passages = np.zeros((n_terms + 1, DIMENSIONS)), np.zeros(n_terms + 1, np.int64)  # last: all passages
@@ -131,13 +127,14 @@ def latent_space(docs: DataFrame, vocabulary: np.ndarray, seed: int = 0) -> np.n
             terms = some.terms
             if not len(terms):
                 continue
-            passage = np.cumsum(np.diff(some.places // PASSAGE_WORDS, prepend=-1) > 0) - 1
-            images = np.diff(_running_sums(columns, terms)[:, np.append(np.flatnonzero(np.diff(passage, prepend=-1)), len(terms))])
+            starts = np.flatnonzero(np.diff(some.places // PASSAGE_WORDS, prepend=-1))
+            images = np.add.reduceat(random[terms], starts)
             order = np.argsort(terms, kind="stable")
-            first = np.flatnonzero(np.diff(terms[order], prepend=-1))
-            sums[terms[order[first]]] += np.diff(_running_sums(images, passage[order])[:, np.append(first, len(terms))]).T
-            pairs = np.unique(passage * n_terms + terms)
-            n_passages += np.bincount(pairs % n_terms, minlength=n_terms + 1)
+            terms, passage = terms[order], np.repeat(np.arange(len(starts)), np.diff(starts, append=len(terms)))[order]
+            new_term = np.diff(terms, prepend=-1) > 0
+            first = np.flatnonzero(new_term)
+            sums[terms[first]] += np.add.reduceat(images[passage], first)
+            n_passages += np.bincount(terms[new_term | (np.diff(passage, prepend=-1) > 0)], minlength=n_terms + 1)
         used = np.flatnonzero(n_passages)
         vectors = pa.FixedSizeListArray.from_arrays(pa.array(sums[used].ravel()), DIMENSIONS).cast(pa.list_(pa.float64()))
         yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n_passages[used]), vectors], names=["term", "n", "image"])
@@ -165,6 +162,18 @@ def _running_sums(table: np.ndarray, picks: np.ndarray) -> np.ndarray:
     return out
 
 
+def _shared_terms(terms: np.ndarray, steps: np.ndarray, begins: np.ndarray, owners: np.ndarray, n_items: int) -> np.ndarray:
+    """How many terms each window of four steps shares with each item; term t belongs to owners[begins[t] : begins[t + 1]]."""
+    inside = terms[steps[0] : steps[-1]]
+    n = begins[inside + 1] - begins[inside]
+    ends = np.cumsum(n)
+    item = owners[np.arange(ends[-1]) + np.repeat(begins[inside] - ends + n, n)]
+    step = np.repeat(np.repeat(np.arange(len(steps) - 1), np.diff(steps)), n)
+    counts = np.bincount(step * n_items + item, minlength=(len(steps) - 1) * n_items).reshape(-1, n_items).astype(np.int32)
+    pairs = counts[:-1] + counts[1:]
+    return pairs[:-2] + pairs[2:]
+
+
 class Retriever:
     """Finds stretches of documents near an item in the latent space."""
 
@@ -173,11 +182,16 @@ class Retriever:
         vectors = np.stack([space[t].sum(axis=0) for t in items.terms])
         self.norms = np.linalg.norm(vectors, axis=1)
         self.vectors = (vectors / self.norms[:, None]).astype(np.float32)
+        self.norms = self.norms.astype(np.float32)
         lengths, self.n_terms = (np.array([len(x) for x in of]) for of in (items.words, items.terms))
         self.widths = 4 * np.ceil(WIDTHS ** np.ceil(np.log(lengths) / np.log(WIDTHS)) / 4).astype(int)
-        self.owned = np.zeros((len(lengths), len(space)), bool)
-        for i, terms in enumerate(items.terms):
-            self.owned[i, terms] = True
+        self.groups = []  # by width: its items, and for each term where its owners among them begin, and these
+        for width in np.unique(self.widths).tolist():
+            mine = np.flatnonzero(self.widths == width)
+            own = [np.unique(items.terms[i]) for i in mine]
+            terms, owners = np.concatenate(own), np.repeat(np.arange(len(mine)), [len(x) for x in own])
+            order = np.argsort(terms, kind="stable")
+            self.groups.append((width, mine, np.searchsorted(terms[order], np.arange(len(space) + 1)), owners[order]))
 
     def windows(self, some: Telling) -> Iterator[tuple]:
         """(document, item, first place, width, cosine) of each window near an item."""
@@ -185,32 +199,28 @@ class Retriever:
         if not len(terms):
             return
         sums_to = np.ascontiguousarray(_running_sums(self.columns, terms).T)
-        for width in np.unique(self.widths).tolist():
-            mine = np.flatnonzero(self.widths == width)
+        for width, mine, begins, owners in self.groups:
             grid = np.arange(-width + 1, places[-1] + 1 + width, width // 4)
             at = np.searchsorted(places, grid)
-            low, high = at[:-4], at[4:]  # a window is four steps wide
-            fewest = self.n_terms[mine].min()
-            full = np.flatnonzero(high - low >= max(min(2, fewest), COVERAGE * fewest))
-            for part in np.array_split(full, len(full) // 10_000 + 1):
-                if not len(part):
+            fewest, least = self.n_terms[mine].min(), np.ceil(COVERAGE * self.n_terms[mine]).astype(np.int32)
+            full = at[4:] - at[:-4] >= max(min(2, fewest), COVERAGE * fewest)  # a window is four steps wide
+            vectors, norms = self.vectors[mine].T, self.norms[mine]
+            for start in range(0, len(full), WINDOWS):
+                part = full[start : start + WINDOWS]
+                if not part.any():
                     continue
-                sums = (sums_to[high[part]] - sums_to[low[part]]).astype(np.float32)
-                dots = sums @ self.vectors[mine].T
-                near = dots >= np.maximum(COSINE * np.linalg.norm(sums, axis=1)[:, None], COVERAGE * self.norms[mine])
-                w, i = np.nonzero(near)
+                steps = at[start : start + len(part) + 4]
+                sums = sums_to[steps]
+                sums = (sums[4:] - sums[:-4]).astype(np.float32)
+                dots, lengths = sums @ vectors, np.linalg.norm(sums, axis=1)
+                near = (dots >= COSINE * lengths[:, None]) & (dots >= COVERAGE * norms) & part[:, None]
+                near &= _shared_terms(terms, steps, begins, owners, len(mine)) >= least
+                w, i = np.divmod(np.flatnonzero(near), len(mine))
                 if not len(w):
                     continue
-                a, item = part[w], mine[i]
-                n = high[a] - low[a]  # telling words of each window, laid one after the other
-                ends = np.append(0, np.cumsum(n))
-                own = self.owned[np.repeat(item, n), terms[np.arange(ends[-1]) + np.repeat(low[a] - ends[:-1], n)]]
-                shared = np.diff(np.append(0, np.cumsum(own))[ends])
-                kept = shared >= COVERAGE * self.n_terms[item]
-                w, a, item = w[kept], a[kept], item[kept]
-                doc = np.searchsorted(some.begins, places[low[a]], "right") - 1
-                cosine = dots[w, i[kept]] / np.linalg.norm(sums[w], axis=1)
-                yield from zip(doc.tolist(), item.tolist(), grid[a].tolist(), [width] * len(a), cosine.tolist())
+                doc = np.searchsorted(some.begins, places[steps[w]], "right") - 1
+                cosine = dots[w, i] / lengths[w]
+                yield from zip(doc.tolist(), mine[i].tolist(), grid[start + w].tolist(), [width] * len(w), cosine.tolist())
 
     def stretches(self, some: Telling) -> list[list]:
         """[document, item, first place, end, best cosine], where windows that touch are one."""
@@ -270,10 +280,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     searched.  A benchmark of more than ``ITEMS_A_PASS`` items is searched for in several passes.
     """
     items = benchmark.where(F.col("text").rlike(r"[^\s\p{Punct}]")).select(F.col("item_id").cast("long"), "text")
-    results, fitted = [], fitted_documents(docs)
+    results = []
     for rows in batched(items.toLocalIterator(), ITEMS_A_PASS):
         block = Items.of([tuple(r) for r in rows])
-        results.append(search(docs, block, latent_space(fitted, block.vocabulary)))
+        results.append(search(docs, block, latent_space(docs, block.vocabulary)))
     return reduce(DataFrame.union, results) if results else docs.sparkSession.createDataFrame([], LEAKS)
 
 

@@ -82,6 +82,21 @@ def test_words_in_order_against_the_table_method():
         assert in_order(a, b) == pytest.approx(best[-1, -1] / len(a))
 
 
+def test_latent_space_rests_on_every_document(spark):
+    word = lambda i: F.concat(F.lit("w"), F.pmod(F.xxhash64("id", F.lit(i)), F.lit(60)))
+    item = " ".join(f"w{i}" for i in range(12))
+    near_copy = item.replace("w3 ", "w35 ").replace("w8 ", "w41 ")  # its cosine with the item depends on the space
+    text = F.when(F.col("id") % 3_000 == 0, F.lit(near_copy)).otherwise(F.concat_ws(" ", *map(word, range(6))))
+    docs = spark.range(30_000).select(F.col("id").alias("doc_id"), text.alias("text"))
+    items = spark.createDataFrame([(1, item), (2, " ".join(f"w{i}" for i in range(30, 50)))], "item_id long, text string")
+    block = decontaminate.Items.of([tuple(r) for r in items.collect()])
+    want = decontaminate.search(docs, block, decontaminate.latent_space(docs, block.vocabulary))
+    cosines = lambda leaks: {(r.doc_id, r.item_id): r.cosine for r in leaks.collect()}
+    got = cosines(find_leaks(docs, items))
+    assert set(got) == {(i, 1) for i in range(0, 30_000, 3_000)}
+    assert got == pytest.approx(cosines(want), abs=1e-6)
+
+
 def test_latent_space_keeps_passages_close_to_their_likes(spark):
     rng = np.random.default_rng(1)
     words = [f"w{i}" for i in range(200)]
