@@ -3,6 +3,7 @@
 import random
 
 import corpus_pipeline
+from assay.llm import decontaminate
 
 
 def text(rng, n):
@@ -38,3 +39,13 @@ def test_pipeline(spark, tmp_path):
     pieces = corpus_pipeline.run(spark, str(tmp_path)).collect()
     assert {p.doc_id for p in pieces} == kept[3]
     assert sum(p.length for p in pieces) == sum({p.doc_id: p.doc_tokens for p in pieces}.values())
+
+
+def test_leak_stage_weighs_terms_by_every_document(spark, tmp_path, monkeypatch):
+    spark.createDataFrame([(1, "one benchmark item of six words")], "item_id long, text string").write.parquet(f"{tmp_path}/benchmark.parquet")
+    spark.range(30_000).selectExpr("id AS doc_id", "concat('document ', id) AS text").write.parquet(f"{tmp_path}/documents.parquet")
+    fitted, fit = [], decontaminate.latent_space
+    monkeypatch.setattr(decontaminate, "latent_space", lambda docs, *rest: fitted.append(docs.count()) or fit(docs, *rest))
+    docs = spark.read.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.drop_benchmark_leaks(spark, docs, str(tmp_path)).count() == 30_000
+    assert fitted == [30_000]
