@@ -5,7 +5,7 @@ numerically stable merge of running moments), so each segment's normal
 equations are p x p numbers however many rows it has.  Tasks solve them with
 NumPy, a batch of segments at a time; predictions join the resulting table of one
 row per segment, which the planner broadcasts when it is small.  Only a pooled
-model is solved on the driver.
+model, and those of a few known segments, are solved on the driver.
 """
 
 from __future__ import annotations
@@ -64,9 +64,10 @@ def solve_normal(xbar: np.ndarray, ybar: float, cxx: np.ndarray, cxy: np.ndarray
     return float(ybar - xbar @ beta), beta
 
 
-def fit_ols(df: DataFrame, y: str, features: Sequence[str], by: str | None = None) -> OLSFit:
+def fit_ols(df: DataFrame, y: str, features: Sequence[str], by: str | None = None, few: bool = False) -> OLSFit:
     """Least squares with an intercept of ``y`` on ``features``, one model per ``by`` value
-    (one pooled model when None), over rows where all are finite."""
+    (one pooled model when None), over rows where all are finite.  ``few`` says that ``by`` has
+    a handful of values at most: their models are then solved at once and not in the plan of each use."""
     feats = list(features)
     rows = df.where(_complete(feats, y)).select(
         *([F.col(by)] if by else []), *[F.col(c).cast("double").alias(c) for c in [*feats, y]]
@@ -93,7 +94,11 @@ def fit_ols(df: DataFrame, y: str, features: Sequence[str], by: str | None = Non
 
     kind = rows.schema[by].dataType.simpleString()
     moments = rows.groupBy(by).agg(*aggs)
-    return OLSFit(feats, by, segments=moments.mapInPandas(solve_all, f"`{by}` {kind}, n bigint, intercept double, coefficients array<double>"))
+    schema = f"`{by}` {kind}, n bigint, intercept double, coefficients array<double>"
+    if few:
+        models = [(m[by], m["n"], *solve(m)) for m in moments.collect()]
+        return OLSFit(feats, by, segments=F.broadcast(df.sparkSession.createDataFrame(models, schema)))
+    return OLSFit(feats, by, segments=moments.mapInPandas(solve_all, schema))
 
 
 def coefficients_table(spark: SparkSession, fit: OLSFit) -> DataFrame:

@@ -79,9 +79,9 @@ def _ordered(metrics: DataFrame) -> DataFrame:
 def ladder(rows: DataFrame, complex_models: bool) -> DataFrame:
     """Metrics of every model scored on its own train rows (one grouped pass)."""
     train = _train(rows)
-    kinds = [("simple", rg.fit_ols(train, TARGET, SIMPLE, by="fips"), len(SIMPLE))]
+    kinds = [("simple", rg.fit_ols(train, TARGET, SIMPLE, by="fips", few=True), len(SIMPLE))]
     if complex_models:
-        kinds.append(("complex", rg.fit_ols(train, TARGET, COMPLEX, by="fips"), len(COMPLEX)))
+        kinds.append(("complex", rg.fit_ols(train, TARGET, COMPLEX, by="fips", few=True), len(COMPLEX)))
     return _ordered(rg.metrics_by_model(_ladder_long(train, kinds)))
 
 
