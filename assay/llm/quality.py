@@ -21,8 +21,8 @@ from ..operators.relational import global_row_number
 from .tables import choose_rows, stored, with_row_id
 from .words import PUNCTUATION, by_bytes, hash_spans, mix, word_spans
 
-#: Cells that n-grams are hashed to, and labelled documents that the good model is fitted on at most.
-CELLS, FITTED_ROWS = 1 << 17, 50_000
+#: Cells that n-grams are hashed to.
+CELLS = 1 << 17
 #: Words' worth of doubt about a cell: with fewer words in it, its ratio stays near 1.
 DOUBT = 20
 #: Cells that words are hashed to for the toxic model, and documents' worth of doubt about each.  The worst word counts
@@ -64,54 +64,31 @@ def ngram_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (mix(grams) & np.uint64(CELLS - 1)).astype(np.int64), bounds
 
 
-def label_lists(labels: DataFrame, fitted_rows: int = FITTED_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """doc_ids of good and of bad documents, from at most ``fitted_rows`` labelled ones, drawn by a hash of the id.
+def known_documents(labels: DataFrame) -> DataFrame:
+    """One row per labelled document that tells its part in the models and in their bounds.
 
-    A document is bad if any of its labels says quality 0, and good if all say 1 and none says toxic; others are left out.
+    A document is bad if any of its labels says quality 0, and good if all say 1 and none says toxic; one toxic label
+    makes it toxic.  Of the good, the toxic and the clean documents, in order of doc_id, every other one fits a model
+    (``fits_good``: true, ``fits_toxic``: 1 toxic, 0 clean).  The rest and the bad ones set the bounds (``label``: 1 good,
+    0 bad, ``toxic``: 1 toxic, 0 clean).  All else is null.
     """
-    each = labels.where("doc_id is not null").groupBy("doc_id").agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
-    each = each.where("quality = 0 or quality = 1 and coalesce(toxic, 0) = 0")
-    rows = each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted_rows).collect()
-    pick = lambda q: np.array(sorted(r.doc_id for r in rows if r.quality == q), np.int64)
-    return pick(1), pick(0)
+    each = labels.where("doc_id is not null").groupBy(F.col("doc_id").cast("long").alias("doc_id"))
+    each = each.agg(F.min("quality").alias("quality"), F.max("toxic").alias("toxic")).selectExpr(
+        "doc_id", "CASE WHEN quality = 0 THEN 0 WHEN quality = 1 AND coalesce(toxic, 0) = 0 THEN 1 END AS label", "int(toxic <> 0) AS toxic"
+    )
 
+    def halved(kind: str) -> DataFrame:
+        numbered = global_row_number(each.where(F.col(kind).isNotNull()).select("doc_id", kind), [F.col(kind), F.col("doc_id")], "n")
+        firsts = numbered.groupBy(kind).agg(F.min("n").alias("first"))
+        return numbered.join(firsts, kind).select("doc_id", kind, ((F.col("n") - F.col("first")) % 2 == 0).alias(f"{kind}_fits"))
 
-def toxic_lists(labels: DataFrame, fitted_rows: int = FITTED_ROWS) -> tuple[np.ndarray, np.ndarray]:
-    """doc_ids of toxic and of clean documents, from at most ``fitted_rows`` labelled ones; one toxic label is enough."""
-    each = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    rows = each.orderBy(F.xxhash64("doc_id"), "doc_id").limit(fitted_rows).collect()
-    pick = lambda toxic: np.array(sorted(r.doc_id for r in rows if bool(r.toxic) == toxic), np.int64)
-    return pick(True), pick(False)
-
-
-def _holds(ids: np.ndarray, column: pa.Array) -> np.ndarray:
-    return np.isin(column.fill_null(-1).to_numpy(), ids) & column.is_valid().to_numpy(zero_copy_only=False)
-
-
-def fit_log_ratios(docs: DataFrame, good: np.ndarray) -> np.ndarray:
-    """For each cell, the log of its probability in good documents over that in all documents.
-
-    The good model leans on the other one where a cell has few words, so that a word seen in no good document
-    yet costs next to nothing while it is rare.
-    """
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        every, chosen = np.zeros(CELLS, np.int64), np.zeros(CELLS, np.int64)
-        for some in by_bytes(batches, 1):
-            cells, bounds = ngram_cells(some.column(1))
-            every += np.bincount(cells.ravel(), minlength=CELLS)
-            mine = np.repeat(_holds(good, some.column(0)), np.diff(bounds))
-            chosen += np.bincount(cells[mine].ravel(), minlength=CELLS)
-        used = np.flatnonzero(every)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(every[used]), pa.array(chosen[used])], names=["cell", "every", "chosen"])
-
-    counts = docs.select("doc_id", "text").mapInArrow(count, "cell long, every long, chosen long")
-    sums = counts.groupBy("cell").agg(F.sum("every").alias("every"), F.sum("chosen").alias("chosen")).toPandas()  # CELLS rows at most
-    ratios = np.zeros(CELLS, np.float32)
-    if sums["chosen"].sum():
-        share = sums["chosen"].sum() / sums["every"].sum()
-        ratios[sums["cell"]] = np.log((sums["chosen"] + DOUBT * share) / (sums["every"] + DOUBT) / share)
-    return ratios
+    return stored(
+        halved("label").join(halved("toxic"), "doc_id", "full").selectExpr(
+            "doc_id", "CASE WHEN label = 1 AND label_fits THEN true END AS fits_good", "CASE WHEN toxic_fits THEN toxic END AS fits_toxic",
+            "CASE WHEN label = 0 OR NOT label_fits THEN label END AS label", "CASE WHEN NOT toxic_fits THEN toxic END AS toxic",
+        ),
+        "known-documents",
+    )
 
 
 def toxic_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -120,43 +97,53 @@ def toxic_cells(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return (mix(hash_spans(data, starts, stops)) & np.uint64(TOXIC_CELLS - 1)).astype(np.int64), bounds
 
 
-def fit_toxic_ratios(docs: DataFrame, toxic: np.ndarray, clean: np.ndarray) -> np.ndarray:
-    """For each cell, the log of the share of toxic documents that have it over that of clean ones.
+def fit_ratios(docs: DataFrame, known: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """The good and the toxic model, from one pass over all documents joined with what is known of them.
 
-    Documents are counted and not words, so that a name repeated in one toxic text does not pass for an insult.
+    The good model has for each cell the log of its probability in good documents over that in all documents.  It leans
+    on the latter where a cell has few words, so that a word seen in no good document yet costs next to nothing while it
+    is rare.  The toxic model has for each cell the log of the share of toxic documents that have it over that of clean
+    ones.  Documents are counted there and not words, so that a name repeated in one toxic text does not pass for an insult.
     """
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        n_toxic, n_clean = np.zeros(TOXIC_CELLS, np.int64), np.zeros(TOXIC_CELLS, np.int64)
-        labelled = np.concatenate([toxic, clean])
-        for some in by_bytes((b.filter(pa.array(_holds(labelled, b.column(0)))) for b in batches), 1):
-            is_toxic = _holds(toxic, some.column(0))
-            cells, bounds = toxic_cells(some.column(1))
-            document = np.repeat(np.arange(len(bounds) - 1), np.diff(bounds))
-            pairs = np.unique(document * TOXIC_CELLS + cells)
-            for n, chosen in ((n_toxic, is_toxic), (n_clean, ~is_toxic)):
-                n += np.bincount(pairs[chosen[pairs // TOXIC_CELLS]] % TOXIC_CELLS, minlength=TOXIC_CELLS)
-        used = np.flatnonzero(n_toxic + n_clean)
-        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(n_toxic[used]), pa.array(n_clean[used])], names=["cell", "toxic", "clean"])
-
-    ratios = np.zeros(TOXIC_CELLS, np.float32)
-    if len(toxic) and len(clean):
-        counts = docs.select("doc_id", "text").mapInArrow(count, "cell long, toxic long, clean long")
-        sums = counts.groupBy("cell").agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean")).toPandas()  # TOXIC_CELLS rows at most
-        share = len(toxic) / (len(toxic) + len(clean))
-        ratios[sums["cell"]] = np.log((sums["toxic"] / share + TOXIC_DOUBT) / (sums["clean"] / (1 - share) + TOXIC_DOUBT))
-    return ratios
-
-
-def importance(
-    docs: DataFrame, ratios: np.ndarray, good: np.ndarray, bad: np.ndarray, toxic_ratios: np.ndarray, toxic: np.ndarray, clean: np.ndarray
-) -> DataFrame:
-    """Per row: doc_id, ``log_weight`` and ``worst_word`` (both 0 for a text without words), ``label``: 1 good, 0 bad,
-    null unknown, and ``toxic``: 1 toxic, 0 clean, null unknown."""
-
-    def flags(ids: pa.Array, yes: np.ndarray, no: np.ndarray) -> pa.Array:
-        is_yes, is_no = _holds(yes, ids), _holds(no, ids)
-        return pa.array(is_yes.astype(np.int32), mask=~(is_yes | is_no))
+        # Cells of both models in a row: words in good and in all documents, then toxic and clean documents.
+        chosen, others = np.zeros((2, CELLS + TOXIC_CELLS), np.int64)
+        for some in by_bytes(batches, 0):
+            cells, bounds = ngram_cells(some.column(0))
+            others[:CELLS] += np.bincount(cells.ravel(), minlength=CELLS)
+            mine = np.repeat(some.column(1).is_valid().to_numpy(zero_copy_only=False), np.diff(bounds))
+            chosen[:CELLS] += np.bincount(cells[mine].ravel(), minlength=CELLS)
+            some = some.filter(some.column(2).is_valid())
+            is_toxic = some.column(2).to_numpy() == 1
+            cells, bounds = toxic_cells(some.column(0))
+            pairs = np.unique(np.repeat(np.arange(some.num_rows), np.diff(bounds)) * TOXIC_CELLS + cells)
+            for n, those in ((chosen, is_toxic), (others, ~is_toxic)):
+                n[CELLS:] += np.bincount(pairs[those[pairs // TOXIC_CELLS]] % TOXIC_CELLS, minlength=TOXIC_CELLS)
+        used = np.flatnonzero(chosen + others)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(chosen[used]), pa.array(others[used])], names=["cell", "chosen", "others"])
+
+    # Labels grow with the corpus, so they are never sent to every task: disk use is then in proportion at any size.
+    texts = docs.select(F.col("doc_id").cast("long"), "text").join(known.hint("merge"), "doc_id", "left").select("text", "fits_good", "fits_toxic")
+    counts = texts.mapInArrow(count, "cell long, chosen long, others long")
+    sums = counts.groupBy("cell").agg(F.sum("chosen").alias("chosen"), F.sum("others").alias("others")).toArrow()  # a row per cell at most
+    chosen, others = np.zeros((2, CELLS + TOXIC_CELLS))
+    cells = sums["cell"].to_numpy()
+    chosen[cells], others[cells] = sums["chosen"].to_numpy(), sums["others"].to_numpy()
+
+    good_ratios, toxic_ratios = np.zeros(CELLS, np.float32), np.zeros(TOXIC_CELLS, np.float32)
+    if chosen[:CELLS].any():
+        share = chosen[:CELLS].sum() / others[:CELLS].sum()
+        good_ratios[:] = np.log((chosen[:CELLS] + DOUBT * share) / (others[:CELLS] + DOUBT) / share)
+    n_toxic, n_fitted = known.agg(F.sum("fits_toxic"), F.count("fits_toxic")).first()
+    if n_toxic and n_toxic < n_fitted:
+        share = n_toxic / n_fitted
+        toxic_ratios[:] = np.log((chosen[CELLS:] / share + TOXIC_DOUBT) / (others[CELLS:] / (1 - share) + TOXIC_DOUBT))
+    return good_ratios, toxic_ratios
+
+
+def importance(docs: DataFrame, ratios: np.ndarray, toxic_ratios: np.ndarray) -> DataFrame:
+    """Per row: row, doc_id, ``log_weight`` and ``worst_word`` (both 0 for a text without words)."""
 
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for some in by_bytes(batches, 2):
@@ -166,14 +153,13 @@ def importance(
             worst, has_words = np.zeros(some.num_rows), np.diff(ends) > 0
             if len(words):
                 worst[has_words] = np.maximum.reduceat(toxic_ratios[words], ends[:-1][has_words])
-            ids = some.column(1)
             yield pa.RecordBatch.from_arrays(
-                [some.column(0), ids, pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), pa.array(worst), flags(ids, good, bad), flags(ids, toxic, clean)],
-                names=["row", "doc_id", "log_weight", "worst_word", "label", "toxic"],
+                [some.column(0), some.column(1), pa.array(sums[bounds[1:]] - sums[bounds[:-1]]), pa.array(worst)],
+                names=["row", "doc_id", "log_weight", "worst_word"],
             )
 
     rows = with_row_id(docs.select(F.col("doc_id").cast("long"), "text"), "row").select("row", "doc_id", "text")
-    return rows.mapInArrow(weigh, "row long, doc_id long, log_weight double, worst_word double, label int, toxic int")
+    return rows.mapInArrow(weigh, "row long, doc_id long, log_weight double, worst_word double")
 
 
 def least_toxic_word(weights: DataFrame) -> float:
@@ -219,23 +205,22 @@ def gumbel_top_k(weights: DataFrame, k: int, seed: int = 0) -> DataFrame:
     return global_row_number(keyed, [F.col("key").desc(), F.col("row")], "draw").where(F.col("draw") <= k)
 
 
-def select_good(docs: DataFrame, labels: DataFrame, seed: int = 0, fitted_rows: int = FITTED_ROWS) -> DataFrame:
+def select_good(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
     """Resample ``docs`` towards its good documents: one row per selected row, with row, doc_id, log_weight and key.
 
-    ``labels`` has (doc_id, quality, toxic).  Half of the good documents fit the model; the others and the bad ones
+    ``labels`` has (doc_id, quality, toxic), and all of it is used.  Half of the good documents fit the model; the others and the bad ones
     tell which weights are typical.  As many documents are drawn as have a weight typical of good ones; noise decides between documents near that bound only.
     Documents with a word as telling as those of toxic ones are not drawn; half of the toxic and clean documents fit that model, the others set its bound.  All of ``docs`` goes into the raw model and is
     weighed, whole texts each.  A null or empty text has weight 1, like text that both models find equally likely.  Repeated
     rows are weighed each.  Without usable labels of both kinds, good and bad or toxic and clean, that model drops nothing.  ``docs`` is a stored table.
     """
-    good, bad = label_lists(labels, fitted_rows)
-    fitted, others = good[::2], good[1::2]
-    toxic, clean = toxic_lists(labels, fitted_rows)
-    toxic_ratios = fit_toxic_ratios(docs, toxic[::2], clean[::2])
-    weights = stored(importance(docs, fit_log_ratios(docs, fitted), others, bad, toxic_ratios, toxic[1::2], clean[1::2]), "importance")
-    weights = weights.where(F.col("worst_word") < least_toxic_word(weights)).drop("worst_word", "toxic")
-    k = weights.where(F.col("log_weight") >= least_good_weight(weights)).count()
-    return gumbel_top_k(weights.drop("label"), k, seed)
+    known = known_documents(labels)
+    weights = stored(importance(docs, *fit_ratios(docs, known)), "importance")
+    judged = weights.join(known, "doc_id")
+    clean = F.col("worst_word") < least_toxic_word(judged)
+    least = least_good_weight(judged.where(clean))
+    weights = weights.where(clean).drop("worst_word")
+    return gumbel_top_k(weights, weights.where(F.col("log_weight") >= least).count(), seed)
 
 
 def keep_good(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:

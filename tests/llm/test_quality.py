@@ -51,8 +51,24 @@ def test_odd_rows_and_columns(spark):
 
 
 def test_fit_uses_a_bounded_number_of_labels(spark):
-    from assay.llm.quality import label_lists
+    """The bound is the number of labels: each is used, once."""
+    from assay.llm.quality import known_documents
 
     labels = spark.range(100).select(F.col("id").alias("doc_id"), (F.col("id") % 2).cast("int").alias("quality"), F.lit(0).alias("toxic"))
-    good, bad = label_lists(labels, 30)
-    assert len(good) + len(bad) == 30 and set(good % 2) == {1} and set(bad % 2) == {0}
+    known = known_documents(labels).collect()
+    good, bad = ([r.doc_id for r in known if (r.fits_good or r.label == 1) == is_good] for is_good in (True, False))
+    assert len(good) + len(bad) == 100 and {i % 2 for i in good} == {1} and {i % 2 for i in bad} == {0}
+    assert sum(r.fits_good is True for r in known) == sum(r.label == 1 for r in known) == 25
+    assert sum(r.fits_toxic == 0 for r in known) == sum(r.toxic == 0 for r in known) == 50
+
+
+def test_every_label_counts(spark, tmp_path):
+    # Made-up adverts are the only bad documents: the 40 that come last by a hash of their ids, of 60,000 labelled ones.
+    ids = spark.range(60_000)
+    bad = {r.id for r in ids.orderBy(F.xxhash64("id").desc()).limit(40).collect()}
+    is_bad = F.col("id").isin(bad)
+    text = F.when(is_bad, F.repeat(F.lit("BUY!! NOW!! "), 30)).otherwise(F.lit("Plain words in a row."))
+    ids.select(F.col("id").alias("doc_id"), text.alias("text")).write.parquet(f"{tmp_path}/documents")
+    labels = ids.select(F.col("id").alias("doc_id"), (~is_bad).cast("int").alias("quality"), F.lit(0).alias("toxic"))
+    kept = {r.doc_id for r in keep_good(spark.read.parquet(f"{tmp_path}/documents"), labels).select("doc_id").collect()}
+    assert kept == set(range(60_000)) - bad
